@@ -164,13 +164,14 @@ def rows_frame(
     columns: Callable[[Window], dict[str, Column]],
     size: int | None = None,
 ) -> DataFrame:
-    """Evaluate window expressions over the rows frame (-preceding, +following).
+    """Evaluate window expressions that look at most ``preceding`` rows back and ``following`` ahead.
 
-    ``columns(w)`` returns new column name -> expression over window ``w``.
+    ``columns(w)`` returns new column name -> expression over the ordered window
+    ``w`` (the caller adds a rows frame within those bounds, or uses lag/lead).
     Each (key, block) is one window partition, so a hot key spreads over blocks.
     """
     framed = frame_blocks(df, rn, preceding, following, size)
-    w = Window.partitionBy(*keys, "_blk").orderBy(rn).rowsBetween(-preceding, following)
+    w = Window.partitionBy(*keys, "_blk").orderBy(rn)
     exprs = columns(w)
     for name, expr in exprs.items():
         framed = framed.withColumn(name, expr)
