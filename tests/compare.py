@@ -79,3 +79,19 @@ def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 6) -> int:
             f"{len(a)} Spark rows vs {len(b)} SQL rows; only in Spark: {only_spark}; only in SQL: {only_sql}"
         )
     return len(a)
+
+
+def assert_frames_equal(got_df, want_df, digits: int = 6) -> int:
+    """Assert two Spark DataFrames hold the same rows (as multisets), by column name."""
+    got = got_df.toPandas()
+    want = want_df.toPandas()
+    cols = list(want.columns)
+    assert sorted(got.columns) == sorted(cols), (list(got.columns), cols)
+    a, b = rows(got, cols, digits), rows(want, cols, digits)
+    if a != b:
+        sa, sb = set(a), set(b)
+        raise AssertionError(
+            f"{len(a)} vs {len(b)} rows; only in first: {[r for r in a if r not in sb][:5]}; "
+            f"only in second: {[r for r in b if r not in sa][:5]}"
+        )
+    return len(a)

@@ -65,17 +65,66 @@ def classify_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
+def site_messages_from(msgs: DataFrame, site_table: DataFrame) -> DataFrame:
+    """Messages on a site's readings topic, with the site (the sites table is a small dimension)."""
+    return msgs.join(site_table.select("site", "topic"), "topic")
+
+
+def readings_from(msgs: DataFrame, site_table: DataFrame) -> DataFrame:
+    """Numeric, finite temperature readings of distinct messages."""
+    c = classify_messages(site_messages_from(msgs, site_table))
+    return c.where(F.col("reason") == "used").select("seq", "received_at", "site", "sensor", "temperature")
+
+
+def updates_from(msgs: DataFrame) -> DataFrame:
+    """Threshold updates: payload, white space aside, is one JSON number."""
+    m = msgs.where(F.col("topic") == THRESHOLD_TOPIC)
+    v = F.try_parse_json(_strip(F.col("payload")))
+    return m.where(json_kind(v) == "number").select("seq", "received_at", F.try_variant_get(v, "$", "double").alias("k"))
+
+
+def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
+    """Successful polls matched to sites by city (trimmed, case ignored) and country."""
+    ok = polls.where((F.col("status") == 200) & F.col("payload").isNotNull())
+    s = site_table.select("site", F.lower(_strip(F.col("city"))).alias("_city"), F.col("country").alias("_country"))
+    j = ok.join(s, (F.lower(_strip(ok["city"])) == s["_city"]) & (ok["country"] == s["_country"]))
+    t = F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tempk", "variant")
+    return j.select("poll_id", "polled_at", "site", F.when(json_kind(t) == "number", F.try_variant_get(t, "$", "double")).alias("tempk"))
+
+
+def site_averages(readings: DataFrame) -> DataFrame:
+    return moving_average(readings, "temperature", ORDER, ["site"], WINDOW)
+
+
+def state_asof(obs: DataFrame, averages: DataFrame, updates: DataFrame) -> DataFrame:
+    """Observations with the site's latest average and the latest K at or before them (0 if none)."""
+    with_avg = asof_latest(obs, averages, "polled_at", "received_at", "average", ["poll_id"], ["seq"], ["site"], 0.0)
+    polls = obs.select("poll_id", "polled_at").distinct()
+    k = asof_latest(polls, updates, "polled_at", "received_at", "k", ["poll_id"], ["seq"], (), 0.0)
+    out = with_avg.join(k.select("poll_id", "k"), "poll_id")
+    return out.select("poll_id", "site", "polled_at", "tempk", "average", "k")
+
+
+def verdicts_from(state: DataFrame) -> DataFrame:
+    s = state.withColumnRenamed("tempk", "observed")
+    v = classify_deviation(s, "average", "observed", "k")
+    return v.select("poll_id", "site", "polled_at", "average", "observed", "k", "difference", "coherent")
+
+
+def alarms_from(verdicts: DataFrame) -> DataFrame:
+    v = verdicts.where(~F.col("coherent"))
+    return v.select("poll_id", "site", "polled_at", "difference", "k", F.lit(ALARM_TEXT).alias("message"))
+
+
 def site_messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Messages on a site's readings topic, with the site; the sites table is a small dimension."""
     raw = read_table(prepare(spark), tables_dir, "mqtt_messages")
     msgs = raw.dropDuplicates(["seq"]) if distinct else raw
-    return msgs.join(sites(spark, tables_dir).select("site", "topic"), "topic")
+    return site_messages_from(msgs, sites(spark, tables_dir))
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric, finite temperature readings per site."""
-    c = classify_messages(site_messages(spark, tables_dir))
-    return c.where(F.col("reason") == "used").select("seq", "received_at", "site", "sensor", "temperature")
+    return readings_from(messages(spark, tables_dir), sites(spark, tables_dir))
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,9 +149,7 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages on the threshold topic whose payload is one bare JSON number."""
-    m = messages(spark, tables_dir).where(F.col("topic") == THRESHOLD_TOPIC)
-    v = F.try_parse_json(_strip(F.col("payload")))
-    return m.where(json_kind(v) == "number").select("seq", "received_at", F.try_variant_get(v, "$", "double").alias("k"))
+    return updates_from(messages(spark, tables_dir))
 
 
 def current_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,20 +174,13 @@ def threshold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful polls of a site's city (trimmed, case ignored) and country, with tempk when numeric."""
-    polls = read_table(prepare(spark), tables_dir, "weather_polls").where(
-        (F.col("status") == 200) & F.col("payload").isNotNull()
-    )
-    s = sites(spark, tables_dir).select("site", F.lower(_strip(F.col("city"))).alias("_city"), F.col("country").alias("_country"))
-    j = polls.join(s, (F.lower(_strip(polls["city"])) == s["_city"]) & (polls["country"] == s["_country"]))
-    t = F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tempk", "variant")
-    return j.select("poll_id", "polled_at", "site", F.when(json_kind(t) == "number", F.try_variant_get(t, "$", "double")).alias("tempk"))
+    """Successful polls of a site's city and country, with tempk when numeric."""
+    return observations_from(read_table(prepare(spark), tables_dir, "weather_polls"), sites(spark, tables_dir))
 
 
 def sensor_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading, the mean and list of its site's last ten readings."""
-    r = sensor_readings(spark, tables_dir)
-    return moving_average(r, "temperature", ORDER, ["site"], WINDOW).select("seq", "site", "received_at", "average", "window")
+    return site_averages(sensor_readings(spark, tables_dir)).select("seq", "site", "received_at", "average", "window")
 
 
 def global_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,20 +191,14 @@ def global_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observation_state_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observation with its site's latest average and the latest K at or before it (0 if none)."""
-    obs = weather_observations(spark, tables_dir)
-    avg = sensor_moving_average(spark, tables_dir)
-    with_avg = asof_latest(obs, avg, "polled_at", "received_at", "average", ["poll_id"], ["seq"], ["site"], 0.0)
-    polls = obs.select("poll_id", "polled_at").distinct()
-    k = asof_latest(polls, threshold_updates(spark, tables_dir), "polled_at", "received_at", "k", ["poll_id"], ["seq"], (), 0.0)
-    out = with_avg.join(k.select("poll_id", "k"), "poll_id")
-    return out.select("poll_id", "site", "polled_at", "tempk", "average", "k")
+    return state_asof(
+        weather_observations(spark, tables_dir), sensor_moving_average(spark, tables_dir), threshold_updates(spark, tables_dir)
+    )
 
 
 def coherence_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation: average, observed temperature, K, their difference and the verdict."""
-    s = observation_state_asof(spark, tables_dir).withColumnRenamed("tempk", "observed")
-    v = classify_deviation(s, "average", "observed", "k")
-    return v.select("poll_id", "site", "polled_at", "average", "observed", "k", "difference", "coherent")
+    return verdicts_from(observation_state_asof(spark, tables_dir))
 
 
 def alarm_rate_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +210,7 @@ def alarm_rate_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coherence_alarms_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch twin of the alarm stream: incoherent observations with the alarm text."""
-    v = coherence_verdicts(spark, tables_dir).where(~F.col("coherent"))
-    return v.select("poll_id", "site", "polled_at", "difference", "k", F.lit(ALARM_TEXT).alias("message"))
+    return alarms_from(coherence_verdicts(spark, tables_dir))
 
 
 # Reference SQL (DuckDB JSON functions).
