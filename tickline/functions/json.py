@@ -14,17 +14,21 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def json_kind(v: Column) -> Column:
-    """Type name of a variant value: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
+    """Type name of a variant value: object, array, string, number, boolean or null.
+
+    ``schema_of_variant`` is evaluated once; its leading type word is mapped to
+    a kind. Pass a column reference (not a nested parse) so the parse is not
+    repeated.
+    """
+    word = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    kinds = F.create_map(
+        F.lit("OBJECT"), F.lit("object"),
+        F.lit("ARRAY"), F.lit("array"),
+        F.lit("STRING"), F.lit("string"),
+        F.lit("BOOLEAN"), F.lit("boolean"),
+        F.lit("VOID"), F.lit("null"),
     )
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(kinds, word), F.lit("number")))
 
 
 def is_json_number(v: Column) -> Column:

@@ -38,30 +38,31 @@ def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_messages(msgs: DataFrame) -> DataFrame:
-    """Parse sensor payloads: adds reason, sensor and temperature (null unless used)."""
-    v = F.try_parse_json(F.col("payload"))
-    fields = F.try_variant_get(v, "$.fields", "variant")
-    t = F.try_variant_get(v, "$.fields.temperature", "variant")
-    kind = json_kind(t)
-    num = F.when(kind == "number", F.try_variant_get(t, "$", "double")).when(
-        kind == "string", numeric_text_value(F.try_variant_get(t, "$", "string"))
+    """Parse sensor payloads: adds reason, sensor and temperature (null unless used).
+
+    The payload is parsed once; later steps read the parsed columns.
+    """
+    d = msgs.withColumn("_v", F.try_parse_json(F.col("payload")))
+    d = d.withColumn("_obj", F.col("_v").isNotNull() & F.ltrim(F.col("payload")).startswith("{"))
+    d = d.withColumn("_f", F.try_variant_get(F.col("_v"), "$.fields", "variant")).withColumn(
+        "_t", F.try_variant_get(F.col("_v"), "$.fields.temperature", "variant")
+    ).withColumn("sensor", F.try_variant_get(F.col("_v"), "$.sensor", "string"))
+    d = d.withColumn("_fk", json_kind(F.col("_f"))).withColumn("_tk", json_kind(F.col("_t")))
+    num = F.when(F.col("_tk") == "number", F.try_variant_get(F.col("_t"), "$", "double")).when(
+        F.col("_tk") == "string", numeric_text_value(F.try_variant_get(F.col("_t"), "$", "string"))
     )
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-    is_object = v.isNotNull() & F.ltrim(F.col("payload")).startswith("{")
+    d = d.withColumn("_num", num)
+    finite = F.col("_num").isNotNull() & ~F.isnan("_num") & (F.abs("_num") != F.lit(float("inf")))
     reason = (
-        F.when(~is_object, F.lit("unparsable"))
-        .when(json_kind(fields) != "object", F.lit("no_fields"))
-        .when(fields.isNull(), F.lit("no_fields"))
-        .when(t.isNull(), F.lit("no_temperature"))
+        F.when(~F.col("_obj"), F.lit("unparsable"))
+        .when(F.coalesce(F.col("_fk"), F.lit("")) != "object", F.lit("no_fields"))
+        .when(F.col("_t").isNull(), F.lit("no_temperature"))
         .when(~finite, F.lit("bad_temperature"))
         .otherwise(F.lit("used"))
     )
-    return (
-        msgs.withColumn("_v", v)
-        .withColumn("reason", reason)
-        .withColumn("sensor", F.try_variant_get(F.col("_v"), "$.sensor", "string"))
-        .withColumn("temperature", F.when(F.col("reason") == "used", num))
-        .drop("_v")
+    d = d.withColumn("reason", reason)
+    return d.withColumn("temperature", F.when(F.col("reason") == "used", F.col("_num"))).drop(
+        "_v", "_obj", "_f", "_t", "_fk", "_tk", "_num"
     )
 
 
@@ -71,16 +72,22 @@ def site_messages_from(msgs: DataFrame, site_table: DataFrame) -> DataFrame:
 
 
 def readings_from(msgs: DataFrame, site_table: DataFrame) -> DataFrame:
-    """Numeric, finite temperature readings of distinct messages."""
-    c = classify_messages(site_messages_from(msgs, site_table))
-    return c.where(F.col("reason") == "used").select("seq", "received_at", "site", "sensor", "temperature")
+    """Numeric, finite temperature readings, one per distinct message (copies share seq).
+
+    Messages are classified before copies are dropped, so the filter on the
+    outcome sits above the deduplicating aggregate and each payload is parsed once.
+    """
+    c = classify_messages(site_messages_from(msgs, site_table)).select(
+        "seq", "received_at", "site", "sensor", "temperature", "reason"
+    )
+    return c.dropDuplicates(["seq"]).where(F.col("reason") == "used").drop("reason")
 
 
 def updates_from(msgs: DataFrame) -> DataFrame:
     """Threshold updates: payload, white space aside, is one JSON number."""
-    m = msgs.where(F.col("topic") == THRESHOLD_TOPIC)
-    v = F.try_parse_json(_strip(F.col("payload")))
-    return m.where(json_kind(v) == "number").select("seq", "received_at", F.try_variant_get(v, "$", "double").alias("k"))
+    m = msgs.where(F.col("topic") == THRESHOLD_TOPIC).withColumn("_v", F.try_parse_json(_strip(F.col("payload"))))
+    m = m.withColumn("_k", json_kind(F.col("_v")))
+    return m.where(F.col("_k") == "number").select("seq", "received_at", F.try_variant_get(F.col("_v"), "$", "double").alias("k"))
 
 
 def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
@@ -88,8 +95,9 @@ def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
     ok = polls.where((F.col("status") == 200) & F.col("payload").isNotNull())
     s = site_table.select("site", F.lower(_strip(F.col("city"))).alias("_city"), F.col("country").alias("_country"))
     j = ok.join(s, (F.lower(_strip(ok["city"])) == s["_city"]) & (ok["country"] == s["_country"]))
-    t = F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tempk", "variant")
-    return j.select("poll_id", "polled_at", "site", F.when(json_kind(t) == "number", F.try_variant_get(t, "$", "double")).alias("tempk"))
+    j = j.withColumn("_t", F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tempk", "variant"))
+    j = j.withColumn("_tk", json_kind(F.col("_t")))
+    return j.select("poll_id", "polled_at", "site", F.when(F.col("_tk") == "number", F.try_variant_get(F.col("_t"), "$", "double")).alias("tempk"))
 
 
 def site_averages(readings: DataFrame) -> DataFrame:
@@ -124,7 +132,8 @@ def site_messages(spark: SparkSession, tables_dir: str, distinct: bool = True) -
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric, finite temperature readings per site."""
-    return readings_from(messages(spark, tables_dir), sites(spark, tables_dir))
+    raw = read_table(prepare(spark), tables_dir, "mqtt_messages")
+    return readings_from(raw, sites(spark, tables_dir))
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
