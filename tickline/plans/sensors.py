@@ -16,7 +16,7 @@ from tickline.functions.json import json_kind, numeric_text_value
 from tickline.operators.ordering import number_rows, rows_frame
 from tickline.operators.sensors import asof_latest, classify_deviation, moving_average
 from tickline.runtime import prepare
-from tickline.sources import read_table
+from tickline.sources import read_table, with_tempk
 
 THRESHOLD_TOPIC = "control/threshold"
 WINDOW = 10
@@ -37,15 +37,17 @@ def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(prepare(spark), tables_dir, "sites")
 
 
-def classify_messages(msgs: DataFrame) -> DataFrame:
-    """Parse sensor payloads: adds reason, sensor and temperature (null unless used).
+def classify_messages(msgs: DataFrame, field: str = "temperature") -> DataFrame:
+    """Parse sensor payloads: adds reason, sensor and ``field`` (null unless used).
 
-    The payload is parsed once; later steps read the parsed columns.
+    A message is used when its payload is a JSON object whose ``fields`` object
+    holds ``field`` as a finite number or numeric text. The payload is parsed
+    once; later steps read the parsed columns.
     """
     d = msgs.withColumn("_v", F.try_parse_json(F.col("payload")))
     d = d.withColumn("_obj", F.col("_v").isNotNull() & F.ltrim(F.col("payload")).startswith("{"))
     d = d.withColumn("_f", F.try_variant_get(F.col("_v"), "$.fields", "variant")).withColumn(
-        "_t", F.try_variant_get(F.col("_v"), "$.fields.temperature", "variant")
+        "_t", F.try_variant_get(F.col("_v"), f"$.fields.{field}", "variant")
     ).withColumn("sensor", F.try_variant_get(F.col("_v"), "$.sensor", "string"))
     d = d.withColumn("_fk", json_kind(F.col("_f"))).withColumn("_tk", json_kind(F.col("_t")))
     num = F.when(F.col("_tk") == "number", F.try_variant_get(F.col("_t"), "$", "double")).when(
@@ -56,12 +58,12 @@ def classify_messages(msgs: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("_obj"), F.lit("unparsable"))
         .when(F.coalesce(F.col("_fk"), F.lit("")) != "object", F.lit("no_fields"))
-        .when(F.col("_t").isNull(), F.lit("no_temperature"))
-        .when(~finite, F.lit("bad_temperature"))
+        .when(F.col("_t").isNull(), F.lit(f"no_{field}"))
+        .when(~finite, F.lit(f"bad_{field}"))
         .otherwise(F.lit("used"))
     )
     d = d.withColumn("reason", reason)
-    return d.withColumn("temperature", F.when(F.col("reason") == "used", F.col("_num"))).drop(
+    return d.withColumn(field, F.when(F.col("reason") == "used", F.col("_num"))).drop(
         "_v", "_obj", "_f", "_t", "_fk", "_tk", "_num"
     )
 
@@ -95,9 +97,7 @@ def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
     ok = polls.where((F.col("status") == 200) & F.col("payload").isNotNull())
     s = site_table.select("site", F.lower(_strip(F.col("city"))).alias("_city"), F.col("country").alias("_country"))
     j = ok.join(s, (F.lower(_strip(ok["city"])) == s["_city"]) & (ok["country"] == s["_country"]))
-    j = j.withColumn("_t", F.try_variant_get(F.try_parse_json(F.col("payload")), "$.tempk", "variant"))
-    j = j.withColumn("_tk", json_kind(F.col("_t")))
-    return j.select("poll_id", "polled_at", "site", F.when(F.col("_tk") == "number", F.try_variant_get(F.col("_t"), "$", "double")).alias("tempk"))
+    return with_tempk(j).select("poll_id", "polled_at", "site", "tempk")
 
 
 def site_averages(readings: DataFrame) -> DataFrame:
@@ -157,8 +157,13 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages on the threshold topic whose payload is one bare JSON number."""
-    return updates_from(messages(spark, tables_dir))
+    """Messages on the threshold topic whose payload is one bare JSON number.
+
+    Copies are identical rows, so the topic filter runs before copies are
+    dropped and reaches the Parquet scan.
+    """
+    raw = read_table(prepare(spark), tables_dir, "mqtt_messages").where(F.col("topic") == THRESHOLD_TOPIC)
+    return updates_from(raw.dropDuplicates(["seq"]))
 
 
 def current_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

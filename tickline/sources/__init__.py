@@ -1,6 +1,7 @@
 """Readers with fixed schemas for every input feed, plus quarantine splits."""
 
 from tickline.sources.schemas import SCHEMAS, read_table, stream_table
+from tickline.sources.feeds import read_access_log, read_heartbeats, read_messages, read_observations, with_tempk
 from tickline.sources.loaders import (
     load_access_log,
     load_heartbeats,
@@ -18,4 +19,9 @@ __all__ = [
     "decode_records",
     "load_series_points",
     "write_table",
+    "read_access_log",
+    "read_messages",
+    "read_observations",
+    "read_heartbeats",
+    "with_tempk",
 ]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,6 +131,8 @@ class CoherenceAlarms:
         last_avg = spark.createDataFrame([], AVERAGE_CARRY) if empty else read_optional(spark, f"{prev}/averages", AVERAGE_CARRY)
         last_k = spark.createDataFrame([], UPDATE_CARRY) if empty else read_optional(spark, f"{prev}/k", UPDATE_CARRY)
 
+        # The micro-batch feeds the readings, the K updates and the polls: read it once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         msgs = batch.where(F.col("kind") == "message").select(
             F.col("id").alias("seq"), F.col("t").alias("received_at"), "topic", "payload"
         ).dropDuplicates(["seq"])
@@ -149,7 +152,7 @@ class CoherenceAlarms:
         here = versioned(self.carry, batch_id)
         keep = self.window - 1
         ranked = number_rows(
-            readings.select(*READING_CARRY.fieldNames()).withColumn("_neg", -F.unix_micros("received_at")).withColumn("_nseq", -F.col("seq")),
+            averaged.select(*READING_CARRY.fieldNames()).withColumn("_neg", -F.unix_micros("received_at")).withColumn("_nseq", -F.col("seq")),
             ["_neg", "_nseq"],
             ["site"],
             name="_back",
@@ -161,6 +164,7 @@ class CoherenceAlarms:
         updates.agg(F.max_by(F.struct("seq", "received_at", "k"), F.struct("received_at", "seq")).alias("u")).where(
             F.col("u").isNotNull()
         ).select("u.seq", "u.received_at", "u.k").write.mode("overwrite").parquet(f"{here}/k")
+        batch.unpersist()
 
 
 REPORT_SCHEMA = T.StructType(

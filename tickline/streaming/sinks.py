@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickline.functions.wire import encode_int32, wrap_int32
+from tickline.streaming.runner import append_to_table
 
 
 def preview(df: DataFrame, n: int = 20) -> None:
@@ -48,3 +49,8 @@ def write_records(df: DataFrame, servers: str, topic: str, checkpoint: str) -> D
 def alarm_messages(alarms: DataFrame, topic: str) -> DataFrame:
     """Alarm rows as (topic, payload) messages, payload the alarm text."""
     return alarms.select(F.lit(topic).alias("topic"), F.col("message").alias("payload"), *alarms.columns)
+
+
+def write_alarms(alarms: DataFrame, path: str, checkpoint: str, topic: str = "alarms") -> DataStreamWriter:
+    """Append alarm messages to an alarm table exactly once (start the returned writer)."""
+    return append_to_table(alarm_messages(alarms, topic), path, checkpoint)
