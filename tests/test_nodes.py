@@ -68,3 +68,8 @@ def test_hop_depths_chain_cycle_and_orphan(spark):
     )
     got = {r.node: r.depth for r in hop_depths(edges).collect()}
     assert got == {"a": 1, "b": 2, "c": 3, "d": 4, "x": None, "y": None, "o": None, "n": None}
+
+
+def test_tree_depths_match_sql_where_the_last_tick_has_live_nodes(spark, sf01):
+    # Only the largest tables keep nodes alive at the last tick.
+    assert_same(q.tree_depths(spark, sf01), sf01, q.TREE_DEPTHS_SQL)
