@@ -19,12 +19,14 @@ def moving_average(
     size: int = 10,
     average: str = "average",
     window: str = "window",
+    position: str | None = None,
 ) -> DataFrame:
     """Per row, the mean and the list (oldest first) of the key's last ``size`` values, itself included.
 
     With no keys all rows share one window. The frame is evaluated per (key,
     block) with a ``size - 1`` row margin, so neither a busy key nor the global
-    sequence lands in one task.
+    sequence lands in one task. ``position`` keeps each row's 0-based place
+    within its key under that name.
     """
     numbered = number_rows(df, order_by, keys, name="_rn")
 
@@ -32,7 +34,8 @@ def moving_average(
         frame = w.rowsBetween(-(size - 1), 0)
         return {average: F.avg(value).over(frame), window: F.collect_list(value).over(frame)}
 
-    return rows_frame(numbered, keys, "_rn", size - 1, 0, cols).drop("_rn")
+    framed = rows_frame(numbered, keys, "_rn", size - 1, 0, cols)
+    return framed.withColumnRenamed("_rn", position) if position else framed.drop("_rn")
 
 
 def asof_latest(

@@ -100,8 +100,9 @@ def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
     return with_tempk(j).select("poll_id", "polled_at", "site", "tempk")
 
 
-def site_averages(readings: DataFrame) -> DataFrame:
-    return moving_average(readings, "temperature", ORDER, ["site"], WINDOW)
+def site_averages(readings: DataFrame, position: str | None = None) -> DataFrame:
+    """Per reading, the mean and list of its site's last ten readings (``position``: its place in the site)."""
+    return moving_average(readings, "temperature", ORDER, ["site"], WINDOW, position=position)
 
 
 def state_asof(obs: DataFrame, averages: DataFrame, updates: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ class CoherenceAlarms:
         )
         new_readings = sp.readings_from(msgs, self.sites).join(recent.select("seq"), "seq", "left_anti")
         readings = recent.withColumn("_old", F.lit(True)).unionByName(new_readings.withColumn("_old", F.lit(False)))
-        averaged = sp.site_averages(readings).checkpoint(eager=True)
+        averaged = sp.site_averages(readings, position="_pos").checkpoint(eager=True)
         new_avgs = averaged.where(~F.col("_old")).select("seq", "received_at", "site", "average")
         all_avgs = last_avg.unionByName(new_avgs)
         updates = last_k.unionByName(sp.updates_from(msgs))
@@ -151,13 +151,10 @@ class CoherenceAlarms:
 
         here = versioned(self.carry, batch_id)
         keep = self.window - 1
-        ranked = number_rows(
-            averaged.select(*READING_CARRY.fieldNames()).withColumn("_neg", -F.unix_micros("received_at")).withColumn("_nseq", -F.col("seq")),
-            ["_neg", "_nseq"],
-            ["site"],
-            name="_back",
-        )
-        ranked.where(F.col("_back") < keep).select(*READING_CARRY.fieldNames()).write.mode("overwrite").parquet(f"{here}/recent")
+        # Each site's last nine readings: positions past the site's last position minus nine.
+        last_pos = averaged.groupBy("site").agg(F.max("_pos").alias("_last"))
+        recent_out = averaged.join(last_pos, "site").where(F.col("_pos") > F.col("_last") - keep)
+        recent_out.select(*READING_CARRY.fieldNames()).write.mode("overwrite").parquet(f"{here}/recent")
         all_avgs.groupBy("site").agg(
             F.max_by(F.struct("seq", "received_at", "average"), F.struct("received_at", "seq")).alias("a")
         ).select("a.seq", "a.received_at", "site", "a.average").write.mode("overwrite").parquet(f"{here}/averages")
