@@ -163,3 +163,20 @@ def test_registry_any_split_and_reapply(spark, sf001, dirs):
     land(parts[2], src, "heartbeats", 3, stage)
     got = streams.node_registry_merge(spark, sf001, run_dir=run, source_dir=src)
     assert_frames_equal(got, registry_rows(nodes.distinct_reports(spark, sf001)))
+
+
+def test_per_key_sums_over_bounded_micro_batches(spark, sf001, dirs):
+    src, stage, run = dirs
+    # Three files cut at partition boundaries, one file per micro-batch.
+    recs = read_table(spark, sf001, "topic_records")
+    parts = sorted(r[0] for r in recs.select("partition").distinct().collect())
+    cuts = [parts[: len(parts) // 3], parts[len(parts) // 3 : 2 * len(parts) // 3], parts[2 * len(parts) // 3 :]]
+    for i, ps in enumerate(cuts):
+        land(recs.where(F.col("partition").isin(ps)), src, "topic_records", i, stage)
+    spark.conf.set("tickline.stream.maxFilesPerTrigger", "1")
+    try:
+        got = streams.per_key_ten_sums(spark, sf001, run_dir=run, source_dir=src)
+    finally:
+        spark.conf.unset("tickline.stream.maxFilesPerTrigger")
+    assert len(glob.glob(os.path.join(run, "out", "sums", "batch_id=*"))) == 3
+    assert_frames_equal(got, records.per_key_ten_sums_batch(spark, sf001))

@@ -33,6 +33,7 @@ from tickline.streaming.runner import (
     latest_per_key,
     read_sink,
     run_available,
+    write_batch,
 )
 
 
@@ -162,19 +163,25 @@ def global_ten_sums(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return read_sink(spark, os.path.join(base, "out"), SUM_SCHEMA).select("key", "window_no", "total")
 
 
-def per_key_ten_sums(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
-    """Per key, a window's sum as soon as its tenth record arrives; also published as
-    (key, 4-byte total) output records."""
-    out, ck = _dirs(spark, "per_key_ten_sums", run_dir)
-    sums = keyed.stream_count_window_sum(decoded_stream(spark, source_dir or tables_dir), "value", ["key"], rpl.KEY_ORDER, rpl.WINDOW)
+def _per_key_job(base: str) -> cs.KeyedCountWindows:
+    """Per-key ten-record sums written to ``base/out/sums`` and, as (key, 4-byte total)
+    output records, to ``base/out/records``."""
+    out = os.path.join(base, "out")
+
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        records = sums.select("key", "window_no", encode_int32(wrap_int32(F.col("total"))).alias("value_raw"))
+        write_batch(records, os.path.join(out, "records"), batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, "sums", f"batch_id={batch_id}"))
-        records = batch.select("key", "window_no", encode_int32(wrap_int32(F.col("total"))).alias("value_raw"))
-        records.write.mode("overwrite").parquet(os.path.join(out, "records", f"batch_id={batch_id}"))
+    return cs.KeyedCountWindows("value", "key", rpl.KEY_ORDER, rpl.WINDOW, os.path.join(out, "sums"), os.path.join(base, "carry"), publish)
 
-    run_available(sums.writeStream.outputMode("append").option("checkpointLocation", ck).foreachBatch(publish))
-    return read_sink(spark, os.path.join(out, "sums"), SUM_SCHEMA).select("key", "window_no", "total")
+
+def per_key_ten_sums(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+    """Per key, a window's sum in the micro-batch that brings its tenth record; also
+    published as (key, 4-byte total) output records."""
+    base = run_dir or new_run_dir(prepare(spark), "per_key_ten_sums")
+    job = _per_key_job(base)
+    run_available(carry_stream(decoded_stream(spark, source_dir or tables_dir), job.step, os.path.join(base, "checkpoint")))
+    return read_sink(spark, os.path.join(base, "out", "sums"), SUM_SCHEMA).select("key", "window_no", "total")
 
 
 def count_window_consumers(spark: SparkSession, tables_dir: str, consumer: str = "global", run_dir: str | None = None, processing_time: str | None = None):
@@ -192,8 +199,8 @@ def count_window_consumers(spark: SparkSession, tables_dir: str, consumer: str =
             job = cs.GlobalCountWindows("value", rpl.GLOBAL_ORDER, rpl.WINDOW, os.path.join(base, "out"), os.path.join(base, "carry"))
             src = decoded_stream(spark, tables_dir).where(F.col("committed") & F.col("value").isNotNull())
             return run_available(carry_stream(src, job.step, os.path.join(base, "checkpoint")), processing_time)
-        sums = keyed.stream_count_window_sum(decoded_stream(spark, tables_dir), "value", ["key"], rpl.KEY_ORDER, rpl.WINDOW)
-        return run_available(append_to_table(sums, os.path.join(base, "out"), os.path.join(base, "checkpoint")), processing_time)
+        job = _per_key_job(base)
+        return run_available(carry_stream(decoded_stream(spark, tables_dir), job.step, os.path.join(base, "checkpoint")), processing_time)
     fn = global_ten_sums if consumer == "global" else per_key_ten_sums
     return fn(spark, tables_dir, run_dir)
 

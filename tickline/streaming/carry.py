@@ -91,6 +91,106 @@ class GlobalCountWindows:
         spark.createDataFrame(m, meta_schema).write.mode("overwrite").parquet(f"{here}/meta")
 
 
+class KeyedCountWindows:
+    """Per-key count-window sums over a stream, each micro-batch a distributed batch job.
+
+    ``order_by`` ends with a position that grows within each lane named by the
+    columns before it (a topic's offset within its partition). Carry: one
+    summary row per key (records in its open window, their partial sum, the
+    open window's number) and the last position seen per (key, lane).
+
+    A micro-batch drops the copies of records already seen in their lane,
+    numbers the new records per key in ``order_by`` order with the skew-safe
+    ``number_rows``, shifts each key's numbers by its carried count, and sums
+    windows with a partial-then-final aggregate. A key's records are taken in
+    arrival order across micro-batches, so no key has to fit in one task.
+    """
+
+    def __init__(self, value: str, key: str, order_by: Sequence[str], size: int, out: str, carry: str, publish=None):
+        self.value, self.key, self.order_by, self.size = value, key, list(order_by), size
+        self.lanes, self.pos = self.order_by[:-1], self.order_by[-1]
+        self.out, self.carry, self.publish = out, carry, publish
+
+    def _schemas(self, schema: T.StructType) -> tuple[T.StructType, T.StructType]:
+        summary = T.StructType(
+            [
+                T.StructField(self.key, schema[self.key].dataType),
+                T.StructField("n", T.LongType()),
+                T.StructField("partial", T.LongType()),
+                T.StructField("window_no", T.LongType()),
+            ]
+        )
+        lanes = T.StructType(
+            [T.StructField(self.key, schema[self.key].dataType)]
+            + [T.StructField(c, schema[c].dataType) for c in self.lanes]
+            + [T.StructField("_last", schema[self.pos].dataType)]
+        )
+        return summary, lanes
+
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        k, size = self.key, self.size
+        cols = [k, *self.order_by, self.value]
+        rows = batch.select(*cols).where(F.col(self.value).isNotNull()).dropDuplicates(self.order_by)
+        summary_schema, lanes_schema = self._schemas(rows.schema)
+        prev = versioned(self.carry, batch_id - 1)
+        if batch_id > 0:
+            summary = read_optional(spark, f"{prev}/summary", summary_schema)
+            lanes = read_optional(spark, f"{prev}/lanes", lanes_schema)
+        else:
+            summary, lanes = spark.createDataFrame([], summary_schema), spark.createDataFrame([], lanes_schema)
+
+        ln = lanes.alias("l")
+        seen = F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) & (F.col(f"r.{self.pos}") <= F.col("l._last"))
+        for c in self.lanes:
+            seen = seen & (F.col(f"r.{c}") == F.col(f"l.{c}"))
+        new = rows.alias("r").join(ln, seen, "left_anti")
+        numbered = number_rows(new, self.order_by, [k], name="_rn")
+
+        sm = summary.select(F.col(k).alias("_sk"), "n", "partial", F.col("window_no").alias("_w0"))
+        j = numbered.join(sm, numbered[k].eqNullSafe(sm["_sk"]), "left")
+        n0 = F.coalesce(F.col("n"), F.lit(0))
+        per_window = (
+            j.withColumn("_rel", F.floor((n0 + F.col("_rn")) / F.lit(size)).cast("long"))
+            .groupBy(k, "_rel")
+            .agg(
+                F.sum(F.col(self.value).cast("long")).alias("_s"),
+                F.count(F.lit(1)).alias("_c"),
+                F.first("n").alias("_n0"),
+                F.first("partial").alias("_p0"),
+                F.first("_w0").alias("_w0"),
+            )
+        )
+        first = F.col("_rel") == 0
+        windows = per_window.select(
+            k,
+            "_rel",
+            (F.coalesce(F.col("_w0"), F.lit(0)) + F.col("_rel")).alias("window_no"),
+            (F.col("_s") + F.when(first, F.coalesce(F.col("_p0"), F.lit(0))).otherwise(0)).alias("total"),
+            (F.col("_c") + F.when(first, F.coalesce(F.col("_n0"), F.lit(0))).otherwise(0)).alias("count"),
+        ).checkpoint(eager=True)
+        complete = windows.where(F.col("count") == size).select(k, "window_no", "total")
+        write_batch(complete, self.out, batch_id)
+        if self.publish is not None:
+            self.publish(complete, batch_id)
+
+        here = versioned(self.carry, batch_id)
+        last = windows.groupBy(k).agg(F.max_by(F.struct("window_no", "total", "count"), F.col("_rel")).alias("_l"))
+        done = F.col("_l.count") == size
+        touched = last.select(
+            k,
+            F.when(done, F.lit(0)).otherwise(F.col("_l.count")).cast("long").alias("n"),
+            F.when(done, F.lit(0)).otherwise(F.col("_l.total")).cast("long").alias("partial"),
+            (F.col("_l.window_no") + F.when(done, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("window_no"),
+        )
+        kept = summary.join(touched.select(F.col(k).alias("_tk")), summary[k].eqNullSafe(F.col("_tk")), "left_anti")
+        kept.unionByName(touched).write.mode("overwrite").parquet(f"{here}/summary")
+        new_lanes = new.groupBy(k, *self.lanes).agg(F.max(self.pos).alias("_last"))
+        lanes.unionByName(new_lanes).groupBy(k, *self.lanes).agg(F.max("_last").alias("_last")).write.mode(
+            "overwrite"
+        ).parquet(f"{here}/lanes")
+
+
 READING_CARRY = T.StructType(
     [
         T.StructField("seq", T.LongType()),

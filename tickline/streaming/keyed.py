@@ -233,81 +233,6 @@ def stream_hold_and_release(
     return _restore(out, {k: v for k, v in was_ts.items() if k == row_id})
 
 
-def _unseen(pdf: pd.DataFrame, lanes: Sequence[str], pos: str, seen: dict[tuple, int]) -> pd.DataFrame:
-    """Rows past the last position seen in their lane (a lane is a value of ``lanes``)."""
-    if not seen or len(pdf) == 0:
-        return pdf
-    if lanes:
-        lane_keys = list(zip(*(pdf[c].tolist() for c in lanes)))
-    else:
-        lane_keys = [()] * len(pdf)
-    floor = np.array([seen.get(k, np.iinfo(np.int64).min) for k in lane_keys], dtype=np.int64)
-    return pdf[pdf[pos].to_numpy(dtype=np.int64) > floor]
-
-
-def stream_count_window_sum(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    size: int = 10,
-) -> DataFrame:
-    """Per key, emit (key, window_no, total) when a window's last record arrives.
-
-    ``order_by`` ends with a position that grows within each lane named by the
-    columns before it (a topic's offset within its partition). State holds the
-    records in the open window, their partial sum, the next window number and
-    the last position seen per lane, so a redelivered copy is dropped while a
-    new record of another lane is always counted, whatever order lanes arrive
-    in. Within a micro-batch a key's records are taken in ``order_by`` order.
-    """
-    keys, order_by = list(keys), list(order_by)
-    lanes, pos = order_by[:-1], order_by[-1]
-    d, _ = _longs(df.where(F.col(value).isNotNull()).select(*keys, *order_by, value), order_by)
-    out_schema = _struct([(k, d.schema[k].dataType) for k in keys] + [("window_no", T.LongType()), ("total", T.LongType())])
-    state_schema = _struct(
-        [("n", T.LongType()), ("partial", T.LongType()), ("window_no", T.LongType())]
-        + [(f"lane{i}", T.ArrayType(T.LongType())) for i in range(len(lanes))]
-        + [("last_pos", T.ArrayType(T.LongType()))]
-    )
-
-    def step(key, pdfs, state):
-        pdf = _prepare(pdfs, order_by)
-        n, partial, wno, seen = 0, 0, 0, {}
-        if state.exists:
-            st = state.get
-            n, partial, wno = st[0], st[1], st[2]
-            lane_cols = [list(st[3 + i]) for i in range(len(lanes))]
-            positions = list(st[3 + len(lanes)])
-            seen = {tuple(int(c[j]) for c in lane_cols): int(p) for j, p in enumerate(positions)}
-        pdf = _unseen(pdf, lanes, pos, seen)
-        if len(pdf) == 0:
-            return
-        wins, totals = [], []
-        for v in pdf[value].tolist():
-            partial += int(v)
-            n += 1
-            if n == size:
-                wins.append(wno)
-                totals.append(partial)
-                wno += 1
-                n, partial = 0, 0
-        last = pdf.groupby(lanes, sort=False)[pos].max() if lanes else pd.Series({(): pdf[pos].max()})
-        for k, p in last.items():
-            seen[tuple(int(x) for x in (k if isinstance(k, tuple) else (k,)))] = int(p)
-        lane_keys = list(seen)
-        state.update(
-            tuple([n, partial, wno] + [[int(k[i]) for k in lane_keys] for i in range(len(lanes))] + [[seen[k] for k in lane_keys]])
-        )
-        if wins:
-            res = pd.DataFrame({"window_no": wins, "total": totals})
-            for i, k in enumerate(keys):
-                res.insert(i, k, key[i])
-            yield res
-
-    return d.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def stream_liveness(
     df: DataFrame,
     grid: TickGrid,
