@@ -180,3 +180,20 @@ def test_per_key_sums_over_bounded_micro_batches(spark, sf001, dirs):
         spark.conf.unset("tickline.stream.maxFilesPerTrigger")
     assert len(glob.glob(os.path.join(run, "out", "sums", "batch_id=*"))) == 3
     assert_frames_equal(got, records.per_key_ten_sums_batch(spark, sf001))
+
+
+def test_global_sums_count_a_lagging_partition_once(spark, sf001, dirs):
+    src, stage, run = dirs
+    # Partition 1 lands first, then the rest, then partition 1 again as copies.
+    recs = read_table(spark, sf001, "topic_records")
+    land(recs.where(F.col("partition") == 1), src, "topic_records", 0, stage)
+    streams.global_ten_sums(spark, sf001, run_dir=run, source_dir=src)
+    land(recs.where(F.col("partition") != 1), src, "topic_records", 1, stage)
+    land(recs.where(F.col("partition") == 1), src, "topic_records", 2, stage)
+    got = streams.global_ten_sums(spark, sf001, run_dir=run, source_dir=src)
+    kept = records.committed_records(spark, sf001)
+    assert got.count() == kept.count() // 10
+    last = max(glob.glob(os.path.join(run, "carry", "batch_id=*")), key=lambda p: int(p.rsplit("=", 1)[1]))
+    pending = spark.read.parquet(os.path.join(last, "pending")).agg(F.sum("value")).collect()[0][0] or 0
+    totals = got.agg(F.sum("total")).collect()[0][0]
+    assert totals + pending == kept.agg(F.sum(F.col("value").cast("long"))).collect()[0][0]

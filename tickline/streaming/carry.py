@@ -32,49 +32,57 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _after(df: DataFrame, order_by: Sequence[str], last: dict | None) -> DataFrame:
-    """Rows strictly after the carried last order key (repeated deliveries are dropped)."""
-    if not last or last.get(order_by[0]) is None:
-        return df
-    cond = None
-    tie = None
-    for c in order_by:
-        gt = F.col(c) > F.lit(last[c])
-        eq = F.col(c) == F.lit(last[c])
-        term = gt if tie is None else (tie & gt)
-        cond = term if cond is None else (cond | term)
-        tie = eq if tie is None else (tie & eq)
-    return df.where(cond)
-
-
 class GlobalCountWindows:
-    """Global ten-record sums over a stream with the unfinished remainder carried.
-
-    Carry: the pending records (fewer than ``size``), the next window number and
-    the last order key seen.
+    """Global count-window sums over a stream with the unfinished remainder carried.
+
+    ``order_by`` orders the records of a micro-batch. ``lanes`` and ``pos``
+    identify a record: ``pos`` grows within each lane (a topic's offset within
+    its partition). Carry: the pending records (fewer than ``size``, numbered
+    before any new record), the next window number and the last position seen
+    per lane. A record at or below its lane's last position is a copy and is
+    dropped; a new record of a lagging lane is still counted, in the
+    micro-batch that brings it.
     """
 
-    def __init__(self, value: str, order_by: Sequence[str], size: int, out: str, carry: str, global_key: str = "sum"):
+    def __init__(
+        self,
+        value: str,
+        order_by: Sequence[str],
+        size: int,
+        out: str,
+        carry: str,
+        global_key: str = "sum",
+        lanes: Sequence[str] = ("partition",),
+        pos: str = "offset",
+    ):
         self.value, self.order_by, self.size = value, list(order_by), size
         self.out, self.carry, self.global_key = out, carry, global_key
+        self.lanes, self.pos = list(lanes), pos
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = [*self.order_by, self.value]
-        schema = batch.select(*cols).schema
-        meta_schema = T.StructType(
-            [T.StructField("next_window", T.LongType())] + [T.StructField(c, schema[c].dataType) for c in self.order_by]
-        )
+        cols = list(dict.fromkeys([*self.order_by, *self.lanes, self.pos, self.value]))
+        rows = batch.select(*cols).where(F.col(self.value).isNotNull()).dropDuplicates([*self.lanes, self.pos])
+        schema = rows.schema
+        meta_schema = T.StructType([T.StructField("next_window", T.LongType())])
+        lanes_schema = T.StructType([schema[c] for c in self.lanes] + [T.StructField("_last", schema[self.pos].dataType)])
         prev = versioned(self.carry, batch_id - 1)
-        pending = read_optional(spark, f"{prev}/pending", schema) if batch_id > 0 else spark.createDataFrame([], schema)
-        meta_rows = read_optional(spark, f"{prev}/meta", meta_schema).collect() if batch_id > 0 else []
-        meta = meta_rows[0].asDict() if meta_rows else {"next_window": 0}
-        new = _after(batch.select(*cols).where(F.col(self.value).isNotNull()).dropDuplicates(self.order_by), self.order_by, meta)
-        rows = pending.unionByName(new)
-        numbered = number_rows(rows, self.order_by, name="_rn")
+        if batch_id > 0:
+            pending = read_optional(spark, f"{prev}/pending", schema)
+            lanes = read_optional(spark, f"{prev}/lanes", lanes_schema)
+            meta_rows = read_optional(spark, f"{prev}/meta", meta_schema).collect()
+        else:
+            pending, lanes, meta_rows = spark.createDataFrame([], schema), spark.createDataFrame([], lanes_schema), []
+        base = int(meta_rows[0]["next_window"]) if meta_rows else 0
+
+        seen = F.col(f"r.{self.pos}") <= F.col("l._last")
+        for c in self.lanes:
+            seen = seen & (F.col(f"r.{c}") == F.col(f"l.{c}"))
+        new = rows.alias("r").join(lanes.alias("l"), seen, "left_anti")
+        tagged = pending.withColumn("_tag", F.lit(0)).unionByName(new.withColumn("_tag", F.lit(1)))
+        numbered = number_rows(tagged, ["_tag", *self.order_by], name="_rn")
         total = numbered.count()
         complete = total // self.size
-        base = int(meta["next_window"])
         windows = (
             numbered.where(F.col("_rn") < complete * self.size)
             .groupBy(F.floor(F.col("_rn") / self.size).alias("_w"))
@@ -82,13 +90,13 @@ class GlobalCountWindows:
             .select(F.lit(self.global_key).alias("key"), (F.col("_w") + base).cast("long").alias("window_no"), "total")
         )
         write_batch(windows, self.out, batch_id)
-        rest = numbered.where(F.col("_rn") >= complete * self.size).select(*cols)
         here = versioned(self.carry, batch_id)
-        rest.write.mode("overwrite").parquet(f"{here}/pending")
-        last = numbered.orderBy(*[F.col(c).desc() for c in self.order_by]).select(*self.order_by).limit(1).collect()
-        last_vals = last[0].asDict() if last else {c: meta.get(c) for c in self.order_by}
-        m = [(base + complete, *[last_vals[c] for c in self.order_by])]
-        spark.createDataFrame(m, meta_schema).write.mode("overwrite").parquet(f"{here}/meta")
+        numbered.where(F.col("_rn") >= complete * self.size).select(*cols).write.mode("overwrite").parquet(f"{here}/pending")
+        new_lanes = new.groupBy(*self.lanes).agg(F.max(self.pos).alias("_last"))
+        lanes.unionByName(new_lanes).groupBy(*self.lanes).agg(F.max("_last").alias("_last")).write.mode("overwrite").parquet(
+            f"{here}/lanes"
+        )
+        spark.createDataFrame([(base + complete,)], meta_schema).write.mode("overwrite").parquet(f"{here}/meta")
 
 
 class KeyedCountWindows:
