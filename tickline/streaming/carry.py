@@ -92,7 +92,7 @@ class GlobalCountWindows:
         write_batch(windows, self.out, batch_id)
         here = versioned(self.carry, batch_id)
         numbered.where(F.col("_rn") >= complete * self.size).select(*cols).write.mode("overwrite").parquet(f"{here}/pending")
-        new_lanes = new.groupBy(*self.lanes).agg(F.max(self.pos).alias("_last"))
+        new_lanes = numbered.where(F.col("_tag") == 1).groupBy(*self.lanes).agg(F.max(self.pos).alias("_last"))
         lanes.unionByName(new_lanes).groupBy(*self.lanes).agg(F.max("_last").alias("_last")).write.mode("overwrite").parquet(
             f"{here}/lanes"
         )
@@ -193,7 +193,7 @@ class KeyedCountWindows:
         )
         kept = summary.join(touched.select(F.col(k).alias("_tk")), summary[k].eqNullSafe(F.col("_tk")), "left_anti")
         kept.unionByName(touched).write.mode("overwrite").parquet(f"{here}/summary")
-        new_lanes = new.groupBy(k, *self.lanes).agg(F.max(self.pos).alias("_last"))
+        new_lanes = numbered.groupBy(k, *self.lanes).agg(F.max(self.pos).alias("_last"))
         lanes.unionByName(new_lanes).groupBy(k, *self.lanes).agg(F.max("_last").alias("_last")).write.mode(
             "overwrite"
         ).parquet(f"{here}/lanes")
