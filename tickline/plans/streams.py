@@ -287,12 +287,11 @@ def node_registry_merge(spark: SparkSession, tables_dir: str, run_dir: str | Non
     base = run_dir or new_run_dir(prepare(spark), "node_registry_merge")
     job = cs.RegistryMerge(os.path.join(base, "registry"))
     hb = stream_table(spark, source_dir or tables_dir, "heartbeats")
-    q = run_available(carry_stream(hb, job.step, os.path.join(base, "checkpoint")))
-    last = q.lastProgress["batchId"] if q.lastProgress else None
+    run_available(carry_stream(hb, job.step, os.path.join(base, "checkpoint")))
     versions = [int(n.split("=")[1]) for n in os.listdir(job.root) if n.startswith("batch_id=")] if os.path.isdir(job.root) else []
     if not versions:
         return spark.createDataFrame([], cs.REGISTRY_SCHEMA)
-    latest = max(versions) if last is None else max(v for v in versions if v <= max(versions))
+    latest = max(versions)
     return spark.read.schema(cs.REGISTRY_SCHEMA).parquet(os.path.join(job.root, f"batch_id={latest}", "registry"))
 
 

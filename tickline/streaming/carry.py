@@ -10,6 +10,7 @@ The work inside a batch is the distributed batch operator, not one task.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -307,24 +308,37 @@ def registry_rows(reports: DataFrame) -> DataFrame:
     return agg.join(changes, "node", "left").na.fill(0, ["changes"]).select(*REGISTRY_SCHEMA.fieldNames())
 
 
-def merge_heartbeats(spark: SparkSession, root: str, version: int, batch: DataFrame) -> DataFrame:
+REPORT_BUCKETS = 64
+
+
+def _report_bucket(node: str = "node", buckets: int = REPORT_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(node)), F.lit(buckets)).cast("int")
+
+
+def merge_heartbeats(spark: SparkSession, root: str, version: int, batch: DataFrame, buckets: int = REPORT_BUCKETS) -> DataFrame:
     """Upsert a batch of heartbeats into the registry at ``root``, producing ``version``.
 
-    Version N = version N-1 with the rows of the batch's nodes recomputed from
-    their full distinct report history. Re-applying a batch or splitting the
-    input differently yields the same registry.
+    The report log is append-only: batch N writes just its own reports to
+    ``reports/batch_id=N``, bucketed by a hash of the node. Version N is
+    version N-1 with the batch's nodes recomputed from their whole distinct
+    history, read from the earlier batches' folders and only the buckets that
+    hold those nodes. A replay of batch N rewrites the same folder, so
+    re-applying a batch or splitting the input differently yields the same
+    registry.
     """
+    fresh = batch.select(*REPORT_SCHEMA.fieldNames()).dropDuplicates(["node", "received_at"]).withColumn("bucket", _report_bucket(buckets=buckets))
+    fresh.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(root, "reports", f"batch_id={version}"))
+    log_schema = T.StructType(REPORT_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+    log = read_optional(spark, os.path.join(root, "reports"), log_schema).where(F.col("batch_id") <= version)
+    touched = log.where(F.col("batch_id") == version).select("node", "bucket").distinct().checkpoint(eager=True)
+    # At most ``buckets`` small integers reach the driver; they prune the log scan to those buckets.
+    hot = [r[0] for r in touched.select("bucket").distinct().collect()]
+    history = log.where(F.col("bucket").isin(hot)).join(touched.select("node"), "node", "left_semi")
+    recomputed = registry_rows(history.select(*REPORT_SCHEMA.fieldNames()).dropDuplicates(["node", "received_at"]))
     prev = versioned(root, version - 1)
-    log = read_optional(spark, f"{prev}/reports", REPORT_SCHEMA) if version > 0 else spark.createDataFrame([], REPORT_SCHEMA)
     reg = read_optional(spark, f"{prev}/registry", REGISTRY_SCHEMA) if version > 0 else spark.createDataFrame([], REGISTRY_SCHEMA)
-    fresh = batch.select(*REPORT_SCHEMA.fieldNames())
-    merged = log.unionByName(fresh).dropDuplicates(["node", "received_at"])
+    kept = reg.join(touched.select("node"), "node", "left_anti")
     here = versioned(root, version)
-    merged.write.mode("overwrite").parquet(f"{here}/reports")
-    merged = spark.read.schema(REPORT_SCHEMA).parquet(f"{here}/reports")
-    touched = fresh.select("node").distinct()
-    recomputed = registry_rows(merged.join(touched, "node", "left_semi"))
-    kept = reg.join(touched, "node", "left_anti")
     kept.unionByName(recomputed).write.mode("overwrite").parquet(f"{here}/registry")
     return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{here}/registry")
 
