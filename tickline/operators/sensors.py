@@ -57,32 +57,28 @@ def asof_latest(
     per key in (time, tag, id) order and forward-filled block by block.
     """
     out = out or value
+    keys = list(keys)
     ids = [f"_id{i}" for i in range(max(len(probe_id), len(update_id)))]
+    carried = [f for f in probes.schema.fields if f.name not in keys]
 
-    def tagged(df, t, tag, id_cols, keep_value):
+    def tagged(df, t, tag, id_cols, is_probe):
         cols = [F.col(k) for k in keys] + [F.col(t).alias("_t"), F.lit(tag).alias("_tag")]
         for i, name in enumerate(ids):
             cols.append((F.col(id_cols[i]) if i < len(id_cols) else F.lit(None)).alias(name))
-        cols.append((F.col(value) if keep_value else F.lit(None)).cast("double").alias("_v"))
+        cols.append((F.lit(None) if is_probe else F.col(value)).cast("double").alias("_v"))
+        for f in carried:
+            cols.append((F.col(f.name) if is_probe else F.lit(None).cast(f.dataType)).alias(f"_x_{f.name}"))
         return df.select(*cols)
 
-    u = tagged(updates, time_update, 0, update_id, True)
-    p = tagged(probes, time_probe, 1, probe_id, False)
+    u = tagged(updates, time_update, 0, update_id, False)
+    p = tagged(probes, time_probe, 1, probe_id, True)
     both = u.unionByName(p)
     numbered = number_rows(both, ["_t", "_tag", *ids], keys, name="_rn")
     filled = running_scan(numbered, keys, "_rn", "_v", "_f", how="last", inclusive=True)
-    found = filled.where(F.col("_tag") == 1).select(
-        *keys, *[F.col(ids[i]).alias(f"_p{i}") for i in range(len(probe_id))],
-        (F.coalesce(F.col("_f"), F.lit(default)) if default is not None else F.col("_f")).alias(out),
-    )
-    cond = None
-    for i, c in enumerate(probe_id):
-        term = probes[c].eqNullSafe(found[f"_p{i}"])
-        cond = term if cond is None else cond & term
-    for k in keys:
-        cond = cond & probes[k].eqNullSafe(found[k])
-    joined = probes.join(found, cond, "left")
-    return joined.drop(*[f"_p{i}" for i in range(len(probe_id))], *[found[k] for k in keys])
+    found = (F.coalesce(F.col("_f"), F.lit(default)) if default is not None else F.col("_f")).alias(out)
+    # Probe rows carry their own columns through the scan, so no join back to the probes is needed.
+    by_name = {k: F.col(k) for k in keys} | {f.name: F.col(f"_x_{f.name}").alias(f.name) for f in carried}
+    return filled.where(F.col("_tag") == 1).select(*[by_name[c] for c in probes.columns], found)
 
 
 def classify_deviation(df: DataFrame, a: str, b: str, k: str, difference: str = "difference", flag: str = "coherent") -> DataFrame:
