@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tickline.sources import SCHEMAS, decode_records, read_table
 from tickline.sources.topics import from_kafka_frame, read_records
 from tickline.sources.visits import visit_stream
-from tickline.streaming.sinks import as_records
+from tickline.streaming.runner import run_available
+from tickline.streaming.sinks import as_records, preview, write_console, write_records
 
 
 def test_fixed_schemas_match_tables(spark, sf001):
@@ -49,3 +50,17 @@ def test_visit_stream_range(spark):
     assert rows.count() > 0
     lo, hi = rows.agg(F.min("value"), F.max("value")).collect()[0]
     assert 1 <= lo and hi <= 100
+
+
+def test_console_sinks_and_record_writer(spark, tmp_path, capsys):
+    # Made-up sums for the test.
+    rows = spark.createDataFrame([("a", 0, 5), ("b", 1, 7)], "key string, window_no long, total long")
+    preview(rows, 5)
+    assert "window_no" in capsys.readouterr().out
+    src = tmp_path / "in"
+    rows.coalesce(1).write.parquet(str(src))
+    stream = spark.readStream.schema(rows.schema).parquet(str(src))
+    q = run_available(write_console(stream, mode="append", name="console_check").option("checkpointLocation", str(tmp_path / "ck")))
+    assert q.lastProgress["numInputRows"] == 2
+    writer = write_records(stream, "localhost:9092", "sums", str(tmp_path / "ck2"))
+    assert writer is not None

@@ -37,10 +37,6 @@ RANGES_CONF = "tickline.rangePartitions"
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
-def _cols(xs: Sequence[str | Column]) -> list[Column]:
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
-
-
 def block_rows(df: DataFrame, override: int | None = None) -> int:
     if override:
         return int(override)

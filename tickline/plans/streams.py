@@ -23,7 +23,7 @@ from tickline.plans import records as rpl
 from tickline.plans import sensors as spl
 from tickline.plans import traffic as tpl
 from tickline.runtime import new_run_dir, prepare
-from tickline.sources import read_table, stream_table
+from tickline.sources import stream_table
 from tickline.streaming import carry as cs
 from tickline.streaming import keyed
 from tickline.streaming.runner import (
@@ -112,9 +112,12 @@ def web_access_report(spark: SparkSession, tables_dir: str, run_dir: str | None
     """
     base = run_dir or new_run_dir(prepare(spark), "web_access_report")
     tpl.access_log_load(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(base, "accesses"))
-    tpl.top_pages(spark, tables_dir).cache().write.mode("overwrite").parquet(os.path.join(base, "top_pages"))
-    tpl.top_page_user_visits(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(base, "user_visits"))
-    top = top_page_counts(spark, tables_dir)
+    # The top pages (k rows) are cached once and feed the table, the per-user visits and the live joins.
+    top_df = tpl.top_pages(spark, tables_dir).cache()
+    top_df.write.mode("overwrite").parquet(os.path.join(base, "top_pages"))
+    tpl.top_page_user_visits(spark, tables_dir, top_df).write.mode("overwrite").parquet(os.path.join(base, "user_visits"))
+    top = {r.page_id: r.accesses for r in top_df.collect()}
+    top_df.unpersist()
     counts = _live_counts(spark, tables_dir, None, top)
     diff = _difference(_live_counts(spark, tables_dir, None, top), top)
     q1 = changelog(counts, os.path.join(base, "live"), os.path.join(base, "ck_live"), "update").start()

@@ -50,10 +50,13 @@ def user_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.count_by(access_log(spark, tables_dir), ["user_id", "page_id"], "accesses", skip_null=["page_id"])
 
 
-def top_page_user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user, visits to each of the five top pages, ordered by user and page."""
+def top_page_user_visits(spark: SparkSession, tables_dir: str, top: DataFrame | None = None) -> DataFrame:
+    """Per user, visits to each of the five top pages, ordered by user and page.
+
+    ``top`` is an already computed (for example cached) ``top_pages`` result.
+    """
     log = access_log(spark, tables_dir)
-    top = top_pages(spark, tables_dir)
+    top = top if top is not None else top_pages(spark, tables_dir)
     visits = ops.count_by(ops.restrict_to(log, top, "page_id"), ["user_id", "page_id"], "visits")
     return visits.orderBy("user_id", "page_id")
 

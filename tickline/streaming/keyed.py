@@ -68,10 +68,6 @@ def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def _sql_schema(schema: T.StructType) -> T.StructType:
-    return schema
-
-
 def stream_detect_changes(
     df: DataFrame,
     value: str,
