@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,33 @@ def test_global_sums_count_a_lagging_partition_once(spark, sf001, dirs):
     pending = spark.read.parquet(os.path.join(last, "pending")).agg(F.sum("value")).collect()[0][0] or 0
     totals = got.agg(F.sum("total")).collect()[0][0]
     assert totals + pending == kept.agg(F.sum(F.col("value").cast("long"))).collect()[0][0]
+
+
+def pd_ts(t):
+    """A UTC time as the naive timestamp ``toPandas`` returns in a UTC session."""
+    return pd.Timestamp(t).tz_convert(None)
+
+
+def test_watermark_drops_a_visit_that_arrives_too_late(spark, sf001, dirs, tmp_path):
+    src, stage, run = dirs
+    page = traffic.top_pages(spark, sf001).collect()[0]["page_id"]
+    t0 = dt.datetime(2026, 5, 4, 0, 16, 41, tzinfo=dt.timezone.utc)
+    t1 = t0 + dt.timedelta(seconds=1000)
+    schema = "seq long, visit_ts timestamp, page int, received_at timestamp"
+    # Made-up visits: two at t0 and one at t1 arrive first; a third visit at t0 comes after
+    # the watermark (t1 - 10 minutes) has passed t0's windows.
+    first = spark.createDataFrame([(1, t0, page, t0), (2, t0, page, t0), (3, t1, page, t1)], schema)
+    land(first, src, "page_visits", 0, stage)
+    streams.watermarked_window_counts(spark, sf001, run_dir=run, source_dir=src)
+    late = spark.createDataFrame([(4, t0, page, t1)], schema)
+    land(late, src, "page_visits", 1, stage)
+    got = streams.watermarked_window_counts(spark, sf001, run_dir=run, source_dir=src).toPandas()
+    around_t0 = got[(got["window_start"] <= pd_ts(t0)) & (got["window_end"] > pd_ts(t0))]
+    assert len(around_t0) >= 2
+    assert set(around_t0["visits"]) == {2}
+    assert (got["window_start"] > pd_ts(t1 - dt.timedelta(minutes=10))).sum() == 0
+    # Without a watermark the same visits count three times around t0.
+    unbounded = streams.page_window_counts(spark, sf001, run_dir=str(tmp_path / "unbounded"), source_dir=src).toPandas()
+    near = unbounded[(unbounded["window_start"] <= pd_ts(t0)) & (unbounded["window_end"] > pd_ts(t0))]
+    assert set(near["visits"]) == {3}
+
