@@ -25,7 +25,7 @@ def make(spark, rows):
 def texts(seed=3, n=60):
     """Invented documents: fresh ones, exact and edited copies, shared passages, odd and long ones."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice(["ka", "lo", "mé", "ti", "ru", "Se", "no"]) for _ in range(rng.randint(1, 4)))
+    word = lambda: "".join(rng.choice(["ka", "lo", "mé", "ti", "ru", "Se", "no"]) for _ in range(rng.randint(1, 4)))
     passage = " ".join(word() for _ in range(60))
     out = []
     for i in range(n):

@@ -26,7 +26,7 @@ def test_targets_and_taken_words(spark, corpus):
     rows = [(d, t, "en", [None, "b", "a", "é", "c"][k % 5] if k % 3 else "a") for k, (d, t) in enumerate(corpus)]
     rows += [rows[5], rows[5], (None, "no id here", "en", None), (900, " ", "en", "empty")]
     sizes = defaultdict(int)
-    count = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
+    count = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     for _, t, _, s in rows:
         sizes[s] += count(t)
     want = shares(sizes)

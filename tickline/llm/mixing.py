@@ -34,7 +34,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     by_name = W.orderBy(F.col("source").asc_nulls_last())
     fills = W.orderBy("full_at", "source_no").rowsBetween(W.unboundedPreceding, -1)
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("source_no") - 1) % len(weights) + 1).cast("int"))
-    before = lambda c: F.coalesce(F.sum(c).over(fills), F.lit(0.0))
+    before = lambda c: F.coalesce(F.sum(c).over(fills), F.lit(0.0))
     out = (
         sizes.withColumn("source_no", F.row_number().over(by_name))
         .withColumn("weight", turn)
@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
     upto = F.sum("target").over(W.orderBy("source_no"))
     total = F.sum("target").over(everything)
-    part = lambda c: F.when(total > 0, c / total).otherwise(0.0)
+    part = lambda c: F.when(total > 0, c / total).otherwise(0.0)
     return out.select("source", "source_no", "source_size", "target", part(upto - F.col("target")).alias("low"), part(upto).alias("high"))
 
 
@@ -69,7 +69,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     slots = spark.range(int(-(-total // block_words))).select(
         F.col("id").alias("slot"), (((F.col("id") % PERIOD) * STEP % PERIOD) / float(PERIOD)).alias("point")
     )
-    cell = lambda c: F.floor(F.col(c) * CELLS)
+    cell = lambda c: F.floor(F.col(c) * CELLS)
     spans = targets.where("high > low").withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
     dealt = slots.withColumn("cell", cell("point")).join(spans, "cell").where("point >= low and point < high")
     dealt = dealt.select("slot", "source_no", "source_size", F.floor(F.col("slot") / SLOTS_PER_PART).alias("run"))
