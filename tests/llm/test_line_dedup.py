@@ -30,12 +30,12 @@ def test_equals_brute_force_for_any_number_of_batches(spark, corpus):
         got = drop_seen_lines(make(spark, rows), batches=batches).collect()
         assert len(got) == len(rows)
         for r in got:
-            assert (r.n_lines, r.n_dropped, r.kept_text) in want[r.doc_id]
+            assert (r.n_lines, r.n_dropped, r.text) in want[r.doc_id]
     assert sum(r.n_dropped for r in got) > 20
 
 
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(1, "a line that repeats"), (1, "a line that repeats"), (None, "a line that repeats"), (None, "only without an id")]
-    got = sorted((r.doc_id or 99, r.kept_text) for r in drop_seen_lines(make(spark, rows)).collect())
+    got = sorted((r.doc_id or 99, r.text) for r in drop_seen_lines(make(spark, rows)).collect())
     assert got == [(1, "a line that repeats")] * 2 + [(99, ""), (99, "only without an id")]
     assert drop_seen_lines(make(spark, [])).count() == 0

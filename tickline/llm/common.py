@@ -40,3 +40,8 @@ def order_id(doc_id: Column | str) -> Column:
 def wide_hash(value: Column, salt: int = 1) -> tuple[Column, Column]:
     """Two 64-bit hashes of a value that together tell values apart at any corpus size."""
     return F.xxhash64(value), F.xxhash64(F.lit(salt), value)
+
+
+def checked_broadcast(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Marks narrow rows for broadcasting if they are few enough; otherwise Spark joins them by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= most else rows

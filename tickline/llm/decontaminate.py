@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.common import SPACES, ascii_lower, durable, read
+from tickline.llm.common import SPACES, ascii_lower, checked_broadcast, durable, read
 
 #: Six of eight words count; no replaced word lies under the ones of both masks at every shift.
 MASKS = ("11011011", "11100111")
 SPAN = 8
-#: Seeds that are sent to every executor at most (24 bytes each); more seeds are joined by a shuffle.
-BROADCAST_SEEDS = 1_000_000
 
 
 def _words(text):
@@ -41,9 +39,7 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
     """
     items = durable(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct())
     seeds = _seeds(items).select("seed", "item_id", F.size("words").alias("n"), F.col("at").alias("item_at")).distinct()
-    seeds = durable(seeds)
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
+    seeds = checked_broadcast(durable(seeds))
     hits = _seeds(docs.select("doc_id", _words(F.col("text")).alias("words"))).join(seeds, "seed")
     start = F.col("at") - F.col("item_at")
     laid = hits.select(
@@ -63,8 +59,8 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
 
 def drop_quoting(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that quote no benchmark item; those without an id stay unless one of them quotes."""
-    found = quoted_items(docs, benchmark).select(F.col("doc_id").alias("_quoting")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_quoting"]), "left_anti")
+    found = durable(quoted_items(docs, benchmark).select(F.col("doc_id").alias("_quoting")).distinct())
+    return docs.join(checked_broadcast(found), F.col("doc_id").eqNullSafe(F.col("_quoting")), "left_anti")
 
 
 def benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

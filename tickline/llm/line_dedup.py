@@ -55,12 +55,13 @@ def drop_seen_lines(docs: DataFrame, min_chars: int = 10, batches: int = 3, fan_
 
     A key is the line without white space at its ends, with A-Z lower-cased; keys under
     ``min_chars`` code points always stay. Within its first document a line may repeat.
-    Returns ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text``, one row per input row. A null
-    or empty text is one empty line. Rows with the same id are one document; rows without an id
+    Returns one row per input row: its columns, with ``text`` replaced by the lines that stay, and
+    ``n_lines`` and ``n_dropped`` added. A null or empty text is one empty line. Rows with the same id are one document; rows without an id
     are one document after all others. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order_id("doc_id").alias("at"))
+    own = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*own).alias("own"), F.coalesce("text", F.lit("")).alias("text"), order_id("doc_id").alias("at"))
     rows = rows.withColumn("body", F.xxhash64("text"))
     split = F.split("text", "\n")
     key = ascii_lower(F.trim(F.col("line"), F.lit(SPACES)))
@@ -85,13 +86,13 @@ def drop_seen_lines(docs: DataFrame, min_chars: int = 10, batches: int = 3, fan_
     )
     out = rows.join(dropped, ["at", "body"], "left").withColumn("lines", split)
     return out.select(
-        "doc_id", F.size("lines").cast("long").alias("n_lines"),
+        "own.*", F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many an earlier document has, and the SHA-256 of the rest."""
-    out = drop_seen_lines(read(spark, tables_dir, "documents"))
-    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    out = drop_seen_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

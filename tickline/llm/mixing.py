@@ -115,6 +115,16 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The documents that the mix takes words from, with ``taken``; see :func:`mix_sources` for the settings.
+
+    Rows with one id get the most that the mix takes of one of them. Rows without an id are left out.
+    """
+    taken = mix_sources(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("taken").alias("taken"))
+    own = [c for c in docs.columns if c != "taken"]
+    return docs.select(*own).join(taken, F.col("doc_id") == F.col("_mixed")).drop("_mixed")
+
+
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents: weights 5, 2, 1 in turn, one and a half times all words, no source more than twice."""
-    return mix_sources(read(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix_sources(read(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")

@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.arrow import chunks, mix, utf8, words
-from tickline.llm.common import durable, read
+from tickline.llm.common import checked_broadcast, durable, read
 from tickline.llm.components import components
 
 #: Dimensions of the points, points in a box, and documents in a block.
 DIMS, BOX, BLOCK = 64, 32, 1024
-#: Documents in clusters (24 bytes each) that are sent to every executor at most; more are joined by a shuffle.
-BROADCAST_DOCS = 1_000_000
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +178,7 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     clusters = components(standing.join(pivots, "key").select(F.col("doc_id").alias("a"), "b"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     clusters = durable(clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks"))
-    members = F.broadcast(clusters) if clusters.count() <= BROADCAST_DOCS else clusters
+    members = checked_broadcast(clusters)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,6 +223,12 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     )
 
 
+def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that are linked to one with a smaller id; rows without an id stay."""
+    linked = link_documents(docs, length, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_linked")).distinct()
+    return docs.join(checked_broadcast(durable(linked)), F.col("doc_id") == F.col("_linked"), "left_anti")
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return link_documents(read(spark, tables_dir, "documents"))
