@@ -8,7 +8,7 @@ Burrows-Wheeler transform; neighbours with a common prefix of LENGTH bytes hold
 Only suffixes that can repeat take part. In every LENGTH bytes one stretch of GRAM bytes, the anchor,
 is chosen by its hash alone, so two copies of a string have the same anchor at the same place. Anchors
 found in a single document are left out, and the bytes around the others are ordered in sorted
-partitions, each read once from front to back.
+partitions, each read once from front to back. Whole copies of an earlier text need none of this.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.arrow import _powers, chunks, mix, stretch_hashes, utf8
-from tickline.llm.common import NO_ID, checked_broadcast, durable, order_id, read
+from tickline.llm.common import NO_ID, checked_broadcast, durable, order_id, read, wide_hash
 
 LENGTH, GRAM = 50, 20
 SPREAD = LENGTH - GRAM  # how far the anchor may lie behind a string's start
@@ -142,7 +143,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), order_id("doc_id").alias("at"), F.xxhash64("text").alias("body"))
+    body, body2 = wide_hash(F.col("text"))
+    every = docs.select("doc_id", F.col("text").cast("string").alias("text"), order_id("doc_id").alias("at"), body.alias("body"), body2.alias("body2"))
+    copied = every.where(F.octet_length("text") >= LENGTH).groupBy("body", "body2").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    copied = checked_broadcast(durable(copied.where("first < last").drop("last")))
+    every = every.join(copied, ["body", "body2"], "left").withColumn("copy", F.coalesce(F.col("at") > F.col("first"), F.lit(False)))
+    rows = every.where("not copy")
     grams = rows.select("text").mapInArrow(_anchor_grams, "gram long")
     repeated = durable(grams.groupBy("gram").count().where("count > 1").select("gram"))
     shared = spark.sparkContext.broadcast(_filter(repeated))
@@ -182,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     heads = np.flatnonzero(gap)
                     tails = np.append(heads[1:], len(known)) - 1
                     h = known[heads]
-                    yield pa.RecordBatch.from_pydict({"gram": pa.nulls(len(h), pa.int64()), "at": doc[h], "body": out["body"][h], "first": begin[h], "last": end[known[tails]], "begin": begin[h], "bytes": pa.nulls(len(h), pa.binary())})
+                    yield pa.RecordBatch.from_pydict({"gram": out["gram"][h], "at": doc[h], "body": out["body"][h], "first": begin[h], "last": end[known[tails]], "begin": begin[h], "bytes": pa.nulls(len(h), pa.binary())})
                 on = np.flatnonzero(sent)
                 yield pa.RecordBatch.from_pydict({k: v[on] for k, v in out.items()} | {"bytes": pa.array([view[f : t + LENGTH] for f, t in zip(first[on], last[on])], pa.binary())})
 
@@ -201,7 +207,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({"at": at[hit], "body": body[hit], "begin": (begin + low - first)[hit], "end": (begin + high - first)[hit] + LENGTH})
 
         for batch in batches:
-            held.append(batch)
+            known = batch.filter(pc.is_null(batch.column("bytes")))
+            yield pa.RecordBatch.from_arrays([known.column(c) for c in ("at", "body", "first", "last")], ["at", "body", "begin", "end"])
+            held.append(batch.filter(pc.is_valid(batch.column("bytes"))))
             if sum(map(len, held)) < BLOCK:
                 continue
             table = pa.Table.from_batches(held)
@@ -214,19 +222,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield found(pa.Table.from_batches(held))
 
     spans = "at long, body long, begin long, end long"
-    sent = durable(rows.select("at", "body", "text").mapInArrow(stretches, STRETCH))
-    compared = sent.where("gram is not null").repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, spans)
-    known = sent.where("gram is null").select("at", "body", "first", "last")
-    removed = durable(compared.union(known).groupBy("at", "body").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    sent = rows.select("at", "body", "text").mapInArrow(stretches, STRETCH)
+    compared = sent.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, spans)
+    removed = durable(compared.groupBy("at", "body").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
     removed = checked_broadcast(removed)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                data, kept, at, gone, runs = (text or "").encode(), [], 0, 0, 0
-                end = -1
-                for s in sorted(spans or [], key=lambda s: (s["begin"], s["end"])):
+            for doc_id, text, copy, spans in zip(*(c.to_pylist() for c in batch.columns)):
+                data, kept, at, end, runs = (text or "").encode(), [], 0, -1, 0
+                spans = [{"begin": 0, "end": len(data)}] if copy else spans or []
+                for s in sorted(spans, key=lambda s: (s["begin"], s["end"])):
                     if s["begin"] > end:
                         runs += 1
                         kept.append(data[at : s["begin"]])
@@ -236,7 +243,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out.append((doc_id, len(data), len(data) - len(kept), runs, kept))
             yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "n_bytes", "n_removed", "n_spans", "kept"), map(list, zip(*out)))), schema=KEPT)
 
-    joined = rows.join(removed, ["at", "body"], "left").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "spans")
+    joined = every.join(removed, ["at", "body"], "left").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "copy", "spans")
     return joined.mapInArrow(cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
