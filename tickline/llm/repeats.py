@@ -224,7 +224,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = "at long, body long, begin long, end long"
     sent = rows.select("at", "body", "text").mapInArrow(stretches, STRETCH)
     compared = sent.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, spans)
-    removed = durable(compared.groupBy("at", "body").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    gathered = compared.groupBy("at", "body").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    removed = durable(gathered.mapInArrow(_merge_spans, "at long, body long, spans array<struct<begin:long,end:long>>"))
     removed = checked_broadcast(removed)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,6 +248,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+SPANS = pa.schema([("at", pa.int64()), ("body", pa.int64()), ("spans", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))])
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the overlapping and touching spans of each document, which leaves a few of some hundred."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans").to_pylist():
+            out: list[dict[str, int]] = []
+            for s in sorted(spans, key=lambda s: s["begin"]):
+                if out and s["begin"] <= out[-1]["end"]:
+                    out[-1]["end"] = max(out[-1]["end"], s["end"])
+                else:
+                    out.append(s)
+            merged.append(out)
+        yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("body"), pa.array(merged, SPANS.field("spans").type)], schema=SPANS)
+
+
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
 
