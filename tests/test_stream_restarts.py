@@ -228,3 +228,86 @@ def test_watermark_drops_a_visit_that_arrives_too_late(spark, sf001, dirs, tmp_p
     near = unbounded[(unbounded["window_start"] <= pd_ts(t0)) & (unbounded["window_end"] > pd_ts(t0))]
     assert set(near["visits"]) == {3}
 
+
+
+ORDERED = {
+    "heartbeats": (streams.stream_node_parent_changes, nodes.node_parent_changes),
+    "gate_arrivals": (streams.stream_hold_and_release, lambda spark, sf: gate.hold_and_release(spark, sf).where("released_by is not null")),
+    "mqtt_messages": (streams.stream_sensor_moving_average, sensors.sensor_moving_average),
+    "topic_records": (streams.global_ten_sums, records.global_ten_sums_batch),
+    "per_key": (streams.per_key_ten_sums, records.per_key_ten_sums_batch),
+}
+
+
+@pytest.fixture()
+def one_file_each(spark):
+    spark.conf.set("tickline.stream.maxFilesPerTrigger", "1")
+    yield
+    spark.conf.unset("tickline.stream.maxFilesPerTrigger")
+
+
+def land_by_hash(spark, sf, name, dirs):
+    """Three files with rows of all times in each; the third also repeats the first."""
+    src, stage, _ = dirs
+    feed = read_table(spark, sf, name)
+    part = F.pmod(F.xxhash64(*feed.columns), F.lit(3))
+    pieces = [feed.where(part == k) for k in range(3)]
+    for k, piece in enumerate([pieces[0], pieces[1], pieces[2].unionByName(pieces[0])]):
+        land(piece, src, name, k, stage)
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_files_in_any_order_equal_the_batch_result(spark, sf0001, dirs, name):
+    job, batch = ORDERED[name]
+    land_by_hash(spark, sf0001, "topic_records" if name == "per_key" else name, dirs)
+    assert_frames_equal(job(spark, sf0001, run_dir=dirs[2], source_dir=dirs[0]), batch(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_no_row_is_lost_or_repeated_over_many_micro_batches(spark, sf0001, dirs, one_file_each, name):
+    job, batch = ORDERED[name]
+    land_by_hash(spark, sf0001, "topic_records" if name == "per_key" else name, dirs)
+    got, want = job(spark, sf0001, run_dir=dirs[2], source_dir=dirs[0]), batch(spark, sf0001)
+    assert got.count() == want.count()
+    same = {"heartbeats": ["node", "received_at"], "mqtt_messages": ["seq"], "topic_records": ["window_no"], "per_key": ["key", "window_no"]}
+    if name in same:  # which balls are held depends on the order in which they arrive
+        assert_frames_equal(got.select(*same[name]), want.select(*same[name]))
+    else:
+        assert got.select("seq").distinct().count() == got.count()
+
+
+def test_polls_wait_for_their_readings(spark, sf001, dirs, one_file_each):
+    src, stage, run = dirs
+    for k, piece in enumerate(split_by(read_table(spark, sf001, "mqtt_messages"), "received_at", 4)):
+        land(piece, src, "mqtt_messages", k, stage)
+    land(read_table(spark, sf001, "weather_polls"), src, "weather_polls", 0, stage)
+    got = streams.coherence_alarm_stream(spark, sf001, run_dir=run, source_dir=src)
+    assert_frames_equal(got, sensors.coherence_alarms_batch(spark, sf001))
+
+
+def test_polls_later_than_their_readings(spark, sf001, dirs):
+    src, stage, run = dirs
+    for k, piece in enumerate(split_by(read_table(spark, sf001, "mqtt_messages"), "received_at", 2)):
+        land(piece, src, "mqtt_messages", k, stage)
+        streams.coherence_alarm_stream(spark, sf001, run_dir=run, source_dir=src)
+    land(read_table(spark, sf001, "weather_polls"), src, "weather_polls", 0, stage)
+    got = streams.coherence_alarm_stream(spark, sf001, run_dir=run, source_dir=src)
+    assert_frames_equal(got, sensors.coherence_alarms_batch(spark, sf001))
+
+
+def test_a_lost_carry_is_an_error(spark, sf0001, dirs):
+    src, stage, run = dirs
+    records_in = read_table(spark, sf0001, "topic_records")
+    land(records_in.where("partition = 1"), src, "topic_records", 0, stage)
+    streams.per_key_ten_sums(spark, sf0001, run_dir=run, source_dir=src)
+    os.rename(os.path.join(run, "carry"), os.path.join(run, "lost"))
+    land(records_in.where("partition != 1"), src, "topic_records", 1, stage)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.per_key_ten_sums(spark, sf0001, run_dir=run, source_dir=src)
+
+
+def test_runs_in_a_folder_named_by_a_file_url(spark, sf0001, tmp_path):
+    run = "file:" + str(tmp_path)
+    assert_frames_equal(streams.stream_node_parent_changes(spark, sf0001, run_dir=f"{run}/a"), nodes.node_parent_changes(spark, sf0001))
+    assert_frames_equal(streams.node_registry_merge(spark, sf0001, run_dir=f"{run}/b"), registry_rows(nodes.distinct_reports(spark, sf0001)))
+    assert streams.page_window_counts(spark, sf0001, run_dir=f"{run}/c").count() > 0

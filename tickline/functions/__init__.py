@@ -3,8 +3,6 @@
 from tickline.functions.wire import decode_int32, encode_int32, wrap_int32
 from tickline.functions.json import (
     json_kind,
-    is_json_number,
-    json_number_value,
     numeric_text_value,
 )
 from tickline.functions.time import floor_tick, epoch_micros
@@ -14,8 +12,6 @@ __all__ = [
     "encode_int32",
     "wrap_int32",
     "json_kind",
-    "is_json_number",
-    "json_number_value",
     "numeric_text_value",
     "floor_tick",
     "epoch_micros",

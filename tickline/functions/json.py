@@ -6,13 +6,28 @@ boolean or null; SQL null means the text did not parse (or the path is absent).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+SPACES = " \t\n\r\x0b\x0c"
+END = "end of payload"
+
+
+def with_json(rows: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: the text's JSON value as a variant, null unless the whole text is one value.
+
+    The parser stops behind the first value and ignores what follows. So the text is parsed as the
+    first item of a list with a known second one, which must be found in its place.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f', "{END}"]')))
+    whole = F.try_variant_get(F.col("_listed"), "$[1]", "string") == END
+    return rows.withColumn("_listed", listed).withColumn(out, F.when(whole, F.try_variant_get(F.col("_listed"), "$[0]", "variant"))).drop("_listed")
+
+
 def json_kind(v: Column) -> Column:
     """Type name of a variant value: object, array, string, number, boolean or null.
 
@@ -31,16 +46,7 @@ def json_kind(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(F.element_at(kinds, word), F.lit("number")))
 
 
-def is_json_number(v: Column) -> Column:
-    return json_kind(v) == "number"
-
-
-def json_number_value(v: Column) -> Column:
-    """The double value of a JSON number, else null."""
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
-
-
 def numeric_text_value(text: Column) -> Column:
     """The double value of text that, trimmed, is a decimal number; else null."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(SPACES))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))

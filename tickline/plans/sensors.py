@@ -9,10 +9,12 @@ force. Averages and K start at 0 and never expire.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions.json import json_kind, numeric_text_value
+from tickline.functions.json import json_kind, numeric_text_value, with_json
 from tickline.operators.ordering import number_rows, rows_frame
 from tickline.operators.sensors import asof_latest, classify_deviation, moving_average
 from tickline.runtime import prepare
@@ -44,8 +46,8 @@ def classify_messages(msgs: DataFrame, field: str = "temperature") -> DataFrame:
     holds ``field`` as a finite number or numeric text. The payload is parsed
     once; later steps read the parsed columns.
     """
-    d = msgs.withColumn("_v", F.try_parse_json(F.col("payload")))
-    d = d.withColumn("_obj", F.col("_v").isNotNull() & F.ltrim(F.col("payload")).startswith("{"))
+    d = with_json(msgs, "payload", "_v")
+    d = d.withColumn("_obj", F.coalesce(json_kind(F.col("_v")) == "object", F.lit(False)))
     d = d.withColumn("_f", F.try_variant_get(F.col("_v"), "$.fields", "variant")).withColumn(
         "_t", F.try_variant_get(F.col("_v"), f"$.fields.{field}", "variant")
     ).withColumn("sensor", F.try_variant_get(F.col("_v"), "$.sensor", "string"))
@@ -87,7 +89,7 @@ def readings_from(msgs: DataFrame, site_table: DataFrame) -> DataFrame:
 
 def updates_from(msgs: DataFrame) -> DataFrame:
     """Threshold updates: payload, white space aside, is one JSON number."""
-    m = msgs.where(F.col("topic") == THRESHOLD_TOPIC).withColumn("_v", F.try_parse_json(_strip(F.col("payload"))))
+    m = with_json(msgs.where(F.col("topic") == THRESHOLD_TOPIC), "payload", "_v")
     m = m.withColumn("_k", json_kind(F.col("_v")))
     return m.where(F.col("_k") == "number").select("seq", "received_at", F.try_variant_get(F.col("_v"), "$", "double").alias("k"))
 
@@ -100,9 +102,12 @@ def observations_from(polls: DataFrame, site_table: DataFrame) -> DataFrame:
     return with_tempk(j).select("poll_id", "polled_at", "site", "tempk")
 
 
-def site_averages(readings: DataFrame, position: str | None = None) -> DataFrame:
-    """Per reading, the mean and list of its site's last ten readings (``position``: its place in the site)."""
-    return moving_average(readings, "temperature", ORDER, ["site"], WINDOW, position=position)
+def site_averages(readings: DataFrame, position: str | None = None, first: Sequence[str] = ()) -> DataFrame:
+    """Per reading, the mean and list of its site's last ten readings (``position``: its place in the site).
+
+    Columns in ``first`` order the readings before their time does.
+    """
+    return moving_average(readings, "temperature", [*first, *ORDER], ["site"], WINDOW, position=position)
 
 
 def state_asof(obs: DataFrame, averages: DataFrame, updates: DataFrame) -> DataFrame:

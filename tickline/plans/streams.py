@@ -25,7 +25,7 @@ from tickline.plans import traffic as tpl
 from tickline.runtime import new_run_dir, prepare
 from tickline.sources import stream_table
 from tickline.streaming import carry as cs
-from tickline.streaming import keyed
+from tickline.streaming import keyed, ordered
 from tickline.streaming.runner import (
     append_to_table,
     carry_stream,
@@ -233,18 +233,22 @@ LIVE_SCHEMA = T.StructType(
 )
 
 
-def _changes_stream(spark, source_dir):
-    hb = stream_table(prepare(spark), source_dir, "heartbeats").where(F.col("parent").isNotNull())
-    return keyed.stream_detect_changes(hb, "parent", ["node"], ["received_at"], ["root"], previous="previous_parent").select(
-        *CHANGE_SCHEMA.fieldNames()
-    )
+def _changes_stream(spark, source_dir, base):
+    """The running job that labels heartbeats, with its output in ``base/out``."""
+    hb = stream_table(prepare(spark), source_dir, "heartbeats").where(F.col("parent").isNotNull()).select("node", "received_at", "root", "parent")
+    job = ordered.ParentChanges("parent", "previous_parent", ["node"], ["received_at"], ["received_at", "node"], os.path.join(base, "out"), os.path.join(base, "carry"))
+    return carry_stream(hb, job.step, os.path.join(base, "checkpoint"))
+
+
+def _changes_table(spark, base):
+    return read_sink(spark, os.path.join(base, "out"), CHANGE_SCHEMA)
 
 
 def stream_node_parent_changes(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
-    """Each heartbeat labelled as it arrives; state is each node's last parent."""
-    out, ck = _dirs(spark, "stream_node_parent_changes", run_dir)
-    run_available(append_to_table(_changes_stream(spark, source_dir or tables_dir), out, ck))
-    return read_sink(spark, out, CHANGE_SCHEMA)
+    """Each heartbeat labelled as it arrives; each node's last report is carried."""
+    base = run_dir or new_run_dir(prepare(spark), "stream_node_parent_changes")
+    run_available(_changes_stream(spark, source_dir or tables_dir, base))
+    return _changes_table(spark, base)
 
 
 def _liveness_stream(spark, source_dir):
@@ -277,7 +281,7 @@ def node_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     with each live node's parent (its topology) per tick.
     """
     base = run_dir or new_run_dir(prepare(spark), "node_monitor")
-    q1 = append_to_table(_changes_stream(spark, tables_dir), os.path.join(base, "changes"), os.path.join(base, "ck_changes")).trigger(availableNow=True).start()
+    q1 = _changes_stream(spark, tables_dir, os.path.join(base, "changes")).trigger(availableNow=True).start()
     q2 = append_to_table(_liveness_stream(spark, tables_dir), os.path.join(base, "liveness"), os.path.join(base, "ck_liveness")).trigger(availableNow=True).start()
     for q in (q1, q2):
         q.awaitTermination()
@@ -291,11 +295,9 @@ def node_registry_merge(spark: SparkSession, tables_dir: str, run_dir: str | Non
     job = cs.RegistryMerge(os.path.join(base, "registry"))
     hb = stream_table(spark, source_dir or tables_dir, "heartbeats")
     run_available(carry_stream(hb, job.step, os.path.join(base, "checkpoint")))
-    versions = [int(n.split("=")[1]) for n in os.listdir(job.root) if n.startswith("batch_id=")] if os.path.isdir(job.root) else []
-    if not versions:
-        return spark.createDataFrame([], cs.REGISTRY_SCHEMA)
-    latest = max(versions)
-    return spark.read.schema(cs.REGISTRY_SCHEMA).parquet(os.path.join(job.root, f"batch_id={latest}", "registry"))
+    versions = read_sink(spark, os.path.join(job.root, "registry"), T.StructType([*cs.REGISTRY_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())]))
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 # Sensor streams.
@@ -312,13 +314,16 @@ MA_SCHEMA = T.StructType(
 
 
 def stream_sensor_moving_average(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
-    """Per arriving reading, its site's last-ten mean and window; state is each site's last nine readings."""
-    out, ck = _dirs(spark, "stream_sensor_moving_average", run_dir)
-    msgs = stream_table(prepare(spark), source_dir or tables_dir, "mqtt_messages")
-    readings = spl.readings_from(msgs, spl.sites(spark, tables_dir))
-    ma = keyed.stream_moving_average(readings, "temperature", ["site"], spl.ORDER, [], spl.WINDOW).select(*MA_SCHEMA.fieldNames())
-    run_available(append_to_table(ma, out, ck))
-    return read_sink(spark, out, MA_SCHEMA)
+    """Per arriving reading, its site's last-ten mean and window; each site's last nine readings are carried."""
+    base = run_dir or new_run_dir(prepare(spark), "stream_sensor_moving_average")
+    msgs, site_table = stream_table(prepare(spark), source_dir or tables_dir, "mqtt_messages"), spl.sites(spark, tables_dir)
+    job = ordered.MovingAverage("temperature", spl.WINDOW, ["site"], spl.ORDER, ["received_at", "seq"], os.path.join(base, "out"), os.path.join(base, "carry"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        job.step(spl.readings_from(batch, site_table).select("seq", "site", "received_at", "temperature"), batch_id)
+
+    run_available(carry_stream(msgs, step, os.path.join(base, "checkpoint")))
+    return read_sink(spark, os.path.join(base, "out"), MA_SCHEMA)
 
 
 ALARM_SCHEMA = T.StructType(
@@ -347,11 +352,14 @@ def merged_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coherence_alarm_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
-    """The live coherence job: an alarm row for each incoherent observation."""
+    """The live coherence job: an alarm row for each incoherent observation.
+
+    Observations later than the last message are included as far as they can be judged yet.
+    """
     base = run_dir or new_run_dir(prepare(spark), "coherence_alarm_stream")
     job = cs.CoherenceAlarms(spl.sites(spark, tables_dir), os.path.join(base, "alarms"), os.path.join(base, "carry"))
     run_available(carry_stream(merged_feeds(spark, source_dir or tables_dir), job.step, os.path.join(base, "checkpoint")))
-    return read_sink(spark, os.path.join(base, "alarms"), ALARM_SCHEMA).select(*ALARM_SCHEMA.fieldNames())
+    return read_sink(spark, os.path.join(base, "alarms"), ALARM_SCHEMA).unionByName(job.provisional(spark, ALARM_SCHEMA))
 
 
 # Gate stream.
@@ -368,8 +376,8 @@ GATE_SCHEMA = T.StructType(
 
 def stream_hold_and_release(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Each arrival emitted when it passes or when its hold is released."""
-    out, ck = _dirs(spark, "stream_hold_and_release", run_dir)
-    arrivals = stream_table(prepare(spark), source_dir or tables_dir, "gate_arrivals")
-    gated = keyed.stream_hold_and_release(arrivals, ["player"], ["seq"], "seq", 2, 3).select(*GATE_SCHEMA.fieldNames())
-    run_available(append_to_table(gated, out, ck))
-    return read_sink(spark, out, GATE_SCHEMA)
+    base = run_dir or new_run_dir(prepare(spark), "stream_hold_and_release")
+    arrivals = stream_table(prepare(spark), source_dir or tables_dir, "gate_arrivals").select("seq", "player")
+    job = ordered.Gate("seq", 2, 3, ["player"], ["seq"], ["seq"], os.path.join(base, "out"), os.path.join(base, "carry"))
+    run_available(carry_stream(arrivals, job.step, os.path.join(base, "checkpoint")))
+    return read_sink(spark, os.path.join(base, "out"), GATE_SCHEMA)

@@ -31,8 +31,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickl
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Settings every job relies on: UTC session time."""
+    """Settings every job relies on: UTC session time, and payloads with a repeated key (the last one counts)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -55,9 +56,6 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of a job."""
+    """A fresh folder name under the work root for one run of a job; Spark's writers make the folder."""
     root = work_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

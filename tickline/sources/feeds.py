@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.functions.json import json_kind
+from tickline.functions.json import json_kind, with_json
 from tickline.sources.schemas import SCHEMAS, read_table, stream_table
 
 
@@ -53,7 +53,7 @@ def with_tempk(polls: DataFrame, payload: str = "payload", out: str = "tempk") -
 
     The payload is parsed once into a projected column that later steps read.
     """
-    d = polls.withColumn("_t", F.try_variant_get(F.try_parse_json(F.col(payload)), "$.tempk", "variant"))
+    d = with_json(polls, payload, "_v").withColumn("_t", F.try_variant_get(F.col("_v"), "$.tempk", "variant")).drop("_v")
     d = d.withColumn("_tk", json_kind(F.col("_t")))
     return d.withColumn(out, F.when(F.col("_tk") == "number", F.try_variant_get(F.col("_t"), "$", "double"))).drop("_t", "_tk")
 

@@ -87,18 +87,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 MAX_FILES_CONF = "tickline.stream.maxFilesPerTrigger"
-DEFAULT_MAX_FILES = 1000
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of feed ``name``: every ``name*.parquet`` file landing in ``source_dir``.
 
-    Files are picked up in the order they land; each file is one unit of input.
-    A micro-batch takes at most ``max_files_per_trigger`` files (default: the
-    ``tickline.stream.maxFilesPerTrigger`` setting, else 1000), so a backlog is
-    worked off in bounded micro-batches and one key's rows in a micro-batch
-    stay bounded too.
+    A micro-batch takes all files that have landed, so a backlog runs as one distributed job and in one
+    order. ``max_files_per_trigger`` or the ``tickline.stream.maxFilesPerTrigger`` setting limits the files.
     """
-    limit = max_files_per_trigger or int(spark.conf.get(MAX_FILES_CONF, str(DEFAULT_MAX_FILES)))
+    limit = max_files_per_trigger or spark.conf.get(MAX_FILES_CONF, None)
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    return reader.option("maxFilesPerTrigger", str(limit)).parquet(source_dir)
+    return (reader.option("maxFilesPerTrigger", str(limit)) if limit else reader).parquet(source_dir)

@@ -17,32 +17,28 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickline.operators.changes import detect_changes
 from tickline.operators.ordering import number_rows
 from tickline.plans import sensors as sp
-from tickline.streaming.runner import versioned, write_batch
+from tickline.streaming.runner import read_sink, versioned, write_batch
+from tickline.streaming.seen import SeenRows
 
 
-def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one when it was never written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def carried(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What the micro-batch before ``batch_id`` left at ``path``: empty for the first one, an error if it is lost."""
+    return spark.read.schema(schema).parquet(path) if batch_id > 0 else spark.createDataFrame([], schema)
 
 
 class GlobalCountWindows:
     """Global count-window sums over a stream with the unfinished remainder carried.
 
     ``order_by`` orders the records of a micro-batch. ``lanes`` and ``pos``
-    identify a record: ``pos`` grows within each lane (a topic's offset within
-    its partition). Carry: the pending records (fewer than ``size``, numbered
-    before any new record), the next window number and the last position seen
-    per lane. A record at or below its lane's last position is a copy and is
-    dropped; a new record of a lagging lane is still counted, in the
-    micro-batch that brings it.
+    identify a record (a topic's partition and offset). Carry: the pending
+    records (fewer than ``size``, numbered before any new record), the next
+    window number and the identities of all records taken. A record with a
+    known identity is a copy and is dropped; any other is counted in the
+    micro-batch that brings it, also when later ones came first.
     """
 
     def __init__(
@@ -58,28 +54,16 @@ class GlobalCountWindows:
     ):
         self.value, self.order_by, self.size = value, list(order_by), size
         self.out, self.carry, self.global_key = out, carry, global_key
-        self.lanes, self.pos = list(lanes), pos
+        self.seen = SeenRows(os.path.join(carry, "seen"), [*lanes, pos], pos)
+        self.columns = list(dict.fromkeys([*self.order_by, *lanes, pos, value]))
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = list(dict.fromkeys([*self.order_by, *self.lanes, self.pos, self.value]))
-        rows = batch.select(*cols).where(F.col(self.value).isNotNull()).dropDuplicates([*self.lanes, self.pos])
-        schema = rows.schema
+        spark, cols = batch.sparkSession, self.columns
+        new = self.seen.take(batch.select(*cols).where(F.col(self.value).isNotNull()), batch_id)
         meta_schema = T.StructType([T.StructField("next_window", T.LongType())])
-        lanes_schema = T.StructType([schema[c] for c in self.lanes] + [T.StructField("_last", schema[self.pos].dataType)])
         prev = versioned(self.carry, batch_id - 1)
-        if batch_id > 0:
-            pending = read_optional(spark, f"{prev}/pending", schema)
-            lanes = read_optional(spark, f"{prev}/lanes", lanes_schema)
-            meta_rows = read_optional(spark, f"{prev}/meta", meta_schema).collect()
-        else:
-            pending, lanes, meta_rows = spark.createDataFrame([], schema), spark.createDataFrame([], lanes_schema), []
-        base = int(meta_rows[0]["next_window"]) if meta_rows else 0
-
-        seen = F.col(f"r.{self.pos}") <= F.col("l._last")
-        for c in self.lanes:
-            seen = seen & (F.col(f"r.{c}") == F.col(f"l.{c}"))
-        new = rows.alias("r").join(lanes.alias("l"), seen, "left_anti")
+        pending = carried(spark, f"{prev}/pending", new.schema, batch_id)
+        base = carried(spark, f"{prev}/meta", meta_schema, batch_id).first()["next_window"] if batch_id > 0 else 0
         tagged = pending.withColumn("_tag", F.lit(0)).unionByName(new.withColumn("_tag", F.lit(1)))
         numbered = number_rows(tagged, ["_tag", *self.order_by], name="_rn")
         total = numbered.count()
@@ -93,22 +77,18 @@ class GlobalCountWindows:
         write_batch(windows, self.out, batch_id)
         here = versioned(self.carry, batch_id)
         numbered.where(F.col("_rn") >= complete * self.size).select(*cols).write.mode("overwrite").parquet(f"{here}/pending")
-        new_lanes = numbered.where(F.col("_tag") == 1).groupBy(*self.lanes).agg(F.max(self.pos).alias("_last"))
-        lanes.unionByName(new_lanes).groupBy(*self.lanes).agg(F.max("_last").alias("_last")).write.mode("overwrite").parquet(
-            f"{here}/lanes"
-        )
         spark.createDataFrame([(base + complete,)], meta_schema).write.mode("overwrite").parquet(f"{here}/meta")
 
 
 class KeyedCountWindows:
     """Per-key count-window sums over a stream, each micro-batch a distributed batch job.
 
-    ``order_by`` ends with a position that grows within each lane named by the
-    columns before it (a topic's offset within its partition). Carry: one
-    summary row per key (records in its open window, their partial sum, the
-    open window's number) and the last position seen per (key, lane).
+    ``order_by`` identifies a record and ends with a position that mostly grows
+    (a topic's partition and offset). Carry: one summary row per key (records in
+    its open window, their partial sum, the open window's number) and the
+    identities of all records taken.
 
-    A micro-batch drops the copies of records already seen in their lane,
+    A micro-batch drops the copies of records already taken,
     numbers the new records per key in ``order_by`` order with the skew-safe
     ``number_rows``, shifts each key's numbers by its carried count, and sums
     windows with a partial-then-final aggregate. A key's records are taken in
@@ -117,11 +97,11 @@ class KeyedCountWindows:
 
     def __init__(self, value: str, key: str, order_by: Sequence[str], size: int, out: str, carry: str, publish=None):
         self.value, self.key, self.order_by, self.size = value, key, list(order_by), size
-        self.lanes, self.pos = self.order_by[:-1], self.order_by[-1]
+        self.seen = SeenRows(os.path.join(carry, "seen"), self.order_by, self.order_by[-1])
         self.out, self.carry, self.publish = out, carry, publish
 
-    def _schemas(self, schema: T.StructType) -> tuple[T.StructType, T.StructType]:
-        summary = T.StructType(
+    def _summary_schema(self, schema: T.StructType) -> T.StructType:
+        return T.StructType(
             [
                 T.StructField(self.key, schema[self.key].dataType),
                 T.StructField("n", T.LongType()),
@@ -129,31 +109,13 @@ class KeyedCountWindows:
                 T.StructField("window_no", T.LongType()),
             ]
         )
-        lanes = T.StructType(
-            [T.StructField(self.key, schema[self.key].dataType)]
-            + [T.StructField(c, schema[c].dataType) for c in self.lanes]
-            + [T.StructField("_last", schema[self.pos].dataType)]
-        )
-        return summary, lanes
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         k, size = self.key, self.size
         cols = [k, *self.order_by, self.value]
-        rows = batch.select(*cols).where(F.col(self.value).isNotNull()).dropDuplicates(self.order_by)
-        summary_schema, lanes_schema = self._schemas(rows.schema)
-        prev = versioned(self.carry, batch_id - 1)
-        if batch_id > 0:
-            summary = read_optional(spark, f"{prev}/summary", summary_schema)
-            lanes = read_optional(spark, f"{prev}/lanes", lanes_schema)
-        else:
-            summary, lanes = spark.createDataFrame([], summary_schema), spark.createDataFrame([], lanes_schema)
-
-        ln = lanes.alias("l")
-        seen = F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) & (F.col(f"r.{self.pos}") <= F.col("l._last"))
-        for c in self.lanes:
-            seen = seen & (F.col(f"r.{c}") == F.col(f"l.{c}"))
-        new = rows.alias("r").join(ln, seen, "left_anti")
+        new = self.seen.take(batch.select(*cols).where(F.col(self.value).isNotNull()), batch_id)
+        summary = carried(spark, f"{versioned(self.carry, batch_id - 1)}/summary", self._summary_schema(new.schema), batch_id)
         numbered = number_rows(new, self.order_by, [k], name="_rn")
 
         sm = summary.select(F.col(k).alias("_sk"), "n", "partial", F.col("window_no").alias("_w0"))
@@ -194,10 +156,6 @@ class KeyedCountWindows:
         )
         kept = summary.join(touched.select(F.col(k).alias("_tk")), summary[k].eqNullSafe(F.col("_tk")), "left_anti")
         kept.unionByName(touched).write.mode("overwrite").parquet(f"{here}/summary")
-        new_lanes = numbered.groupBy(k, *self.lanes).agg(F.max(self.pos).alias("_last"))
-        lanes.unionByName(new_lanes).groupBy(k, *self.lanes).agg(F.max("_last").alias("_last")).write.mode(
-            "overwrite"
-        ).parquet(f"{here}/lanes")
 
 
 READING_CARRY = T.StructType(
@@ -222,54 +180,92 @@ UPDATE_CARRY = T.StructType(
 )
 
 
+POLL_CARRY = T.StructType(
+    [T.StructField("poll_id", T.LongType()), T.StructField("polled_at", T.TimestampType()), T.StructField("site", T.StringType()), T.StructField("tempk", T.DoubleType())]
+)
+CLOCK = T.StructType([T.StructField("at", T.TimestampType())])
+
+
 class CoherenceAlarms:
     """The live coherence job over a tagged union of messages and weather polls.
 
-    Carry: each site's last nine readings and last average, and the last K update.
-    Observations are judged with the readings and updates seen up to their batch.
+    An observation is judged once the message feed has passed its time, so polls may come before
+    their readings. Until then its alarm is provisional: ``provisional`` holds the alarms of waiting
+    observations by what is known so far. Observations older than the feed's last micro-batch are
+    judged from the log of all averages and K updates.
+
+    Carry: each site's last nine readings and last average, the last K update, the waiting
+    observations, the time the message feed has reached, and the identities of messages and polls taken.
     """
 
     def __init__(self, site_table: DataFrame, out: str, carry: str, window: int = sp.WINDOW):
         self.sites, self.out, self.carry, self.window = site_table, out, carry, window
+        self.messages = SeenRows(os.path.join(carry, "messages"), ["seq"], "seq")
+        self.polls = SeenRows(os.path.join(carry, "polls"), ["poll_id"], "poll_id")
+
+    def _log(self, new: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Adds the micro-batch's rows to a log and returns all of it."""
+        write_batch(new, os.path.join(self.carry, name), batch_id)
+        log = new.sparkSession.read.schema(T.StructType([*new.schema.fields, T.StructField("batch_id", T.IntegerType())]))
+        return log.parquet(os.path.join(self.carry, name)).where(F.col("batch_id") <= batch_id).drop("batch_id")
+
+    def provisional(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Alarms of the observations still waiting after the last micro-batch."""
+        path = os.path.join(self.carry, "provisional")
+        rows = read_sink(spark, path, T.StructType([*schema.fields, T.StructField("last", T.BooleanType()), T.StructField("batch_id", T.IntegerType())]))
+        newest = rows.agg(F.max("batch_id").alias("_newest"))
+        return rows.join(F.broadcast(newest), F.col("batch_id") == F.col("_newest")).where("not last").select(*schema.fieldNames())
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = versioned(self.carry, batch_id - 1)
-        empty = batch_id == 0
-        recent = spark.createDataFrame([], READING_CARRY) if empty else read_optional(spark, f"{prev}/recent", READING_CARRY)
-        last_avg = spark.createDataFrame([], AVERAGE_CARRY) if empty else read_optional(spark, f"{prev}/averages", AVERAGE_CARRY)
-        last_k = spark.createDataFrame([], UPDATE_CARRY) if empty else read_optional(spark, f"{prev}/k", UPDATE_CARRY)
+        prev = versioned(os.path.join(self.carry, "state"), batch_id - 1)
+        recent = carried(spark, f"{prev}/recent", READING_CARRY, batch_id)
+        last_avg = carried(spark, f"{prev}/averages", AVERAGE_CARRY, batch_id)
+        last_k = carried(spark, f"{prev}/k", UPDATE_CARRY, batch_id)
+        waiting = carried(spark, f"{prev}/waiting", POLL_CARRY, batch_id)
+        reached = carried(spark, f"{prev}/clock", CLOCK, batch_id).first()
+        reached = reached["at"] if reached else None
 
         # The micro-batch feeds the readings, the K updates and the polls: read it once.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        msgs = batch.where(F.col("kind") == "message").select(
+        msgs = self.messages.take(batch.where(F.col("kind") == "message").select(
             F.col("id").alias("seq"), F.col("t").alias("received_at"), "topic", "payload"
-        ).dropDuplicates(["seq"])
-        polls = batch.where(F.col("kind") == "poll").select(
+        ), batch_id)
+        polls = self.polls.take(batch.where(F.col("kind") == "poll").select(
             F.col("id").alias("poll_id"), F.col("t").alias("polled_at"), "city", "country", "status", "payload"
-        )
-        new_readings = sp.readings_from(msgs, self.sites).join(recent.select("seq"), "seq", "left_anti")
-        readings = recent.withColumn("_old", F.lit(True)).unionByName(new_readings.withColumn("_old", F.lit(False)))
-        averaged = sp.site_averages(readings, position="_pos").checkpoint(eager=True)
-        new_avgs = averaged.where(~F.col("_old")).select("seq", "received_at", "site", "average")
-        all_avgs = last_avg.unionByName(new_avgs)
-        updates = last_k.unionByName(sp.updates_from(msgs))
-        obs = sp.observations_from(polls, self.sites)
-        alarms = sp.alarms_from(sp.verdicts_from(sp.state_asof(obs, all_avgs, updates)))
-        write_batch(alarms, self.out, batch_id)
-
-        here = versioned(self.carry, batch_id)
+        ), batch_id)
+        readings = recent.withColumn("_new", F.lit(False)).unionByName(sp.readings_from(msgs, self.sites).withColumn("_new", F.lit(True)))
+        averaged = sp.site_averages(readings, position="_pos", first=["_new"]).checkpoint(eager=True)
+        new_avgs = averaged.where("_new").select("seq", "received_at", "site", "average")
+        new_ks = sp.updates_from(msgs).select("seq", "received_at", "k")
+        every_avg, every_k = self._log(new_avgs, "averages", batch_id), self._log(new_ks, "updates", batch_id)
+
+        obs = waiting.unionByName(sp.observations_from(polls, self.sites).select(*POLL_CARRY.fieldNames())).checkpoint(eager=True)
+        late = reached is not None and not obs.where(F.col("polled_at") <= F.lit(reached)).isEmpty()
+        state = sp.state_asof(obs, every_avg, every_k) if late else sp.state_asof(obs, last_avg.unionByName(new_avgs), last_k.unionByName(new_ks))
+        now = msgs.agg(F.max("received_at")).first()[0]
+        clock = max((t for t in (reached, now) if t is not None), default=None)
+        due = F.col("polled_at") <= F.lit(clock).cast("timestamp") if clock else F.lit(False)
+        alarms = sp.alarms_from(sp.verdicts_from(state)).checkpoint(eager=True)
+        write_batch(alarms.where(due), self.out, batch_id)
+        # The row marked as last keeps a micro-batch without waiting alarms readable as the newest.
+        mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in alarms.schema.fields], F.lit(True).alias("last"))
+        write_batch(alarms.where(~due).withColumn("last", F.lit(False)).unionByName(mark), os.path.join(self.carry, "provisional"), batch_id)
+
+        here = versioned(os.path.join(self.carry, "state"), batch_id)
         keep = self.window - 1
         # Each site's last nine readings: positions past the site's last position minus nine.
         last_pos = averaged.groupBy("site").agg(F.max("_pos").alias("_last"))
         recent_out = averaged.join(last_pos, "site").where(F.col("_pos") > F.col("_last") - keep)
         recent_out.select(*READING_CARRY.fieldNames()).write.mode("overwrite").parquet(f"{here}/recent")
-        all_avgs.groupBy("site").agg(
+        last_avg.unionByName(new_avgs).groupBy("site").agg(
             F.max_by(F.struct("seq", "received_at", "average"), F.struct("received_at", "seq")).alias("a")
         ).select("a.seq", "a.received_at", "site", "a.average").write.mode("overwrite").parquet(f"{here}/averages")
-        updates.agg(F.max_by(F.struct("seq", "received_at", "k"), F.struct("received_at", "seq")).alias("u")).where(
+        last_k.unionByName(new_ks).agg(F.max_by(F.struct("seq", "received_at", "k"), F.struct("received_at", "seq")).alias("u")).where(
             F.col("u").isNotNull()
         ).select("u.seq", "u.received_at", "u.k").write.mode("overwrite").parquet(f"{here}/k")
+        obs.where(~due).write.mode("overwrite").parquet(f"{here}/waiting")
+        spark.createDataFrame([(clock,)], CLOCK).write.mode("overwrite").parquet(f"{here}/clock")
         batch.unpersist()
 
 
@@ -329,18 +325,17 @@ def merge_heartbeats(spark: SparkSession, root: str, version: int, batch: DataFr
     fresh = batch.select(*REPORT_SCHEMA.fieldNames()).dropDuplicates(["node", "received_at"]).withColumn("bucket", _report_bucket(buckets=buckets))
     fresh.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(root, "reports", f"batch_id={version}"))
     log_schema = T.StructType(REPORT_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-    log = read_optional(spark, os.path.join(root, "reports"), log_schema).where(F.col("batch_id") <= version)
+    log = spark.read.schema(log_schema).parquet(os.path.join(root, "reports")).where(F.col("batch_id") <= version)
     touched = log.where(F.col("batch_id") == version).select("node", "bucket").distinct().checkpoint(eager=True)
     # At most ``buckets`` small integers reach the driver; they prune the log scan to those buckets.
     hot = [r[0] for r in touched.select("bucket").distinct().collect()]
     history = log.where(F.col("bucket").isin(hot)).join(touched.select("node"), "node", "left_semi")
     recomputed = registry_rows(history.select(*REPORT_SCHEMA.fieldNames()).dropDuplicates(["node", "received_at"]))
-    prev = versioned(root, version - 1)
-    reg = read_optional(spark, f"{prev}/registry", REGISTRY_SCHEMA) if version > 0 else spark.createDataFrame([], REGISTRY_SCHEMA)
+    registry = os.path.join(root, "registry")
+    reg = carried(spark, versioned(registry, version - 1), REGISTRY_SCHEMA, version)
     kept = reg.join(touched.select("node"), "node", "left_anti")
-    here = versioned(root, version)
-    kept.unionByName(recomputed).write.mode("overwrite").parquet(f"{here}/registry")
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{here}/registry")
+    write_batch(kept.unionByName(recomputed), registry, version)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(versioned(registry, version))
 
 
 class RegistryMerge:

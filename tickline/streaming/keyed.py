@@ -1,20 +1,7 @@
-"""Keyed-state streaming twins of the ordered batch operators.
-
-Each operator groups the stream by key and keeps a small state per key with
-``applyInPandasWithState``: the last processed order key (to drop repeated
-deliveries) plus what the batch operator carries from row to row. Within a
-micro-batch a key's rows are sorted by ``order_by``; across micro-batches rows
-are taken in arrival order, so a stream equals its batch twin when each key's
-rows arrive in order (as they do for arrival-time orderings).
-
-Order columns are converted to microseconds/longs before the state function
-and timestamps are restored afterwards, so state never holds time zones.
-"""
+"""Liveness over a stream with event-time timeouts, so that silent nodes are reported too."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,213 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickline.operators.gate import cycle_length
 from tickline.operators.liveness import TickGrid
 
 
-def _longs(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict[str, bool]]:
-    """Replace timestamp columns by epoch microseconds; remember which ones were timestamps."""
-    was_ts = {}
-    for c in cols:
-        is_ts = isinstance(df.schema[c].dataType, T.TimestampType)
-        was_ts[c] = is_ts
-        df = df.withColumn(c, F.unix_micros(F.col(c)) if is_ts else F.col(c).cast("long"))
-    return df, was_ts
-
-
-def _restore(df: DataFrame, was_ts: dict[str, bool]) -> DataFrame:
-    for c, is_ts in was_ts.items():
-        if is_ts:
-            df = df.withColumn(c, F.timestamp_micros(F.col(c)))
-    return df
-
-
-def _after(pdf: pd.DataFrame, order_by: Sequence[str], last: Sequence[int] | None) -> pd.DataFrame:
-    """Rows strictly after ``last`` in lexicographic order of ``order_by``."""
-    if last is None or len(pdf) == 0:
-        return pdf
-    keep = np.zeros(len(pdf), dtype=bool)
-    tie = np.ones(len(pdf), dtype=bool)
-    for c, v in zip(order_by, last):
-        col = pdf[c].to_numpy()
-        keep |= tie & (col > v)
-        tie &= col == v
-    return pdf[keep]
-
-
-def _prepare(pdfs: Iterator[pd.DataFrame], order_by: Sequence[str]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True)
-    return pdf.drop_duplicates(list(order_by)).sort_values(list(order_by), kind="mergesort").reset_index(drop=True)
-
-
 def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def stream_detect_changes(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    carry: Sequence[str] = (),
-    previous: str = "previous_value",
-    status: str = "status",
-    labels: tuple[str, str, str] = ("registered", "changed", "unchanged"),
-) -> DataFrame:
-    """Label each arriving row against the key's previous value; state holds the last value."""
-    keys, order_by, carry = list(keys), list(order_by), [c for c in carry if c not in order_by]
-    d, was_ts = _longs(df.select(*keys, *order_by, value, *carry), order_by)
-    out_schema = _struct(
-        [(f.name, f.dataType) for f in d.schema.fields] + [(previous, d.schema[value].dataType), (status, T.StringType())]
-    )
-    state_schema = _struct([("last_value", d.schema[value].dataType), ("seen", T.BooleanType())] + [(f"o{i}", T.LongType()) for i in range(len(order_by))])
-    first, changed, same = labels
-    cols = [f.name for f in d.schema.fields]
-
-    def step(key, pdfs, state):
-        pdf = _prepare(pdfs, order_by)
-        last = None
-        prev = None
-        seen = False
-        if state.exists:
-            st = state.get
-            prev, seen = st[0], st[1]
-            last = list(st[2:])
-        pdf = _after(pdf, order_by, last)
-        if len(pdf) == 0:
-            return
-        vals = pdf[value].tolist()
-        prevs = [prev] + vals[:-1]
-        labs = []
-        for i, (v, p) in enumerate(zip(vals, prevs)):
-            if i == 0 and not seen:
-                labs.append(first)
-                prevs[0] = None
-            elif v != p:
-                labs.append(changed)
-            else:
-                labs.append(same)
-        res = pdf[cols].copy()
-        res[previous] = prevs
-        res[status] = labs
-        tail = pdf.iloc[-1]
-        state.update(tuple([vals[-1], True] + [int(tail[c]) for c in order_by]))
-        yield res
-
-    out = d.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _restore(out, was_ts)
-
-
-def stream_moving_average(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    carry: Sequence[str] = (),
-    size: int = 10,
-    average: str = "average",
-    window: str = "window",
-) -> DataFrame:
-    """Per arriving row, the mean and list of the key's last ``size`` values; state holds the last size - 1."""
-    keys, order_by, carry = list(keys), list(order_by), [c for c in carry if c not in order_by]
-    d, was_ts = _longs(df.select(*keys, *order_by, value, *carry), order_by)
-    out_schema = _struct(
-        [(f.name, f.dataType) for f in d.schema.fields] + [(average, T.DoubleType()), (window, T.ArrayType(T.DoubleType()))]
-    )
-    state_schema = _struct([("recent", T.ArrayType(T.DoubleType()))] + [(f"o{i}", T.LongType()) for i in range(len(order_by))])
-    cols = [f.name for f in d.schema.fields]
-
-    def step(key, pdfs, state):
-        pdf = _prepare(pdfs, order_by)
-        recent: list[float] = []
-        last = None
-        if state.exists:
-            st = state.get
-            recent = list(st[0] or [])
-            last = list(st[1:])
-        pdf = _after(pdf, order_by, last)
-        if len(pdf) == 0:
-            return
-        seq = recent + [float(v) for v in pdf[value].tolist()]
-        start = len(recent)
-        windows = [seq[max(0, j - size + 1): j + 1] for j in range(start, len(seq))]
-        res = pdf[cols].copy()
-        res[average] = [sum(w) / len(w) for w in windows]
-        res[window] = windows
-        tail = pdf.iloc[-1]
-        state.update(tuple([seq[-(size - 1):] if size > 1 else []] + [int(tail[c]) for c in order_by]))
-        yield res
-
-    out = d.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _restore(out, was_ts)
-
-
-def stream_hold_and_release(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    row_id: str,
-    pass_n: int = 2,
-    hold_n: int = 3,
-) -> DataFrame:
-    """Emit a passing row on arrival and held rows when their releasing row arrives.
-
-    State: rows seen so far and the ids and positions of the rows on hold.
-    Rows of an unfinished hold are not emitted.
-    """
-    keys, order_by = list(keys), list(order_by)
-    c = cycle_length(pass_n, hold_n)
-    id_is_order = row_id in order_by
-    d, was_ts = _longs(df.select(*keys, *order_by, *([] if id_is_order else [row_id])), order_by)
-    id_type = d.schema[row_id].dataType
-    out_schema = _struct(
-        [(k, d.schema[k].dataType) for k in keys] + [(row_id, id_type), ("position", T.IntegerType()), ("released_by", id_type)]
-    )
-    state_schema = _struct(
-        [("n", T.LongType()), ("held_ids", T.ArrayType(id_type)), ("held_pos", T.ArrayType(T.IntegerType()))]
-        + [(f"o{i}", T.LongType()) for i in range(len(order_by))]
-    )
-
-    def step(key, pdfs, state):
-        pdf = _prepare(pdfs, order_by)
-        n, held_ids, held_pos, last = 0, [], [], None
-        if state.exists:
-            st = state.get
-            n, held_ids, held_pos, last = st[0], list(st[1] or []), list(st[2] or []), list(st[3:])
-        pdf = _after(pdf, order_by, last)
-        if len(pdf) == 0:
-            return
-        out_ids, out_pos, out_rel = [], [], []
-        for rid in pdf[row_id].tolist():
-            pos = n % c + 1
-            n += 1
-            if pos <= pass_n:
-                out_ids.append(rid)
-                out_pos.append(pos)
-                out_rel.append(rid)
-            elif pos < c:
-                held_ids.append(rid)
-                held_pos.append(pos)
-            else:
-                out_ids += held_ids + [rid]
-                out_pos += held_pos + [pos]
-                out_rel += [rid] * (len(held_ids) + 1)
-                held_ids, held_pos = [], []
-        tail = pdf.iloc[-1]
-        state.update(tuple([n, held_ids, held_pos] + [int(tail[c_]) for c_ in order_by]))
-        if out_ids:
-            res = pd.DataFrame({row_id: out_ids, "position": out_pos, "released_by": out_rel})
-            for i, k in enumerate(keys):
-                res.insert(i, k, key[i])
-            yield res
-
-    out = d.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _restore(out, {k: v for k, v in was_ts.items() if k == row_id})
-
-
 def stream_liveness(
     df: DataFrame,
     grid: TickGrid,

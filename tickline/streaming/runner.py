@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -52,17 +54,17 @@ def changelog(df: DataFrame, path: str, checkpoint: str, mode: str = "update", n
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """A sink read back as a table; an empty table when nothing was written."""
-    has_data = os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)) if "://" not in path else True
-    if not has_data:
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
     """The last written revision of each key in a changelog table."""
-    if not (os.path.isdir(path) and os.listdir(path)) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = read_sink(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*[f.name for f in schema.fields])
