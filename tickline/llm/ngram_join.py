@@ -26,6 +26,8 @@ from tickline.llm.components import components
 
 #: Dimensions of the points, points in a box, and documents in a block.
 DIMS, BOX, BLOCK = 64, 32, 1024
+#: The bits of a key that name its size class; there are fewer than 128.
+CLASS = np.uint64(127)
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +66,13 @@ class Groups:
         self.groups = np.where(self.differ > 0, self.differ + self.differ // 20 + 3, 0)
 
     def keys(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all rows' groups, and how many each row has: in its own size class, and in the one below if alike sets may lie there."""
+        """Keys of all rows' groups, and how many each row has: in its own size class, and in the one below if alike sets may lie there.
+
+        The last bits of a key hold the size class.
+        """
         own = np.searchsorted(self.lows, n, "right") - 1
         below = (n > 0) & (-(-n * self.percent // 100) < self.lows[np.maximum(own, 0)])
-        found, rows = [], []
+        found, rows, kinds = [], [], []
         for kind, in_use in ((own, n > 0), (own - 1, below)):
             size = np.where(in_use, self.groups[np.maximum(kind, 0)], 0)
             base = np.cumsum(size) - size
@@ -87,9 +92,11 @@ class Groups:
             few = np.flatnonzero((size > 0) & (np.bincount(row[filled], minlength=len(n)) <= self.differ[np.maximum(kind, 0)]))
             found.append(mix((kind[few].astype(np.uint64) << np.uint64(48)) + np.uint64(2**40)))
             rows.append(few)
+            kinds += [kind[r] for r in rows[-2:]]
         row = np.concatenate(rows)
         order = np.argsort(row, kind="stable")
-        return np.concatenate(found)[order], np.bincount(row, minlength=len(n))
+        keys = (np.concatenate(found) & ~CLASS) | (np.concatenate(kinds).astype(np.uint64) & CLASS)
+        return keys[order], np.bincount(row, minlength=len(n))
 
 
 class PackedTree:
@@ -175,9 +182,13 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     # One document stands for all with its set. Each key ties its documents to the first of them.
     standing = named.join(first, ["n", "s0", "s1"]).where("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
     pivots = standing.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
-    clusters = components(standing.join(pivots, "key").select(F.col("doc_id").alias("a"), "b"))
+    # A document is a node of its own in each size class, so that clusters hold sets of like size only.
+    # Should two nodes have one hash, their clusters are searched as one, with the same links.
+    node = lambda doc_id: F.xxhash64(doc_id, F.col("key").bitwiseAND(int(CLASS)))
+    tied = durable(standing.join(pivots, "key").select("doc_id", node("doc_id").alias("a"), node("b").alias("b")).distinct())
+    clusters = tied.select("doc_id", F.col("a").alias("node")).distinct().join(components(tied.select("a", "b")), "node")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    clusters = durable(clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks"))
+    clusters = durable(clusters.join(sizes, "component").select("doc_id", "component", "blocks"))
     members = checked_broadcast(clusters)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
