@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickline.llm.arrow import chunks, mix, utf8, words
 from tickline.llm.common import checked_broadcast, durable, read
 from tickline.llm.components import components
+from tickline.llm.hash_filter import hash_filter, may_hold
 
 #: Dimensions of the points, points in a box, and documents in a block.
 DIMS, BOX, BLOCK = 64, 32, 1024
@@ -177,11 +178,24 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     outlined = durable(rows.mapInArrow(outlines, "doc_id long, n long, s0 long, s1 long, keys array<long>"))
     named = outlined.where("doc_id is not null and n > 0")
-    first = durable(named.groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("first")))
+    same = named.groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    same = checked_broadcast(durable(same.drop("last")))
 
-    # One document stands for all with its set. Each key ties its documents to the first of them.
-    standing = named.join(first, ["n", "s0", "s1"]).where("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
-    pivots = standing.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
+    # One document stands for all with its set. Few keys are found in several sets; only those are joined.
+    standing = named.join(same, ["n", "s0", "s1"], "left").where("first is null or doc_id = first").select("doc_id", "keys")
+    repeated = durable(standing.select(F.explode("keys").alias("hash")).groupBy("hash").count().where("count > 1").select("hash"))
+    bits = spark.sparkContext.broadcast(hash_filter(repeated))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy()
+            ids = np.repeat(batch.column("doc_id").to_numpy(), batch.column("keys").value_lengths().to_numpy())
+            held = may_hold(bits.value, keys.view(np.uint64))
+            yield pa.RecordBatch.from_pydict({"doc_id": ids[held], "key": keys[held]})
+
+    # Each key ties its documents to the first of them.
+    standing = durable(standing.mapInArrow(likely, "doc_id long, key long").join(repeated.withColumnRenamed("hash", "key"), "key"))
+    pivots = standing.groupBy("key").agg(F.min("doc_id").alias("b"))
     # A document is a node of its own in each size class, so that clusters hold sets of like size only.
     # Should two nodes have one hash, their clusters are searched as one, with the same links.
     node = lambda doc_id: F.xxhash64(doc_id, F.col("key").bitwiseAND(int(CLASS)))
@@ -191,18 +205,10 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     clusters = durable(clusters.join(sizes, "component").select("doc_id", "component", "blocks"))
     members = checked_broadcast(clusters)
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = utf8(batch.column("text"))
-            for a, b in chunks(starts):
-                grams, n = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
-                sets = pa.array([s.tobytes() for s in np.split(grams, np.cumsum(n)[:-1])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(c).slice(a, b - a) for c in ("doc_id", "component", "blocks")] + [sets], ["doc_id", "component", "blocks", "grams"])
-
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    sets = rows.join(members, "doc_id").select("doc_id", "component", "blocks", "text").mapInArrow(full_sets, "doc_id long, component long, blocks long, grams binary")
-    paired = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") < F.col("other")).alias("left"), "grams"
+    # Texts take less room than their sets, which are made anew where they are compared.
+    paired = rows.join(members, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") < F.col("other")).alias("left"), "text"
     )
     block = ["component", "i", "j"]
 
@@ -210,8 +216,13 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
         held, at = [], None
 
         def links() -> pa.RecordBatch:
-            ids, left, grams = zip(*held)
-            found = block_links(list(ids), np.array(left), [np.frombuffer(g, np.uint64) for g in grams], percent)
+            ids, left, texts = zip(*held)
+            data, starts = utf8(pa.array(texts, pa.string()))
+            sets: list[np.ndarray] = []
+            for a, b in chunks(starts):
+                grams, n = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
+                sets += np.split(grams, np.cumsum(n)[:-1])
+            found = block_links(list(ids), np.array(left), sets, percent)
             return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
         for batch in batches:
@@ -226,9 +237,9 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
 
     links = paired.repartition(*block).sortWithinPartitions(*block).mapInArrow(compare, "a long, b long")
     linked = components(links)
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first"))
     return (
-        outlined.drop("keys").join(first, ["n", "s0", "s1"], "left")
+        outlined.drop("keys").join(same, ["n", "s0", "s1"], "left").withColumn("first", F.coalesce("first", "doc_id"))
         .join(linked.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
     )

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from tickline.llm.arrow import _powers, chunks, mix, stretch_hashes, utf8
 from tickline.llm.common import NO_ID, checked_broadcast, durable, order_id, read, wide_hash
+from tickline.llm.hash_filter import hash_filter, may_hold
 
 LENGTH, GRAM = 50, 20
 SPREAD = LENGTH - GRAM  # how far the anchor may lie behind a string's start
 WIDTH = LENGTH + SPREAD  # bytes around an anchor that its strings cover
-#: Bits of the filter of repeated anchors: 16 for each, up to this many. A full filter lets more through, all of which is compared.
-MOST_BITS = 1 << 30
 #: Stretches ordered at a time.
 BLOCK = 1 << 17
 _LOW = np.uint64(0xFFFFFFFF)
@@ -106,31 +105,6 @@ def _anchor_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({"gram": np.concatenate([hashes[head], hashes[head][many]]).view(np.int64)})
 
 
-def _filter(repeated: DataFrame) -> np.ndarray:
-    """A bit set of the repeated anchors, of bounded size whatever their number."""
-    bits = 1 << 16
-    count = repeated.count()
-    while bits < min(16 * count, MOST_BITS):
-        bits *= 2
-    block = min(bits, 1 << 19)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            at = batch.column("gram").to_numpy().view(np.uint64) % np.uint64(bits)
-            for k in np.unique(at // np.uint64(block)):
-                own = held.setdefault(int(k), np.zeros(block, bool))
-                own[at[at // np.uint64(block) == k] % np.uint64(block)] = True
-        for k, own in held.items():
-            yield pa.RecordBatch.from_pydict({"block": [k], "bits": [np.packbits(own).tobytes()]})
-
-    dealt = repeated.repartition(F.shiftright(F.col("gram").bitwiseAND(bits - 1), 19))
-    out = np.zeros(bits // 8, np.uint8)
-    for r in dealt.mapInArrow(fill, "block long, bits binary").toLocalIterator():
-        out[r.block * block // 8 : (r.block + 1) * block // 8] |= np.frombuffer(r.bits, np.uint8)
-    return out
-
-
 STRETCH = "gram long, at long, body long, first long, last long, begin long, bytes binary"
 
 
@@ -150,8 +124,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     every = every.join(copied, ["body", "body2"], "left").withColumn("copy", F.coalesce(F.col("at") > F.col("first"), F.lit(False)))
     rows = every.where("not copy")
     grams = rows.select("text").mapInArrow(_anchor_grams, "gram long")
-    repeated = durable(grams.groupBy("gram").count().where("count > 1").select("gram"))
-    shared = spark.sparkContext.broadcast(_filter(repeated))
+    repeated = durable(grams.groupBy("gram").count().where("count > 1").select(F.col("gram").alias("hash")))
+    shared = spark.sparkContext.broadcast(hash_filter(repeated))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around repeated anchors. Of equal stretches in a block of documents only the first document's goes on; the others are repeats."""
@@ -162,8 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for a, b in chunks(starts):
                 part, own = data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
                 hashes, place, first, last = anchors(part, own)
-                bit = hashes % np.uint64(len(bits) * 8)
-                used = (bits[(bit >> np.uint64(3)).astype(np.int64)] >> (7 - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                used = may_hold(bits, hashes)
                 hashes, place, first, last = hashes[used], place[used], first[used], last[used]
                 if not len(place):
                     continue
