@@ -26,7 +26,7 @@ from tickline.llm.components import components
 from tickline.llm.hash_filter import hash_filter, may_hold
 
 #: Dimensions of the points, points in a box, and documents in a block.
-DIMS, BOX, BLOCK = 64, 32, 1024
+DIMS, BOX, BLOCK = 64, 32, 4096
 #: The bits of a key that name its size class; there are fewer than 128.
 CLASS = np.uint64(127)
 
