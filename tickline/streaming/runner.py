@@ -54,12 +54,13 @@ def changelog(df: DataFrame, path: str, checkpoint: str, mode: str = "update", n
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """A sink read back as a table; an empty table when nothing was written."""
+    none = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return spark.read.schema(schema).parquet(path).select(*none.columns)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return none
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
