@@ -8,12 +8,14 @@ those are compared n-gram by n-gram.
 One tree over a corpus would not do: boxes in so many dimensions overlap nearly everywhere. So
 documents first meet exactly: two alike sets differ in at most H n-grams. Dealt into more than H
 groups, they agree in a whole group at least. Documents that share a whole group form clusters, and
-trees are searched within clusters, in blocks of bounded size.
+trees are searched within clusters, in blocks of bounded size. A shared passage can tie many
+documents that are otherwise unlike, so a first search has the points alone, which are small; texts
+are sent and compared only where the bound leaves room for a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from tickline.llm.common import checked_broadcast, durable, read
 from tickline.llm.components import components
 from tickline.llm.hash_filter import hash_filter, may_hold
 
-#: Dimensions of the points, points in a box, and documents in a block.
-DIMS, BOX, BLOCK = 64, 32, 4096
+#: Points in a box, and documents in a block.
+BOX, BLOCK = 32, 4096
 #: The bits of a key that name its size class; there are fewer than 128.
 CLASS = np.uint64(127)
 
@@ -50,6 +52,25 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
     return grams[new], np.bincount(of[new], minlength=rows)
 
 
+def group_counts(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points of all rows, one after the other, and the dimensions of each.
+
+    Dimensions are a power of two that leaves at most four n-grams to a group on average, so that
+    bounds stay sharp for long texts; counts then fit into a byte.
+    """
+    bits = np.ceil(np.log2(np.maximum(n, 64) / 4)).astype(np.int64)
+    dims = 1 << bits
+    of = np.repeat(np.arange(len(n)), n)
+    at = (np.cumsum(dims) - dims)[of] + (grams >> (64 - bits[of]).astype(np.uint64)).astype(np.int64)
+    return np.bincount(at, minlength=dims.sum()).astype(np.uint8), dims
+
+
+def one_space(points: list[np.ndarray]) -> np.ndarray:
+    """Points of different dimensions in the fewest of them: neighbouring groups are added up."""
+    dims = min(len(p) for p in points)
+    return np.stack([p.reshape(dims, -1).sum(axis=1, dtype=np.int32) for p in points])
+
+
 class Groups:
     """How many groups a set of each size is dealt into, so that alike sets agree in one."""
 
@@ -114,11 +135,11 @@ class PackedTree:
         low, high = np.searchsorted(self.sizes, (-(-size * percent // 100), size * 100 // percent + 1))
         boxes = np.arange(low // BOX, -(-high // BOX))
         need = (size + self.sizes[self.cuts[boxes]]) * percent / (100 + percent)
-        boxes = boxes[np.minimum(self.tops[boxes], point).sum(axis=1) >= need]
+        boxes = boxes[np.minimum(self.tops[boxes], point).sum(axis=1, dtype=np.int32) >= need]
         at = (boxes[:, None] * BOX + np.arange(BOX)).ravel()
         at = at[(at >= low) & (at < high)]
         need = (size + self.sizes[at]) * percent / (100 + percent)
-        return self.order[at[np.minimum(self.points[at], point).sum(axis=1) >= need]]
+        return self.order[at[np.minimum(self.points[at], point).sum(axis=1, dtype=np.int32) >= need]]
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -126,31 +147,67 @@ def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     both = np.concatenate([a, b])
     both.sort(kind="stable")
     shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= percent * (len(both) - shared)
+    return 100 * shared >= percent * (len(both) - shared) > 0
 
 
-def block_links(ids: list[int], left: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all alike sets of a block; those that link what is joined already are left out.
+def block_links(
+    ids: list[int], left: np.ndarray, sizes: np.ndarray, points: np.ndarray, percent: int, alike: Callable[[int, int], bool] = lambda a, b: True
+) -> list[tuple[int, int]]:
+    """Links that join all alike rows of a block; those that link what is joined already are left out.
 
-    ``left`` marks the rows of the first of two blocks; if any is set, only pairs across the blocks count.
+    Rows whose points leave room for a link are linked if ``alike`` says so. ``left`` marks the rows of
+    the first of two blocks; if any is set, only pairs across the blocks count.
     """
-    sizes = np.array([len(s) for s in sets])
-    points = np.zeros((len(sets), DIMS), np.int32)
-    np.add.at(points, (np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) >> np.uint64(58)), 1)
     across = left.any() and not left.all()
-    probes = np.flatnonzero(left) if across else np.arange(len(sets))
+    probes = np.flatnonzero(left) if across else np.arange(len(sizes))
     within = np.flatnonzero(~left) if across else probes
-    tree, part, links = PackedTree(points[within], sizes[within]), np.arange(len(sets)), []
+    tree, part, links = PackedTree(points[within], sizes[within]), np.arange(len(sizes)), []
     for k in probes:
         near = within[tree.may_share(points[k], int(sizes[k]), percent)]
         while len(near := near[part[near] != part[k]]):
             other, near = near[0], near[1:]
-            if alike(sets[k], sets[other], percent):
+            if alike(k, other):
                 links.append((ids[k], ids[other]))
                 part[part == part[other]] = part[k]
     return links
 
 
+BLOCK_KEY = ["component", "i", "j"]
+
+
+def in_blocks(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The rows of every cluster (``doc_id, component``) in pairs of blocks of bounded size, each pair in one task, together."""
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = checked_broadcast(durable(clusters.join(sizes, "component").select("doc_id", "component", "blocks")))
+    paired = rows.join(members, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") < F.col("other")).alias("left")
+    return paired.select("component", *blocks, *rows.columns).repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
+
+
+def links_of_blocks(rows: DataFrame, clusters: DataFrame, find: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """The links ``a, b`` that ``find`` reports for each pair of blocks, given ``left`` and the columns of ``rows`` as tuples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, at = [], None
+
+        def links() -> pa.RecordBatch:
+            found = find(*zip(*held))
+            return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and row[:3] != at:
+                    yield links()
+                    held = []
+                at = row[:3]
+                held.append(row[3:])
+        if held:
+            yield links()
+
+    return in_blocks(rows, clusters).mapInArrow(run, "a long, b long")
+
+
 def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
     """Groups documents that are linked by sharing ``percent`` of their distinct word n-grams.
 
@@ -169,14 +226,17 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
                 cuts = np.concatenate([[0], np.cumsum(n)])
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(g, dtype=np.uint64)]) for g in (grams, mix(grams + np.uint64(9)))]
                 keys, each = groups.keys(grams, n)
+                points, dims = group_counts(grams, n)
+                ends = np.concatenate([[0], np.cumsum(dims)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(a, b - a), "n": n.astype(np.int64),
                     **{f"s{k}": (s[cuts[1:]] - s[cuts[:-1]]).view(np.int64) for k, s in enumerate(sums)},
                     "keys": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(each)]).astype(np.int32), keys.view(np.int64)),
+                    "point": pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(points)]),
                 })
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    outlined = durable(rows.mapInArrow(outlines, "doc_id long, n long, s0 long, s1 long, keys array<long>"))
+    outlined = durable(rows.mapInArrow(outlines, "doc_id long, n long, s0 long, s1 long, keys array<long>, point binary"))
     named = outlined.where("doc_id is not null and n > 0")
     same = named.groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     same = checked_broadcast(durable(same.drop("last")))
@@ -201,45 +261,29 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
     node = lambda doc_id: F.xxhash64(doc_id, F.col("key").bitwiseAND(int(CLASS)))
     tied = durable(standing.join(pivots, "key").select("doc_id", node("doc_id").alias("a"), node("b").alias("b")).distinct())
     clusters = tied.select("doc_id", F.col("a").alias("node")).distinct().join(components(tied.select("a", "b")), "node")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    clusters = durable(clusters.join(sizes, "component").select("doc_id", "component", "blocks"))
-    members = checked_broadcast(clusters)
-
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    # Texts take less room than their sets, which are made anew where they are compared.
-    paired = rows.join(members, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") < F.col("other")).alias("left"), "text"
-    )
-    block = ["component", "i", "j"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, at = [], None
-
-        def links() -> pa.RecordBatch:
-            ids, left, texts = zip(*held)
-            data, starts = utf8(pa.array(texts, pa.string()))
-            sets: list[np.ndarray] = []
-            for a, b in chunks(starts):
-                grams, n = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
-                sets += np.split(grams, np.cumsum(n)[:-1])
-            found = block_links(list(ids), np.array(left), sets, percent)
-            return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and row[1:4] != at:
-                    yield links()
-                    held = []
-                at = row[1:4]
-                held.append((row[0], row[4], row[5]))
-        if held:
-            yield links()
+    def near(left: tuple, ids: tuple, sizes: tuple, points: tuple) -> list[tuple[int, int]]:
+        return block_links(list(ids), np.array(left), np.array(sizes), one_space([np.frombuffer(p, np.uint8) for p in points]), percent)
+
+    def linked_texts(left: tuple, ids: tuple, texts: tuple) -> list[tuple[int, int]]:
+        data, starts = utf8(pa.array(texts, pa.string()))
+        sets: list[np.ndarray] = []
+        points: list[np.ndarray] = []
+        for a, b in chunks(starts):
+            grams, n = ngram_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
+            counts, dims = group_counts(grams, n)
+            sets += np.split(grams, np.cumsum(n)[:-1])
+            points += np.split(counts, np.cumsum(dims)[:-1])
+        sizes = np.array([len(s) for s in sets])
+        return block_links(list(ids), np.array(left), sizes, one_space(points), percent, lambda a, b: alike(sets[a], sets[b], percent))
 
-    links = paired.repartition(*block).sortWithinPartitions(*block).mapInArrow(compare, "a long, b long")
+    # Texts take less room than their sets, which are made anew where they are compared.
+    close = components(links_of_blocks(named.select("doc_id", "n", "point"), clusters.select("doc_id", "component"), near))
+    links = links_of_blocks(rows, close.withColumnRenamed("node", "doc_id"), linked_texts)
     linked = components(links)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first"))
     return (
-        outlined.drop("keys").join(same, ["n", "s0", "s1"], "left").withColumn("first", F.coalesce("first", "doc_id"))
+        outlined.drop("keys", "point").join(same, ["n", "s0", "s1"], "left").withColumn("first", F.coalesce("first", "doc_id"))
         .join(linked.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
     )
