@@ -130,16 +130,18 @@ class PackedTree:
         self.cuts = np.arange(0, len(sizes), BOX)
         self.tops = np.maximum.reduceat(self.points, self.cuts, axis=0)
 
-    def may_share(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Rows whose points leave room for enough n-grams shared with ``point``."""
-        low, high = np.searchsorted(self.sizes, (-(-size * percent // 100), size * 100 // percent + 1))
+    def may_share(self, point: np.ndarray, size: int, least: int, percent: int) -> np.ndarray:
+        """Rows of at least ``least`` n-grams whose points leave room for enough n-grams shared with ``point``."""
+        low, high = np.searchsorted(self.sizes, (least, size * 100 // percent + 1))
         boxes = np.arange(low // BOX, -(-high // BOX))
         need = (size + self.sizes[self.cuts[boxes]]) * percent / (100 + percent)
         boxes = boxes[np.minimum(self.tops[boxes], point).sum(axis=1, dtype=np.int32) >= need]
-        at = (boxes[:, None] * BOX + np.arange(BOX)).ravel()
-        at = at[(at >= low) & (at < high)]
+        if not len(boxes):
+            return boxes
+        # Reading a stretch of rows takes a quarter of the time that gathering single boxes does.
+        at = slice(max(low, boxes[0] * BOX), min(high, (boxes[-1] + 1) * BOX))
         need = (size + self.sizes[at]) * percent / (100 + percent)
-        return self.order[at[np.minimum(self.points[at], point).sum(axis=1, dtype=np.int32) >= need]]
+        return self.order[at][np.minimum(self.points[at], point).sum(axis=1, dtype=np.int32) >= need]
 
 
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -163,7 +165,8 @@ def block_links(
     within = np.flatnonzero(~left) if across else probes
     tree, part, links = PackedTree(points[within], sizes[within]), np.arange(len(sizes)), []
     for k in probes:
-        near = within[tree.may_share(points[k], int(sizes[k]), percent)]
+        size = int(sizes[k])
+        near = within[tree.may_share(points[k], size, -(-size * percent // 100) if across else size, percent)]  # the smaller finds the larger
         while len(near := near[part[near] != part[k]]):
             other, near = near[0], near[1:]
             if alike(k, other):
