@@ -56,36 +56,30 @@ def smoothing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.spread(series_smoothing(spark, tables_dir), KEYS, "value", TOLERANCE)
 
 
-def _round_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _round_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: its raw spread, the range after each round (``ran``, in order) and the ``rounds`` needed until flat."""
     clean = series_points_clean(spark, tables_dir)
-    raw = sm.spread(clean, KEYS, "value", TOLERANCE)
-    ranges = sm.round_ranges(clean, KEYS, "pos", "value", PASSES, MAX_ROUNDS)
-    ranges = ranges.withColumn("spread", F.col("max_value") - F.col("min_value")).withColumn(
-        "is_flat", F.col("spread") < F.lit(TOLERANCE)
-    )
-    first_flat = ranges.where("is_flat").groupBy(*KEYS).agg(F.min("round").alias("_first"))
-    stop = raw.join(first_flat, KEYS, "left").select(
-        *KEYS,
-        F.when(F.col("is_flat"), F.lit(0)).otherwise(F.coalesce(F.col("_first"), F.lit(MAX_ROUNDS))).alias("rounds"),
-        F.col("spread").alias("_raw_spread"),
-    )
-    return ranges, stop
+    raw = sm.spread(clean, KEYS, "value", TOLERANCE).select(*KEYS, F.col("spread").alias("raw_spread"), F.col("is_flat").alias("starts_flat"))
+    width = F.col("max_value") - F.col("min_value")
+    after = F.struct("round", "min_value", "max_value", width.alias("spread"), (width < F.lit(TOLERANCE)).alias("is_flat"))
+    ran = sm.round_ranges(clean, KEYS, "pos", "value", PASSES, MAX_ROUNDS).groupBy(*KEYS).agg(F.sort_array(F.collect_list(after)).alias("ran"))
+    first_flat = F.array_min(F.transform(F.filter("ran", lambda r: r["is_flat"]), lambda r: r["round"]))
+    rounds = F.when(F.col("starts_flat"), F.lit(0)).otherwise(F.coalesce(first_flat, F.lit(MAX_ROUNDS)))
+    return raw.join(ran, KEYS).withColumn("rounds", rounds)
 
 
 def round_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and round run: range after each round, until flat or ten rounds."""
-    ranges, stop = _round_table(spark, tables_dir)
-    j = ranges.join(stop, KEYS).where(F.col("round") <= F.col("rounds"))
-    return j.select("series_id", "round", "min_value", "max_value", "spread", "is_flat")
+    return _round_table(spark, tables_dir).select("series_id", F.inline(F.filter("ran", lambda r: r["round"] <= F.col("rounds"))))
 
 
 def smooth_until_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: rounds run until flat (at most ten), final spread and flatness."""
-    ranges, stop = _round_table(spark, tables_dir)
-    at_stop = ranges.join(stop, KEYS).where(F.col("round") == F.col("rounds")).select(*KEYS, F.col("spread").alias("_s"))
-    j = stop.join(at_stop, KEYS, "left")
-    s = F.when(F.col("rounds") == 0, F.col("_raw_spread")).otherwise(F.col("_s"))
-    return j.select("series_id", F.col("rounds").cast("int").alias("rounds"), s.alias("spread"), (s < F.lit(TOLERANCE)).alias("is_flat"))
+    last = F.get("ran", F.col("rounds") - 1)["spread"]
+    spread = F.when(F.col("rounds") == 0, F.col("raw_spread")).otherwise(last)
+    return _round_table(spark, tables_dir).select(
+        "series_id", F.col("rounds").cast("int").alias("rounds"), spread.alias("spread"), (spread < F.lit(TOLERANCE)).alias("is_flat")
+    )
 
 
 # Reference SQL (DuckDB).

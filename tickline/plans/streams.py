@@ -55,9 +55,20 @@ WINDOW_SCHEMA = T.StructType(
 DIFF_SCHEMA = T.StructType(WINDOW_SCHEMA.fields[:3] + [T.StructField("difference", T.LongType())])
 
 
-def top_page_counts(spark: SparkSession, tables_dir: str) -> dict[int, int]:
-    """The five top pages and their access counts (at most five rows reach the driver)."""
-    return {r.page_id: r.accesses for r in tpl.top_pages(spark, tables_dir).collect()}
+def run_top_pages(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """The top pages with which the run in ``base`` began.
+
+    They are stored with the run: a page that enters the top later would lack its earlier visits.
+    """
+    path, top = os.path.join(base, "top_pages"), tpl.top_pages(spark, tables_dir)
+    if read_sink(spark, path, top.schema).isEmpty():
+        top.write.mode("append").parquet(path)
+    return read_sink(spark, path, top.schema)
+
+
+def top_page_counts(spark: SparkSession, tables_dir: str, out: str) -> dict[int, int]:
+    """The top pages and their access counts (at most five rows reach the driver) of the run that writes to ``out``."""
+    return {r.page_id: r.accesses for r in run_top_pages(spark, tables_dir, os.path.dirname(out)).collect()}
 
 
 def live_visits(spark: SparkSession, source_dir: str, pages: list[int], watermark: str | None = None) -> DataFrame:
@@ -76,7 +87,7 @@ def _live_counts(spark, tables_dir, source_dir, top, watermark=None):
 def page_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Live visit counts of the top pages per sliding window, emitted in update mode."""
     out, ck = _dirs(spark, "page_window_counts", run_dir)
-    counts = _live_counts(spark, tables_dir, source_dir, top_page_counts(spark, tables_dir))
+    counts = _live_counts(spark, tables_dir, source_dir, top_page_counts(spark, tables_dir, out))
     run_available(changelog(counts, out, ck, "update"))
     return latest_per_key(spark, out, ["page", "window_start"], WINDOW_SCHEMA)
 
@@ -89,7 +100,7 @@ def _difference(counts: DataFrame, top: dict[int, int]) -> DataFrame:
 def history_minus_live(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Per top page and live window: access-log count minus window visits, in update mode."""
     out, ck = _dirs(spark, "history_minus_live", run_dir)
-    top = top_page_counts(spark, tables_dir)
+    top = top_page_counts(spark, tables_dir, out)
     diff = _difference(_live_counts(spark, tables_dir, source_dir, top), top)
     run_available(changelog(diff, out, ck, "update"))
     return latest_per_key(spark, out, ["page", "window_start"], DIFF_SCHEMA)
@@ -99,7 +110,7 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str, run_dir: str
     """Top-page window counts with the 10-minute watermark: windows are final when emitted,
     visits later than the watermark are dropped and state is bounded."""
     out, ck = _dirs(spark, "watermarked_window_counts", run_dir)
-    counts = _live_counts(spark, tables_dir, source_dir, top_page_counts(spark, tables_dir), tpl.WATERMARK)
+    counts = _live_counts(spark, tables_dir, source_dir, top_page_counts(spark, tables_dir, out), tpl.WATERMARK)
     run_available(append_to_table(counts, out, ck))
     return read_sink(spark, out, WINDOW_SCHEMA)
 
@@ -112,12 +123,9 @@ def web_access_report(spark: SparkSession, tables_dir: str, run_dir: str | None
     """
     base = run_dir or new_run_dir(prepare(spark), "web_access_report")
     tpl.access_log_load(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(base, "accesses"))
-    # The top pages (k rows) are cached once and feed the table, the per-user visits and the live joins.
-    top_df = tpl.top_pages(spark, tables_dir).cache()
-    top_df.write.mode("overwrite").parquet(os.path.join(base, "top_pages"))
+    top_df = run_top_pages(spark, tables_dir, base)
     tpl.top_page_user_visits(spark, tables_dir, top_df).write.mode("overwrite").parquet(os.path.join(base, "user_visits"))
     top = {r.page_id: r.accesses for r in top_df.collect()}
-    top_df.unpersist()
     counts = _live_counts(spark, tables_dir, None, top)
     diff = _difference(_live_counts(spark, tables_dir, None, top), top)
     q1 = changelog(counts, os.path.join(base, "live"), os.path.join(base, "ck_live"), "update").start()
