@@ -13,6 +13,18 @@ def test_page_window_counts_equal_batch(spark, sf001):
     assert n > 0
 
 
+def test_restart_keeps_top_pages_of_a_grown_log(spark, sf001, tmp_path):
+    run, grown = str(tmp_path / "run"), str(tmp_path / "grown")
+    streams.history_minus_live(spark, sf001, run)
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    top = [r.page_id for r in traffic.top_pages(spark, sf001).collect()]
+    other = next(page for page in range(1, 101) if page not in top)
+    moved = log.withColumn("page_id", F.lit(other).cast(log.schema["page_id"].dataType))
+    log.union(moved).write.parquet(f"{grown}/access_log.parquet")
+    assert traffic.top_pages(spark, grown).first().page_id == other
+    assert_frames_equal(streams.history_minus_live(spark, grown, run, source_dir=sf001), traffic.history_minus_live_batch(spark, sf001))
+
+
 def test_history_minus_live_equals_batch(spark, sf001):
     assert_frames_equal(streams.history_minus_live(spark, sf001), traffic.history_minus_live_batch(spark, sf001))
 
