@@ -19,6 +19,7 @@ CASES = [
     (q.node_availability, q.NODE_AVAILABILITY_SQL),
     (q.root_live_counts, q.ROOT_LIVE_COUNTS_SQL),
     (q.tree_depths, q.TREE_DEPTHS_SQL),
+    (q.tree_depths_at_tick, q.TREE_DEPTHS_AT_TICK_SQL),
 ]
 
 

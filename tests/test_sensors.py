@@ -20,6 +20,7 @@ CASES = [
     (q.coherence_verdicts, q.COHERENCE_VERDICTS_SQL),
     (q.alarm_rate_per_site, q.ALARM_RATE_PER_SITE_SQL),
     (q.coherence_alarms_batch, q.COHERENCE_ALARMS_SQL),
+    (q.site_climate_hours, q.SITE_CLIMATE_HOURS_SQL),
 ]
 
 
@@ -28,6 +29,11 @@ def test_matches_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
+def test_peer_check_matches_sql(spark, sf001):
+    # Readings have three decimals, so many means end in a 5 at the seventh; nine digits keep them apart from rounding.
+    assert assert_same(q.sensor_peer_check(spark, sf001), sf001, q.SENSOR_PEER_CHECK_SQL, digits=9) > 0
+
+
 def test_classify_payloads(spark):
     # Payloads made up for the test, one per outcome.
     rows = [

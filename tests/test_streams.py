@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickline.plans import gate, nodes, records, sensors, streams, traffic
 from tickline.streaming.carry import registry_rows
-from tests.compare import assert_frames_equal
+from tests.compare import assert_frames_equal, assert_same
 
 
 def test_page_window_counts_equal_batch(spark, sf001):
@@ -80,3 +80,7 @@ def test_stream_snapshots_equal_batch(spark, sf001):
 def test_registry_equals_full_recompute(spark, sf001):
     want = registry_rows(nodes.distinct_reports(spark, sf001))
     assert_frames_equal(streams.node_registry_merge(spark, sf001), want)
+
+
+def test_hourly_windows_equal_sql(spark, sf001):
+    assert assert_same(streams.page_window_counts_hours(spark, sf001), sf001, traffic.LIVE_WINDOW_COUNTS_HOURS_SQL) > 0

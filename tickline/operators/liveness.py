@@ -92,6 +92,17 @@ def snapshots(iv: DataFrame, grid: TickGrid, node: str = "node") -> DataFrame:
     )
 
 
+def snapshot_at(iv: DataFrame, grid: TickGrid, tick: int, node: str = "node") -> DataFrame:
+    """The (node, parent) edges of one tick; intervals that do not cover it are never expanded."""
+    live = iv.where((F.col("b") <= tick) & (F.least(F.col("e"), F.col("b") + grid.max_missing - 1) >= tick))
+    return live.select(node, "root", "parent")
+
+
+def last_live_tick(iv: DataFrame, grid: TickGrid) -> int | None:
+    """The last tick with a live node; None without reports."""
+    return iv.agg(F.max(F.least(F.col("e"), F.col("b") + grid.max_missing - 1))).first()[0]
+
+
 def downtime(iv: DataFrame, grid: TickGrid, node: str = "node") -> DataFrame:
     """Maximal runs of dead ticks: from b + max_missing to the interval's end."""
     start = F.col("b") + grid.max_missing

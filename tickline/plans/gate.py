@@ -18,8 +18,9 @@ def gate_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(prepare(spark), tables_dir, "gate_arrivals")
 
 
-def _gated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gate(gate_arrivals(spark, tables_dir), ["player"], ["seq"], "seq", PASS_N, HOLD_N, carry=["arrived_at"])
+def _gated(spark: SparkSession, tables_dir: str, *carry: str) -> DataFrame:
+    arrivals = gate_arrivals(spark, tables_dir).select("seq", "player", *carry)
+    return gate(arrivals, ["player"], ["seq"], "seq", PASS_N, HOLD_N, carry=carry)
 
 
 def hold_and_release(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def gate_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gate_hold_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, how long released held arrivals waited (seconds)."""
-    g = _gated(spark, tables_dir).where((F.col("position") > PASS_N) & F.col("released_by").isNotNull())
+    g = _gated(spark, tables_dir, "arrived_at").where((F.col("position") > PASS_N) & F.col("released_by").isNotNull())
     wait = (F.unix_micros("release_arrived_at") - F.unix_micros("arrived_at")) / F.lit(1e6)
     return g.withColumn("wait", wait).groupBy("player").agg(
         F.count(F.lit(1)).alias("held_rows"), F.avg("wait").alias("mean_wait"), F.max("wait").alias("max_wait")

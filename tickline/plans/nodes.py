@@ -91,8 +91,15 @@ def root_live_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At the last tick, each live node's hop count to its root."""
-    snap = topology_snapshots(spark, tables_dir).where(F.col("tick") == GRID.ticks)
-    return hop_depths(snap.select("node", "root", "parent")).select("node", "root", "parent", "depth")
+    return tree_depths_at_tick(spark, tables_dir, GRID.ticks).drop("tick")
+
+
+def tree_depths_at_tick(spark: SparkSession, tables_dir: str, tick: int | None = None) -> DataFrame:
+    """Each live node's hop count to its root at ``tick``, by default the last tick with live nodes."""
+    iv = liveness_intervals(spark, tables_dir)
+    tick = tick if tick is not None else lv.last_live_tick(iv, GRID) or GRID.ticks
+    depths = hop_depths(lv.snapshot_at(iv, GRID, tick))
+    return depths.select(F.lit(tick).cast("int").alias("tick"), "node", "root", "parent", "depth")
 
 
 # Reference SQL (DuckDB). Origin 2026-05-04 00:00:00 UTC is 1777852800000000 us; a tick is 60000000 us.
@@ -181,3 +188,8 @@ rec AS (
   WHERE s.parent <> s.root AND rec.depth < 100000)
 SELECT s.node, s.root, s.parent, (SELECT min(depth) FROM rec WHERE rec.node = s.node)::INTEGER AS depth FROM s
 """
+
+TREE_DEPTHS_AT_TICK_SQL = TREE_DEPTHS_SQL.replace(
+    "s AS (SELECT node, root, parent FROM lv WHERE k = 2880 AND k - b < 3)",
+    "latest AS (SELECT max(k) AS tick FROM lv WHERE k - b < 3),\ns AS (SELECT node, root, parent FROM lv, latest WHERE k = tick AND k - b < 3)",
+).replace("SELECT s.node, s.root, s.parent, (", "SELECT (SELECT tick FROM latest)::INTEGER AS tick, s.node, s.root, s.parent, (")

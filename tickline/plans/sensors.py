@@ -228,6 +228,47 @@ def alarm_rate_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("alarm_share", F.col("alarms") / F.col("observations"))
 
 
+def site_climate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly temperatures per site: its sensors' beside the outside air's; an hour may have only one of them."""
+    inside = sensor_readings(spark, tables_dir).groupBy("site", F.date_trunc("hour", "received_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temperature").alias("mean_temp"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
+    )
+    polls = weather_observations(spark, tables_dir).where(F.col("tempk").isNotNull())
+    outside = polls.groupBy("site", F.date_trunc("hour", "polled_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("tempk").alias("outside_temp")
+    )
+    return inside.join(outside, ["site", "hour"], "full").na.fill(0, ["readings", "observations"]).select(
+        "site", "hour", "readings", "mean_temp", "min_temp", "max_temp", "observations", "outside_temp"
+    )
+
+
+def sensor_peer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor against the other sensors of its site, over the hours in which both sent readings.
+
+    Readings are summed per site, hour and sensor first, so the peers' mean is the site's sum without
+    the sensor's own. A sensor is incoherent when the means differ by more than the K in force.
+    """
+    own = (
+        sensor_readings(spark, tables_dir).where(F.col("sensor").isNotNull())
+        .groupBy("site", F.date_trunc("hour", "received_at").alias("hour"), "sensor")
+        .agg(F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    site = own.groupBy("site", "hour").agg(F.sum("total").alias("site_total"), F.sum("n").alias("site_n"))
+    hours = own.join(site, ["site", "hour"]).where(F.col("site_n") > F.col("n"))
+    means = hours.groupBy("site", "sensor").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.col("total") / F.col("n")).alias("sensor_mean"),
+        F.avg((F.col("site_total") - F.col("total")) / (F.col("site_n") - F.col("n"))).alias("peers_mean"),
+    )
+    apart = F.abs(F.col("sensor_mean") - F.col("peers_mean"))
+    # K is a single row.
+    judged = means.withColumn("difference", F.when(apart < 1e-9, 0.0).otherwise(apart)).join(F.broadcast(current_threshold(spark, tables_dir).select("k")))
+    return judged.select("site", "sensor", "hours", "sensor_mean", "peers_mean", "difference", "k", (F.col("difference") <= F.col("k")).alias("coherent"))
+
+
 def coherence_alarms_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch twin of the alarm stream: incoherent observations with the alarm text."""
     return alarms_from(coherence_verdicts(spark, tables_dir))
@@ -362,3 +403,24 @@ SELECT poll_id, site, polled_at, abs(average - tempk) AS difference, k,
        'Temperature data is not coherent!' AS message
 FROM st WHERE abs(average - tempk) > k
 """
+
+SITE_CLIMATE_HOURS_SQL = _READINGS + "," + _OBSERVATIONS + """,
+i AS (SELECT site, date_trunc('hour', received_at) AS hour, count(*) AS readings, avg(temperature) AS mean_temp,
+             min(temperature) AS min_temp, max(temperature) AS max_temp FROM readings GROUP BY ALL),
+o AS (SELECT site, date_trunc('hour', polled_at) AS hour, count(*) AS observations, avg(tempk) AS outside_temp
+      FROM obs WHERE tempk IS NOT NULL GROUP BY ALL)
+SELECT site, hour, coalesce(readings, 0) AS readings, mean_temp, min_temp, max_temp,
+       coalesce(observations, 0) AS observations, outside_temp
+FROM i FULL JOIN o USING (site, hour)
+"""
+
+SENSOR_PEER_CHECK_SQL = _READINGS + "," + _UPDATES.replace("WITH ", "", 1) + """,
+r AS (SELECT *, date_trunc('hour', received_at) AS hour FROM readings WHERE sensor IS NOT NULL),
+own AS (SELECT site, hour, sensor, avg(temperature) AS mean FROM r GROUP BY ALL),
+peers AS (SELECT own.site, own.hour, own.sensor, own.mean, avg(r.temperature) AS others
+          FROM own JOIN r ON r.site = own.site AND r.hour = own.hour AND r.sensor <> own.sensor GROUP BY ALL),
+means AS (SELECT site, sensor, count(*) AS hours, avg(mean) AS sensor_mean, avg(others) AS peers_mean FROM peers GROUP BY ALL),
+d AS (SELECT *, CASE WHEN abs(sensor_mean - peers_mean) < 1e-9 THEN 0 ELSE abs(sensor_mean - peers_mean) END AS difference,
+             coalesce((SELECT arg_max(k, (received_at, seq)) FROM updates), 0) AS k FROM means)
+SELECT site, sensor, hours, sensor_mean, peers_mean, difference, k, difference <= k AS coherent FROM d
+"""

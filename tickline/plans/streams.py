@@ -79,9 +79,9 @@ def live_visits(spark: SparkSession, source_dir: str, pages: list[int], watermar
     return v.where(F.col("page").isin(pages))
 
 
-def _live_counts(spark, tables_dir, source_dir, top, watermark=None):
+def _live_counts(spark, tables_dir, source_dir, top, watermark=None, window=tpl.WINDOW, slide=tpl.SLIDE):
     visits = live_visits(spark, source_dir or tables_dir, sorted(top), watermark)
-    return tops.sliding_counts(visits, "page", "visit_ts", tpl.WINDOW, tpl.SLIDE)
+    return tops.sliding_counts(visits, "page", "visit_ts", window, slide)
 
 
 def page_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
@@ -92,6 +92,14 @@ def page_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None
     return latest_per_key(spark, out, ["page", "window_start"], WINDOW_SCHEMA)
 
 
+def page_window_counts_hours(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+    """Live visit counts of the top pages in 10-hour windows sliding by 4 hours, for feeds too sparse for seconds."""
+    out, ck = _dirs(spark, "page_window_counts_hours", run_dir)
+    top = top_page_counts(spark, tables_dir, out)
+    run_available(changelog(_live_counts(spark, tables_dir, source_dir, top, window="10 hours", slide="4 hours"), out, ck, "update"))
+    return latest_per_key(spark, out, ["page", "window_start"], WINDOW_SCHEMA)
+
+
 def _difference(counts: DataFrame, top: dict[int, int]) -> DataFrame:
     accesses = F.create_map(*[x for p, a in sorted(top.items()) for x in (F.lit(p), F.lit(a))])
     return counts.select("page", "window_start", "window_end", (accesses[F.col("page")] - F.col("visits")).cast("long").alias("difference"))

@@ -198,3 +198,8 @@ SELECT n.page, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) A
        (top.accesses - n.visits)::BIGINT AS difference
 FROM n JOIN top ON n.page = top.page_id
 """
+
+LIVE_WINDOW_COUNTS_HOURS_SQL = (
+    LIVE_WINDOW_COUNTS_SQL.replace("/ 4000000)", "/ 14400000000)").replace("* 4000000 AS", "* 14400000000 AS").replace("s + 10000000)", "s + 36000000000)")
+    .replace("t < s + 10000000 ", "t < s + 36000000000 ")
+)
