@@ -31,6 +31,14 @@ def test_shared_passage_shares_a_hash():
         assert set(a) & set(b)
 
 
+def test_short_texts_share_a_hash_with_their_unchanged_half():
+    rng = np.random.default_rng(2)
+    new = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    for n in range(2 * GRAM - 1, 129):
+        text = new(n)
+        assert set(fingerprint(text)[0]) & set(fingerprint(edit(text, new(n)))[0]), n
+
+
 def test_every_document_meets_the_next(spark, corpus):
     rows = sorted(corpus) + [(2000, "last one"), (None, "no id")]
     got = {r.doc_id: r for r in compare_neighbours(make(spark, rows)).collect()}

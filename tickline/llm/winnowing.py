@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing.
 
 Every stretch of GRAM characters is hashed; of each WINDOW neighbouring hashes the least is kept,
-the rightmost one where several are equal. Two texts that share GRAM + WINDOW - 1 = 64 characters in
-a row therefore share a kept hash, and its position in both tells where.
+the rightmost one where several are equal. Two texts that share SURE = 16 characters in a row therefore
+share a kept hash, and its position in both tells where. Texts under twice that length keep every hash:
+if half of one is unchanged, GRAM characters are enough to tell.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tickline.llm.arrow import mix
 from tickline.llm.common import order_id, read
 
-GRAM, WINDOW = 16, 49
+GRAM, WINDOW = 8, 9
+SURE = GRAM + WINDOW - 1
 NO_CHARACTER = 0x110000
 _MASK = np.uint64(0xFFFFFFFF)
 
@@ -37,7 +39,7 @@ def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(rolled), dtype=np.uint64)
     # Hash first, then how far left: the least of a window is its least hash, rightmost among equals.
     ranked = (mix(rolled) & ~_MASK) | (_MASK - places)
-    window, size = min(WINDOW, len(ranked)), 1
+    window, size = min(WINDOW, len(ranked)) if len(codes) >= 2 * SURE else 1, 1
     least = ranked
     while size * 2 <= window:
         least = np.minimum(least[:-size], least[size:])
