@@ -27,6 +27,13 @@ def test_quotes_with_replaced_words(spark, corpus):
     assert kept.where("doc_id in (1001, 1002, 1003, 1005)").count() == 0
 
 
+def test_words_replaced_at_regular_distances(spark):
+    item = [f"w{k}" for k in range(20)]
+    docs = [(step, " ".join("other" if k % step == step - 1 else w for k, w in enumerate(item))) for step in (2, 3, 4)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.equal_words for r in quoted_items(make(spark, docs), benchmark).collect()} == {2: 10, 3: 14, 4: 15}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert quoted_items(make(spark, [(1, "a")]), none).count() == 0

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tickline.llm.common import SPACES, ascii_lower, checked_broadcast, durable, read
 
-#: Six of eight words count; no replaced word lies under the ones of both masks at every shift.
-MASKS = ("11011011", "11100111")
-SPAN = 8
+#: Four words count. Where every fourth, third or second word is replaced, one of the masks fits; of items with
+#: half their words replaced at random, about one in sixteen has no place where any does.
+MASKS = ("1111", "11011", "1101001", "1010101")
+SPAN = 7
+#: Four equal words are often chance, so a document laid over an item counts from this many, or from the least share.
+LEAST_EQUAL = 6
 
 
 def _words(text):
@@ -34,7 +37,7 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
     Returns ``doc_id``, ``item_id``, ``item_words``, ``equal_words`` (places of the item whose word the
     document has in line with a hit) and ``start`` (word of the document where the item begins; below 0
     if its beginning is cut off), for pairs with at least ``least_share`` equal words. Words are split at
-    white space, A-Z lower-cased. Items under 8 words, and null or empty texts, match nothing. Repeated
+    white space, A-Z lower-cased. Items under 7 words, and null or empty texts, match nothing. Repeated
     rows count once; rows without an id form one document or item.
     """
     items = durable(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct())
@@ -47,9 +50,11 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
     ).groupBy("doc_id", "item_id", "n", "start").agg(F.max("over").alias("over"))
     skipped = F.greatest(-F.col("start"), F.lit(0))
     same = F.filter(F.sequence(skipped, F.col("n") - 1), lambda i: F.get("over", i - skipped) == F.get("words", i))
+    enough = F.size("same") >= F.least(F.lit(LEAST_EQUAL), least_share * F.col("n"))
     compared = laid.alias("l").join(items.alias("i"), F.expr("l.item_id <=> i.item_id and l.n = size(i.words)"))
     return (
         compared.select("doc_id", "l.item_id", "n", "start", same.alias("same"))
+        .where(enough)
         .groupBy("doc_id", "item_id", F.col("n").alias("item_words"))
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("same")))).alias("equal_words"), F.max_by("start", F.size("same")).alias("start"))
         .where(F.col("equal_words") >= least_share * F.col("item_words"))
