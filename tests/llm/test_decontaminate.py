@@ -34,6 +34,16 @@ def test_words_replaced_at_regular_distances(spark):
     assert {r.doc_id: r.equal_words for r in quoted_items(make(spark, docs), benchmark).collect()} == {2: 10, 3: 14, 4: 15}
 
 
+def test_passages_of_a_long_item(spark):
+    item = [f"w{k}" for k in range(59)]
+    changed = ["other" if k % 4 == 3 else w for k, w in enumerate(item)]
+    parts = {1: item[20:49], 2: item[:13], 3: changed[40:53], 4: item[30:42], 5: item[:6] + ["other"] * 7 + item[13:19]}
+    docs = make(spark, [(d, " ".join(["before", *part, "after"])) for d, part in parts.items()])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.equal_words for r in quoted_items(docs, benchmark).collect()} == {1: 29, 2: 13, 3: 10}
+    assert {r.doc_id for r in drop_quoting(docs, benchmark).collect()} == {4, 5}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert quoted_items(make(spark, [(1, "a")]), none).count() == 0

@@ -18,6 +18,8 @@ MASKS = ("1111", "11011", "1101001", "1010101")
 SPAN = 7
 #: Four equal words are often chance, so a document laid over an item counts from this many, or from the least share.
 LEAST_EQUAL = 6
+#: Words of an item that in a row are a quote by themselves, however long the item is; a quarter may be replaced.
+PASSAGE = 13
 
 
 def _words(text):
@@ -31,13 +33,24 @@ def _seeds(rows: DataFrame) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _has_passage(same):
+    """Whether sorted places hold a stretch of PASSAGE or more, from an equal word to an equal word, with at most a quarter between them replaced."""
+    def opens(place, i):
+        found = F.lit(False)
+        for equal in range(-(-PASSAGE * 3 // 4), PASSAGE + 1):
+            found = found | (F.get(same, i + equal - 1) - place + 1).between(PASSAGE, equal * 4 // 3)
+        return found
+
+    return F.size(F.filter(same, opens)) > 0
+
+
 def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it quotes.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``equal_words`` (places of the item whose word the
     document has in line with a hit) and ``start`` (word of the document where the item begins; below 0
-    if its beginning is cut off), for pairs with at least ``least_share`` equal words. Words are split at
-    white space, A-Z lower-cased. Items under 7 words, and null or empty texts, match nothing. Repeated
+    if its beginning is cut off), for pairs with at least ``least_share`` equal words or a passage of 13
+    words, of which a quarter may be replaced. Words are split at white space, A-Z lower-cased. Items under 7 words, and null or empty texts, match nothing. Repeated
     rows count once; rows without an id form one document or item.
     """
     items = durable(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct())
@@ -56,8 +69,9 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5
         compared.select("doc_id", "l.item_id", "n", "start", same.alias("same"))
         .where(enough)
         .groupBy("doc_id", "item_id", F.col("n").alias("item_words"))
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("same")))).alias("equal_words"), F.max_by("start", F.size("same")).alias("start"))
-        .where(F.col("equal_words") >= least_share * F.col("item_words"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("same")))).alias("equal_words"), F.max_by("start", F.size("same")).alias("start"),
+             F.max(_has_passage(F.col("same"))).alias("passage"))
+        .where((F.col("equal_words") >= least_share * F.col("item_words")) | F.col("passage"))
         .select("doc_id", "item_id", "item_words", "equal_words", "start")
     )
 
