@@ -2,7 +2,7 @@ import re
 from collections import defaultdict
 
 from tests.llm.conftest import make
-from tickline.llm.mixing import mix_sources, schedule, source_targets
+from tickline.llm.mixing import mix_sources, mixed_documents, schedule, source_targets
 
 
 def shares(sizes, weights=(5, 2, 1), share=1.5, most=2):
@@ -54,6 +54,13 @@ def test_schedule_keeps_shares_at_every_prefix(spark):
         assert all(abs(seen[s] - n * p) < 6 for s, p in share.items())
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(k if k < 6 else None, f"w{k} " * (100 + k)) for k in range(12)]
+    got = mixed_documents(make(spark, rows)).collect()
+    assert sorted(r.text for r in got) == sorted(t for _, t in rows)
+    assert abs(sum(r.taken for r in got) - 1.5 * sum(100 + k for k in range(12))) <= 4 * 64
+
+
 def test_no_rows(spark):
     assert mix_sources(make(spark, [])).count() == 0
     assert [r.taken for r in mix_sources(make(spark, [(1, None), (2, "")])).collect()] == [0, 0]

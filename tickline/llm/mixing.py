@@ -118,11 +118,13 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents that the mix takes words from, with ``taken``; see :func:`mix_sources` for the settings.
 
-    Rows with one id get the most that the mix takes of one of them. Rows without an id are left out.
+    Rows with one id get the most that the mix takes of one of them. Rows without an id are known by their source and text.
     """
-    taken = mix_sources(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("taken").alias("taken"))
     own = [c for c in docs.columns if c != "taken"]
-    return docs.select(*own).join(taken, F.col("doc_id") == F.col("_mixed")).drop("_mixed")
+    named = docs.select(*own, F.coalesce("doc_id", F.xxhash64("source", "text")).alias("_mixed"))
+    mix = mix_sources(named.select(F.col("_mixed").alias("doc_id"), "source", "text"), **settings)
+    taken = mix.where("taken > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("taken").alias("taken"))
+    return named.join(taken, "_mixed").select(*own, "taken")
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
