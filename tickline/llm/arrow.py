@@ -67,10 +67,12 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
 _SYMBOLS = mix(_FOLDED + 1)
+#: Symbols that keep capitals apart from small letters.
+EXACT = mix(np.arange(256) + 1)
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word (a run without white space, A-Z lower-cased), and how many words each row has."""
+def words(data: np.ndarray, starts: np.ndarray, symbols: np.ndarray = _SYMBOLS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word (a run without white space, by default with A-Z lower-cased), and how many words each row has."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(starts) - 1, np.int64)
     inner = ~_SPACE[data]
@@ -80,4 +82,4 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     first = np.flatnonzero(inner & (~before | edge[:-1]))
     last = np.flatnonzero(inner & (~after | edge[1:])) + 1
     upto = np.searchsorted(first, starts)
-    return stretch_hashes(_SYMBOLS[data], first, last), np.diff(upto)
+    return stretch_hashes(symbols[data], first, last), np.diff(upto)
