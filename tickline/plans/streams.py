@@ -333,7 +333,7 @@ def stream_sensor_moving_average(spark: SparkSession, tables_dir: str, run_dir:
     """Per arriving reading, its site's last-ten mean and window; each site's last nine readings are carried."""
     base = run_dir or new_run_dir(prepare(spark), "stream_sensor_moving_average")
     msgs, site_table = stream_table(prepare(spark), source_dir or tables_dir, "mqtt_messages"), spl.sites(spark, tables_dir)
-    job = ordered.MovingAverage("temperature", spl.WINDOW, ["site"], spl.ORDER, ["received_at", "seq"], os.path.join(base, "out"), os.path.join(base, "carry"))
+    job = ordered.MovingAverage("temperature", spl.WINDOW, ["site"], spl.ORDER, ["seq"], os.path.join(base, "out"), os.path.join(base, "carry"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         job.step(spl.readings_from(batch, site_table).select("seq", "site", "received_at", "temperature"), batch_id)

@@ -23,6 +23,7 @@ from tickline.operators.ordering import number_rows
 from tickline.plans import sensors as sp
 from tickline.streaming.runner import read_sink, versioned, write_batch
 from tickline.streaming.seen import SeenRows
+from tickline.streaming.versions import Versions
 
 
 def carried(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
@@ -53,7 +54,7 @@ class GlobalCountWindows:
         pos: str = "offset",
     ):
         self.value, self.order_by, self.size = value, list(order_by), size
-        self.out, self.carry, self.global_key = out, carry, global_key
+        self.out, self.carry, self.global_key = out, Versions(carry), global_key
         self.seen = SeenRows(os.path.join(carry, "seen"), [*lanes, pos], pos)
         self.columns = list(dict.fromkeys([*self.order_by, *lanes, pos, value]))
 
@@ -61,9 +62,8 @@ class GlobalCountWindows:
         spark, cols = batch.sparkSession, self.columns
         new = self.seen.take(batch.select(*cols).where(F.col(self.value).isNotNull()), batch_id)
         meta_schema = T.StructType([T.StructField("next_window", T.LongType())])
-        prev = versioned(self.carry, batch_id - 1)
-        pending = carried(spark, f"{prev}/pending", new.schema, batch_id)
-        base = carried(spark, f"{prev}/meta", meta_schema, batch_id).first()["next_window"] if batch_id > 0 else 0
+        pending = carried(spark, self.carry.path(batch_id - 1, "pending"), new.schema, batch_id)
+        base = carried(spark, self.carry.path(batch_id - 1, "meta"), meta_schema, batch_id).first()["next_window"] if batch_id > 0 else 0
         tagged = pending.withColumn("_tag", F.lit(0)).unionByName(new.withColumn("_tag", F.lit(1)))
         numbered = number_rows(tagged, ["_tag", *self.order_by], name="_rn")
         total = numbered.count()
@@ -75,9 +75,9 @@ class GlobalCountWindows:
             .select(F.lit(self.global_key).alias("key"), (F.col("_w") + base).cast("long").alias("window_no"), "total")
         )
         write_batch(windows, self.out, batch_id)
-        here = versioned(self.carry, batch_id)
-        numbered.where(F.col("_rn") >= complete * self.size).select(*cols).write.mode("overwrite").parquet(f"{here}/pending")
-        spark.createDataFrame([(base + complete,)], meta_schema).write.mode("overwrite").parquet(f"{here}/meta")
+        self.carry.write(numbered.where(F.col("_rn") >= complete * self.size).select(*cols), batch_id, "pending")
+        self.carry.write(spark.createDataFrame([(base + complete,)], meta_schema), batch_id, "meta")
+        self.carry.forget(spark, batch_id - 1)
 
 
 class KeyedCountWindows:
@@ -98,7 +98,7 @@ class KeyedCountWindows:
     def __init__(self, value: str, key: str, order_by: Sequence[str], size: int, out: str, carry: str, publish=None):
         self.value, self.key, self.order_by, self.size = value, key, list(order_by), size
         self.seen = SeenRows(os.path.join(carry, "seen"), self.order_by, self.order_by[-1])
-        self.out, self.carry, self.publish = out, carry, publish
+        self.out, self.carry, self.publish = out, Versions(carry), publish
 
     def _summary_schema(self, schema: T.StructType) -> T.StructType:
         return T.StructType(
@@ -115,7 +115,7 @@ class KeyedCountWindows:
         k, size = self.key, self.size
         cols = [k, *self.order_by, self.value]
         new = self.seen.take(batch.select(*cols).where(F.col(self.value).isNotNull()), batch_id)
-        summary = carried(spark, f"{versioned(self.carry, batch_id - 1)}/summary", self._summary_schema(new.schema), batch_id)
+        summary = carried(spark, self.carry.path(batch_id - 1, "summary"), self._summary_schema(new.schema), batch_id)
         numbered = number_rows(new, self.order_by, [k], name="_rn")
 
         sm = summary.select(F.col(k).alias("_sk"), "n", "partial", F.col("window_no").alias("_w0"))
@@ -145,7 +145,6 @@ class KeyedCountWindows:
         if self.publish is not None:
             self.publish(complete, batch_id)
 
-        here = versioned(self.carry, batch_id)
         last = windows.groupBy(k).agg(F.max_by(F.struct("window_no", "total", "count"), F.col("_rel")).alias("_l"))
         done = F.col("_l.count") == size
         touched = last.select(
@@ -155,7 +154,8 @@ class KeyedCountWindows:
             (F.col("_l.window_no") + F.when(done, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("window_no"),
         )
         kept = summary.join(touched.select(F.col(k).alias("_tk")), summary[k].eqNullSafe(F.col("_tk")), "left_anti")
-        kept.unionByName(touched).write.mode("overwrite").parquet(f"{here}/summary")
+        self.carry.write(kept.unionByName(touched), batch_id, "summary")
+        self.carry.forget(spark, batch_id - 1)
 
 
 READING_CARRY = T.StructType(

@@ -17,27 +17,30 @@ from pyspark.sql import functions as F
 from tickline.operators.changes import detect_changes
 from tickline.operators.gate import hold_and_release
 from tickline.operators.sensors import moving_average
-from tickline.streaming.runner import versioned, write_batch
+from tickline.streaming.runner import write_batch
 from tickline.streaming.seen import SeenRows
+from tickline.streaming.versions import Versions
 
 
 class OrderedJob(ABC):
     """Results go to ``out/batch_id=N``, carried rows to ``carry/batch_id=N``; a replay overwrites both."""
 
     def __init__(self, keys: Sequence[str], order_by: Sequence[str], ids: Sequence[str], out: str, carry: str):
-        self.keys, self.order_by, self.out, self.carry = list(keys), list(order_by), out, carry
-        self.seen = SeenRows(os.path.join(carry, "seen"), ids, self.order_by[0])
+        """``ids`` tells copies; its first column mostly grows with the feed."""
+        self.keys, self.order_by, self.out = list(keys), list(order_by), out
+        self.seen, self.carried = SeenRows(os.path.join(carry, "seen"), ids, ids[0]), Versions(os.path.join(carry, "rows"))
         self.order = ["_new", *self.order_by]
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         new = self.seen.take(batch, batch_id).withColumn("_new", F.lit(True))
         rows = self.extend(new)
         if batch_id > 0:
-            before = rows.sparkSession.read.schema(rows.schema).parquet(versioned(os.path.join(self.carry, "rows"), batch_id - 1))
+            before = rows.sparkSession.read.schema(rows.schema).parquet(self.carried.path(batch_id - 1))
             rows = before.withColumn("_new", F.lit(False)).unionByName(rows)
         found = self.run(rows).checkpoint()
         write_batch(self.results(found), self.out, batch_id)
-        write_batch(self.kept(found).select(*rows.columns), os.path.join(self.carry, "rows"), batch_id)
+        self.carried.write(self.kept(found).select(*rows.columns), batch_id)
+        self.carried.forget(batch.sparkSession, batch_id - 1)
 
     def extend(self, rows: DataFrame) -> DataFrame:
         """Adds what a carried row has to remember."""
