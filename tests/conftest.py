@@ -33,3 +33,18 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.1")
+
+
+@pytest.fixture()
+def dirs(tmp_path):
+    src, stage, run = tmp_path / "src", tmp_path / "stage", tmp_path / "run"
+    for d in (src, stage, run):
+        d.mkdir()
+    return str(src), str(stage), str(run)
+
+
+@pytest.fixture()
+def one_file_each(spark):
+    spark.conf.set("tickline.stream.maxFilesPerTrigger", "1")
+    yield
+    spark.conf.unset("tickline.stream.maxFilesPerTrigger")

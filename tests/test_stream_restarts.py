@@ -3,7 +3,6 @@
 import datetime as dt
 import glob
 import os
-import shutil
 
 import pandas as pd
 import pytest
@@ -11,40 +10,9 @@ from pyspark.sql import functions as F
 
 from tickline.plans import gate, nodes, records, sensors, streams, traffic
 from tickline.sources import read_table
-from tickline.streaming.carry import registry_rows
+from tickline.operators.registry import FIELDS, summaries
 from tests.compare import assert_frames_equal
-
-
-def land(df, source_dir, name, idx, staging):
-    """Write ``df`` as one Parquet file ``<name>-<idx>.parquet`` in ``source_dir``."""
-    out = os.path.join(staging, f"{name}-{idx}")
-    df.coalesce(1).write.mode("overwrite").parquet(out)
-    part = glob.glob(os.path.join(out, "part-*.parquet"))[0]
-    shutil.copy(part, os.path.join(source_dir, f"{name}-{idx:03d}.parquet"))
-
-
-def split_by(df, col, parts):
-    """Split ``df`` into ``parts`` pieces at quantiles of ``col`` (rows in order across pieces)."""
-    us = df.select(F.unix_micros(col).alias("u"))
-    cuts = us.approxQuantile("u", [i / parts for i in range(1, parts)], 0.0)
-    bounds = [None, *cuts, None]
-    pieces = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.unix_micros(col) > F.lit(int(lo)))
-        if hi is not None:
-            cond = cond & (F.unix_micros(col) <= F.lit(int(hi)))
-        pieces.append(df.where(cond))
-    return pieces
-
-
-@pytest.fixture()
-def dirs(tmp_path):
-    src, stage, run = tmp_path / "src", tmp_path / "stage", tmp_path / "run"
-    for d in (src, stage, run):
-        d.mkdir()
-    return str(src), str(stage), str(run)
+from tests.landing import land, split_by
 
 
 def feed_in_runs(spark, sf, name, col, dirs, job, parts=3):
@@ -163,7 +131,7 @@ def test_registry_any_split_and_reapply(spark, sf001, dirs):
     land(parts[1], src, "heartbeats", 2, stage)
     land(parts[2], src, "heartbeats", 3, stage)
     got = streams.node_registry_merge(spark, sf001, run_dir=run, source_dir=src)
-    assert_frames_equal(got, registry_rows(nodes.distinct_reports(spark, sf001)))
+    assert_frames_equal(got, summaries(nodes.distinct_reports(spark, sf001)).select("node", *FIELDS))
 
 
 def test_per_key_sums_over_bounded_micro_batches(spark, sf001, dirs):
@@ -239,13 +207,6 @@ ORDERED = {
 }
 
 
-@pytest.fixture()
-def one_file_each(spark):
-    spark.conf.set("tickline.stream.maxFilesPerTrigger", "1")
-    yield
-    spark.conf.unset("tickline.stream.maxFilesPerTrigger")
-
-
 def land_by_hash(spark, sf, name, dirs):
     """Three files with rows of all times in each; the third also repeats the first."""
     src, stage, _ = dirs
@@ -309,5 +270,5 @@ def test_a_lost_carry_is_an_error(spark, sf0001, dirs):
 def test_runs_in_a_folder_named_by_a_file_url(spark, sf0001, tmp_path):
     run = "file:" + str(tmp_path)
     assert_frames_equal(streams.stream_node_parent_changes(spark, sf0001, run_dir=f"{run}/a"), nodes.node_parent_changes(spark, sf0001))
-    assert_frames_equal(streams.node_registry_merge(spark, sf0001, run_dir=f"{run}/b"), registry_rows(nodes.distinct_reports(spark, sf0001)))
+    assert_frames_equal(streams.node_registry_merge(spark, sf0001, run_dir=f"{run}/b"), summaries(nodes.distinct_reports(spark, sf0001)).select("node", *FIELDS))
     assert streams.page_window_counts(spark, sf0001, run_dir=f"{run}/c").count() > 0

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickline.plans import gate, nodes, records, sensors, streams, traffic
-from tickline.streaming.carry import registry_rows
+from tickline.operators.registry import FIELDS, summaries
 from tests.compare import assert_frames_equal, assert_same
 
 
@@ -78,7 +78,7 @@ def test_stream_snapshots_equal_batch(spark, sf001):
 
 
 def test_registry_equals_full_recompute(spark, sf001):
-    want = registry_rows(nodes.distinct_reports(spark, sf001))
+    want = summaries(nodes.distinct_reports(spark, sf001)).select("node", *FIELDS)
     assert_frames_equal(streams.node_registry_merge(spark, sf001), want)
 
 

@@ -187,23 +187,28 @@ def running_scan(
     """Running aggregate of ``value`` per key in ``rn`` order, unbounded look-back.
 
     ``how='last'`` gives the latest non-null value, ``how='max'`` the running
-    maximum. ``inclusive=False`` looks at strictly earlier rows only.
+    maximum, ``how='sum'`` the running sum (0 before any value).
+    ``inclusive=False`` looks at strictly earlier rows only.
     """
     keys = list(keys)
     size = block_rows(df, size)
-    agg = {"last": lambda c, w: F.last(c, ignorenulls=True).over(w), "max": lambda c, w: F.max(c).over(w)}[how]
+    agg = {
+        "last": lambda c, w: F.last(c, ignorenulls=True).over(w),
+        "max": lambda c, w: F.max(c).over(w),
+        "sum": lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0)),
+    }[how]
     d = df.withColumn("_blk", F.floor(F.col(rn) / F.lit(size)).cast("long"))
     end = 0 if inclusive else -1
     w_local = Window.partitionBy(*keys, "_blk").orderBy(rn).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_loc", agg(F.col(value), w_local))
 
-    # One row per (key, block): its last non-null value or its maximum.
+    # One row per (key, block): its last non-null value, its maximum or its sum.
     if how == "last":
         per_block = d.groupBy(*keys, "_blk").agg(
             F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(rn))).alias("_bv")
         )
     else:
-        per_block = d.groupBy(*keys, "_blk").agg(F.max(value).alias("_bv"))
+        per_block = d.groupBy(*keys, "_blk").agg((F.max if how == "max" else F.sum)(value).alias("_bv"))
     w_carry = over(keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         *[F.col(k).alias(f"_c_{k}") for k in keys],
@@ -216,6 +221,8 @@ def running_scan(
     j = d.join(carry, cond, "left")
     if how == "last":
         res = F.coalesce(F.col("_loc"), F.col("_carry"))
+    elif how == "sum":
+        res = F.col("_loc") + F.col("_carry")
     else:
         res = F.greatest(F.col("_loc"), F.col("_carry"))
     return j.withColumn(out, res).drop(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tickline.operators import liveness as lv
 from tickline.operators.changes import detect_changes
 from tickline.operators.graph import hop_depths
+from tickline.operators.registry import registry_versions
+from tickline.operators.relays import link_stretches, nodes_behind, relay_loads
 from tickline.runtime import prepare
 from tickline.sources import load_heartbeats, read_table
 
@@ -102,6 +104,26 @@ def tree_depths_at_tick(spark: SparkSession, tables_dir: str, tick: int | None =
     return depths.select(F.lit(tick).cast("int").alias("tick"), "node", "root", "parent", "depth")
 
 
+def node_registry_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The node registry after each hour of heartbeats."""
+    return registry_versions(distinct_reports(spark, tables_dir))
+
+
+def relay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many live nodes send through each node: over how many ticks, the most at once, and in all."""
+    iv = liveness_intervals(spark, tables_dir)
+    loads = relay_loads(nodes_behind(link_stretches(iv, GRID)))
+    roots = iv.groupBy(F.col("node").alias("relay")).agg(F.first("root").alias("root"))
+    return loads.join(roots, "relay").select(
+        F.col("relay").alias("node"),
+        "root",
+        F.col("relay_ticks").cast("int").alias("relay_ticks"),
+        F.col("peak.load").cast("int").alias("peak_load"),
+        F.col("peak.tick").cast("int").alias("peak_tick"),
+        F.col("node_ticks").cast("long").alias("node_ticks"),
+    )
+
+
 # Reference SQL (DuckDB). Origin 2026-05-04 00:00:00 UTC is 1777852800000000 us; a tick is 60000000 us.
 
 _TICKS = """
@@ -193,3 +215,36 @@ TREE_DEPTHS_AT_TICK_SQL = TREE_DEPTHS_SQL.replace(
     "s AS (SELECT node, root, parent FROM lv WHERE k = 2880 AND k - b < 3)",
     "latest AS (SELECT max(k) AS tick FROM lv WHERE k - b < 3),\ns AS (SELECT node, root, parent FROM lv, latest WHERE k = tick AND k - b < 3)",
 ).replace("SELECT s.node, s.root, s.parent, (", "SELECT (SELECT tick FROM latest)::INTEGER AS tick, s.node, s.root, s.parent, (")
+
+RELAY_LOAD_SQL = _TICKS.replace("WITH d AS", "WITH RECURSIVE d AS", 1) + """,
+s AS (SELECT node, root, parent, k FROM lv WHERE k - b < 3),
+up AS (
+  SELECT s.k, s.node, p.node AS relay, p.parent AS onward, [s.node, p.node] AS chain
+  FROM s JOIN s p ON p.k = s.k AND p.node = s.parent WHERE p.node <> s.node
+  UNION ALL
+  SELECT up.k, up.node, p.node, p.parent, list_append(up.chain, p.node)
+  FROM up JOIN s p ON p.k = up.k AND p.node = up.onward WHERE NOT list_contains(up.chain, p.node)),
+l AS (SELECT relay, k, count(*) AS load FROM up GROUP BY relay, k)
+SELECT l.relay AS node, any_value(r.root) AS root, count(*)::INTEGER AS relay_ticks, max(load)::INTEGER AS peak_load,
+       arg_max(k, load * 10000 - k)::INTEGER AS peak_tick, sum(load)::BIGINT AS node_ticks
+FROM l JOIN r ON r.node = l.relay GROUP BY l.relay
+"""
+
+NODE_REGISTRY_SQL = """
+WITH d AS (SELECT DISTINCT ON (node, received_at) * FROM heartbeats),
+l AS (SELECT node, parent <> lag(parent) OVER (PARTITION BY node ORDER BY received_at) AS changed FROM d WHERE parent IS NOT NULL)
+SELECT node, arg_max(root, received_at) AS root, arg_max(parent, received_at) FILTER (WHERE parent IS NOT NULL) AS parent,
+       min(received_at) AS first_seen, max(received_at) AS last_seen, count(*)::BIGINT AS heartbeats,
+       (SELECT count(*) FILTER (WHERE changed) FROM l WHERE l.node = d.node)::BIGINT AS changes
+FROM d GROUP BY node
+"""
+
+NODE_REGISTRY_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (node, received_at) * FROM heartbeats),
+l AS (SELECT node, received_at, parent <> lag(parent) OVER (PARTITION BY node ORDER BY received_at) AS changed FROM d WHERE parent IS NOT NULL),
+r AS (SELECT d.*, coalesce(l.changed, false) AS changed FROM d LEFT JOIN l ON l.node = d.node AND l.received_at = d.received_at),
+h AS (SELECT DISTINCT date_trunc('hour', received_at) AS batch_hour FROM d)
+SELECT batch_hour, node, arg_max(root, received_at) AS root, arg_max(parent, received_at) FILTER (WHERE parent IS NOT NULL) AS parent,
+       min(received_at) AS first_seen, max(received_at) AS last_seen, count(*)::BIGINT AS heartbeats, count(*) FILTER (WHERE changed)::BIGINT AS changes
+FROM r JOIN h ON r.received_at < h.batch_hour + INTERVAL 1 HOUR GROUP BY batch_hour, node
+"""

@@ -171,3 +171,8 @@ SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset,
        count(DISTINCT key)::BIGINT AS keys
 FROM r GROUP BY partition
 """
+
+TOPIC_KEY_STATE_SQL = _DECODED.replace("  FROM d)", "  FROM d WHERE value_raw IS NULL OR octet_length(value_raw) = 4)") + """
+SELECT key, value, partition, "offset", produced_at FROM dec WHERE committed AND key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY partition DESC, "offset" DESC) = 1 AND value IS NOT NULL
+"""

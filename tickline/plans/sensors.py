@@ -404,6 +404,8 @@ SELECT poll_id, site, polled_at, abs(average - tempk) AS difference, k,
 FROM st WHERE abs(average - tempk) > k
 """
 
+LATE_COHERENCE_ALARMS_SQL = COHERENCE_ALARMS_SQL + "AND polled_at <= (SELECT max(received_at) FROM mqtt_messages) - INTERVAL 10 MINUTE"
+
 SITE_CLIMATE_HOURS_SQL = _READINGS + "," + _OBSERVATIONS + """,
 i AS (SELECT site, date_trunc('hour', received_at) AS hour, count(*) AS readings, avg(temperature) AS mean_temp,
              min(temperature) AS min_temp, max(temperature) AS max_temp FROM readings GROUP BY ALL),

@@ -26,6 +26,9 @@ from tickline.runtime import new_run_dir, prepare
 from tickline.sources import stream_table
 from tickline.streaming import carry as cs
 from tickline.streaming import keyed, ordered
+from tickline.streaming.coherence import CoherenceAlarms
+from tickline.streaming.registry import RegistryMerge
+from tickline.streaming.state import NewestPerKey
 from tickline.streaming.runner import (
     append_to_table,
     carry_stream,
@@ -224,6 +227,29 @@ def count_window_consumers(spark: SparkSession, tables_dir: str, consumer: str =
     return fn(spark, tables_dir, run_dir)
 
 
+KEY_STATE = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.IntegerType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("produced_at", T.TimestampType()),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+)
+
+
+def topic_key_state(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+    """Every key's current value by its last committed record; a key whose last record is a tombstone is gone."""
+    base = run_dir or new_run_dir(prepare(spark), "topic_key_state")
+    state = NewestPerKey(os.path.join(base, "state"), ["key"], rpl.KEY_ORDER, KEY_STATE)
+    raw, size = stream_table(prepare(spark), source_dir or tables_dir, "topic_records"), F.octet_length("value_raw")
+    settled = raw.where(F.col("committed") & F.col("key").isNotNull() & (size.isNull() | (size == 4)))
+    rows = settled.withColumns({"value": decode_int32(F.col("value_raw")), "deleted": F.col("value_raw").isNull()}).select(*KEY_STATE.fieldNames())
+    run_available(carry_stream(rows, state.step, os.path.join(base, "checkpoint")))
+    return state.current(spark)
+
+
 # Node monitoring.
 
 CHANGE_SCHEMA = T.StructType(
@@ -308,12 +334,10 @@ def node_monitor(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
 def node_registry_merge(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
     """The node registry after merging every heartbeat batch into it (one version per micro-batch)."""
     base = run_dir or new_run_dir(prepare(spark), "node_registry_merge")
-    job = cs.RegistryMerge(os.path.join(base, "registry"))
+    job = RegistryMerge(os.path.join(base, "registry"))
     hb = stream_table(spark, source_dir or tables_dir, "heartbeats")
     run_available(carry_stream(hb, job.step, os.path.join(base, "checkpoint")))
-    versions = read_sink(spark, os.path.join(job.root, "registry"), T.StructType([*cs.REGISTRY_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())]))
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+    return job.current(spark)
 
 
 # Sensor streams.
@@ -373,9 +397,20 @@ def coherence_alarm_stream(spark: SparkSession, tables_dir: str, run_dir: str |
     Observations later than the last message are included as far as they can be judged yet.
     """
     base = run_dir or new_run_dir(prepare(spark), "coherence_alarm_stream")
-    job = cs.CoherenceAlarms(spl.sites(spark, tables_dir), os.path.join(base, "alarms"), os.path.join(base, "carry"))
+    job = CoherenceAlarms(spl.sites(spark, tables_dir), os.path.join(base, "alarms"), os.path.join(base, "carry"))
+    run_available(carry_stream(merged_feeds(spark, source_dir or tables_dir), job.step, os.path.join(base, "checkpoint")))
+    return read_sink(spark, os.path.join(base, "alarms"), ALARM_SCHEMA).unionByName(job.provisional(spark))
+
+
+def coherence_alarm_stream_late(spark: SparkSession, tables_dir: str, run_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+    """The live coherence job for polls that come before their readings: each observation waits ten minutes of message time.
+
+    Observations still waiting when the feed ends give no row.
+    """
+    base = run_dir or new_run_dir(prepare(spark), "coherence_alarm_stream_late")
+    job = CoherenceAlarms(spl.sites(spark, tables_dir), os.path.join(base, "alarms"), os.path.join(base, "carry"), delay_seconds=600)
     run_available(carry_stream(merged_feeds(spark, source_dir or tables_dir), job.step, os.path.join(base, "checkpoint")))
-    return read_sink(spark, os.path.join(base, "alarms"), ALARM_SCHEMA).unionByName(job.provisional(spark, ALARM_SCHEMA))
+    return read_sink(spark, os.path.join(base, "alarms"), ALARM_SCHEMA)
 
 
 # Gate stream.

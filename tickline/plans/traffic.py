@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import traffic as ops
+from tickline.operators.overlap import most_alike
+from tickline.operators.sessions import number_sessions, page_sessions
 from tickline.runtime import prepare
 from tickline.sources import load_access_log, read_table
 
@@ -17,6 +19,7 @@ TOP_K = 5
 WINDOW = "10 seconds"
 SLIDE = "4 seconds"
 WATERMARK = "10 minutes"
+SESSION_GAP_SECONDS = 1800
 
 
 def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +64,18 @@ def top_page_user_visits(spark: SparkSession, tables_dir: str, top: DataFrame |
     return visits.orderBy("user_id", "page_id")
 
 
+def access_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions, parted by pauses of more than half an hour, with their entry and exit page."""
+    log = access_log(spark, tables_dir).select("user_id", "accessed_at", "page_id")
+    return page_sessions(number_sessions(log, ["user_id"], "accessed_at", SESSION_GAP_SECONDS), "user_id", "accessed_at", "page_id")
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page, the five pages whose visitors overlap most with its own."""
+    found = most_alike(access_log(spark, tables_dir), "page_id", "user_id", TOP_K)
+    return found.toDF("page_id", "rank", "related_page", "shared_users", "similarity")
+
+
 def page_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(prepare(spark), tables_dir, "page_visits")
 
@@ -203,3 +218,27 @@ LIVE_WINDOW_COUNTS_HOURS_SQL = (
     LIVE_WINDOW_COUNTS_SQL.replace("/ 4000000)", "/ 14400000000)").replace("* 4000000 AS", "* 14400000000 AS").replace("s + 10000000)", "s + 36000000000)")
     .replace("t < s + 10000000 ", "t < s + 36000000000 ")
 )
+
+ACCESS_SESSIONS_SQL = """
+WITH a AS (SELECT user_id, accessed_at, page_id,
+                  lag(accessed_at) OVER (PARTITION BY user_id ORDER BY accessed_at) AS before FROM access_log),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR accessed_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY accessed_at RANGE UNBOUNDED PRECEDING)::INTEGER AS session_no FROM a)
+SELECT user_id, session_no, min(accessed_at) AS started_at, max(accessed_at) AS ended_at, count(*)::BIGINT AS accesses,
+       count(DISTINCT page_id)::BIGINT AS pages,
+       (min({'t': accessed_at, 'p': page_id}) FILTER (WHERE page_id IS NOT NULL)).p AS entry_page,
+       (max({'t': accessed_at, 'p': page_id}) FILTER (WHERE page_id IS NOT NULL)).p AS exit_page
+FROM s GROUP BY user_id, session_no
+"""
+
+RELATED_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT page_id, user_id FROM access_log WHERE page_id IS NOT NULL),
+n AS (SELECT page_id, count(*) AS users FROM v GROUP BY page_id),
+p AS (SELECT a.page_id, b.page_id AS related_page, count(*) AS shared_users
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.page_id <> b.page_id GROUP BY 1, 2),
+s AS (SELECT p.*, shared_users / (x.users + y.users - shared_users) AS similarity
+      FROM p JOIN n x ON x.page_id = p.page_id JOIN n y ON y.page_id = p.related_page)
+SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, related_page)::INTEGER AS rank,
+       related_page, shared_users, similarity
+FROM s QUALIFY rank <= 5
+"""
