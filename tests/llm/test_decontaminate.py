@@ -48,3 +48,42 @@ def test_no_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert quoted_items(make(spark, [(1, "a")]), none).count() == 0
     assert drop_quoting(make(spark, []), none).count() == 0
+
+
+def test_short_items_match_exactly(spark):
+    """Made-up items under the span of the masks: in a row from four words on, below that as the whole text."""
+    benchmark = spark.createDataFrame([(1, "one two three four five"), (2, "yes no")], "item_id long, text string")
+    docs = [(1, "so one TWO three four five it is"), (2, "one two three or four five"), (3, "yes no maybe"), (4, " Yes no\n"), (5, "one two three four five")]
+    assert {(r.doc_id, r.item_id, r.start) for r in quoted_items(make(spark, docs), benchmark).collect()} == {(1, 1, 1), (5, 1, 0), (4, 2, 0)}
+
+
+def test_documents_without_an_id_are_told_apart(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    docs = make(spark, [(None, "a clean text"), (None, f"before {item} after"), (None, None), (None, "another one"), (3, "with an id")])
+    left = drop_quoting(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(str(r.text) for r in left.collect()) == ["None", "a clean text", "another one", "with an id"]
+
+
+def test_equals_laying_every_item_over_every_place(spark, corpus):
+    """Quotes of at least six equal words in line, counted by hand; also when the seeds are too many to be sent around."""
+    rng = random.Random(12)
+    items = [(k, " ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(9)) for _ in range(rng.randint(7, 30)))) for k in range(6)]
+    docs = []
+    for d in range(60):
+        words = rng.choice(items)[1].split()
+        words = [w if rng.random() > 0.2 else "x" for w in words[: rng.randint(3, 30)]]
+        docs.append((d, " ".join(["p"] * rng.randrange(4) + words + ["q"] * rng.randrange(4))))
+    want = set()
+    for d, text in docs:
+        words = text.split()
+        for k, item in items:
+            item, same = item.split(), set()
+            for start in range(-len(item), len(words)):
+                equal = {i for i, w in enumerate(item) if 0 <= start + i < len(words) and words[start + i] == w}
+                same |= equal if len(equal) >= min(6, len(item) / 2) else set()
+            if 2 * len(same) >= len(item):
+                want.add((d, k, len(same)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for most in (0, 10**6):
+        got = {(r.doc_id, r.item_id, r.equal_words) for r in quoted_items(make(spark, docs), benchmark, most_seeds=most).collect()}
+        assert {x for x in got if 2 * x[2] >= len(items[x[1]][1].split())} == want and len(want) > 20
