@@ -38,7 +38,7 @@ def test_targets_and_taken_words(spark, corpus):
         assert 0 <= r.taken <= 2 * r.size
         taken[r.source] += r.taken
     for s, target in want.items():
-        assert abs(taken[s] - target) <= 4 * 64, (s, taken[s], target)
+        assert abs(taken[s] - target) <= 0.5, (s, taken[s], target)
     again = mix_sources(make(spark, rows[::-1])).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
@@ -64,3 +64,10 @@ def test_documents_without_an_id_stay(spark):
 def test_no_rows(spark):
     assert mix_sources(make(spark, [])).count() == 0
     assert [r.taken for r in mix_sources(make(spark, [(1, None), (2, "")])).collect()] == [0, 0]
+
+
+def test_tiny_sources_meet_their_targets(spark):
+    """Made-up sources of 1 to 70 words beside a large one."""
+    rows = [(k, "w " * n, "en", f"s{k}") for k, n in enumerate([1, 5, 20, 30, 63, 64, 65, 70, 5000])]
+    got = mix_sources(make(spark, rows)).collect()
+    assert all(abs(r.taken - r.target) <= 0.5 and r.taken <= 2 * r.size for r in got) and len(got) == 9

@@ -63,24 +63,39 @@ def _places(sized: DataFrame) -> DataFrame:
 
 
 def schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """The slots in order: ``slot``, ``source_no``, ``rank`` within the source (from 0) and the ``block`` taken."""
+    """The slots in order: ``slot``, ``source_no``, ``rank`` within the source (from 0), the ``block`` taken and the ``words`` taken of it.
+
+    A source gets just the slots that its target needs; the last one takes only the words still missing. What the
+    sequence has dealt a source too few, by its discrepancy, follows at the end.
+    """
     spark = targets.sparkSession
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     slots = spark.range(int(-(-total // block_words))).select(
         F.col("id").alias("slot"), (((F.col("id") % PERIOD) * STEP % PERIOD) / float(PERIOD)).alias("point")
     )
+    # All blocks of a source so many times, then its first words up to the target.
+    goal = F.round("target").cast("long")
+    blocks = F.ceil(F.col("source_size") / block_words)
+    rest = goal % F.col("source_size")
+    sized = targets.where("high > low").withColumns({"blocks": blocks, "rest": rest}).withColumn(
+        "slots", F.floor(goal / F.col("source_size")) * blocks + F.ceil(F.col("rest") / block_words)
+    )
     cell = lambda c: F.floor(F.col(c) * CELLS)
-    spans = targets.where("high > low").withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
+    spans = sized.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
     dealt = slots.withColumn("cell", cell("point")).join(spans, "cell").where("point >= low and point < high")
-    dealt = dealt.select("slot", "source_no", "source_size", F.floor(F.col("slot") / SLOTS_PER_PART).alias("run"))
-    earlier = dealt.groupBy("source_no", "run").count().select(
+    dealt = dealt.select("slot", "source_no", F.floor(F.col("slot") / SLOTS_PER_PART).alias("run"))
+    runs = dealt.groupBy("source_no", "run").count()
+    earlier = runs.select(
         "source_no", "run",
         F.coalesce(F.sum("count").over(W.partitionBy("source_no").orderBy("run").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
     )
     ranked = dealt.withColumn("rank", F.row_number().over(W.partitionBy("source_no", "run").orderBy("slot")) - 1)
-    blocks = F.ceil(F.col("source_size") / block_words)
-    return ranked.join(earlier, ["source_no", "run"]).withColumn("rank", F.col("rank") + F.col("earlier")).select(
-        "slot", "source_no", "rank", (F.col("rank") % blocks).alias("block"), F.floor(F.col("rank") / blocks).alias("epoch")
+    ranked = ranked.join(earlier, ["source_no", "run"]).select("slot", "source_no", (F.col("rank") + F.col("earlier")).alias("rank"))
+    short = sized.join(runs.groupBy("source_no").agg(F.sum("count").alias("dealt")), "source_no", "left").na.fill(0, ["dealt"]).where("dealt < slots")
+    added = short.select(F.lit(2**62).alias("slot"), "source_no", F.explode(F.sequence("dealt", F.col("slots") - 1)).alias("rank"))
+    last = (F.col("rank") == F.col("slots") - 1) & (F.col("rest") % block_words > 0)
+    return ranked.unionByName(added).join(sized.select("source_no", "blocks", "slots", "rest"), "source_no").where("rank < slots").select(
+        "slot", "source_no", "rank", (F.col("rank") % F.col("blocks")).alias("block"), F.when(last, F.col("rest") % block_words).otherwise(block_words).alias("words")
     )
 
 
@@ -91,8 +106,8 @@ def mix_sources(
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words; 0 for a null text),
     ``source_size``, ``target`` (words its source should give) and ``taken`` (words that the
-    schedule takes, repeats counted). A source's taken words differ from its target by a few
-    blocks of ``block_words``. No document is taken more than ``most`` times, rounded down.
+    schedule takes, repeats counted). A source's taken words are its target, rounded. No document
+    is taken more than ``most`` times, rounded up.
     A null source is a source of its own; repeated rows are documents of their own; equal seeds
     give equal mixes. An empty table gives an empty result.
     """
@@ -105,12 +120,18 @@ def mix_sources(
     placed = _places(of_source)
     last = F.floor((F.col("start") + F.greatest(F.col("size"), F.lit(1)) - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
-    times = schedule(targets, block_words).where(F.col("epoch") < int(most)).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    # Where the piece begins and ends in its block; a slot takes the block's first words.
+    begin = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
+    end = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
+    slots = schedule(targets, block_words).groupBy("source_no", "block", "words").agg(F.count("*").alias("times"))
+    times = slots.groupBy("source_no", "block").agg(
+        F.sum(F.when(F.col("words") == block_words, F.col("times"))).alias("times"), F.max(F.when(F.col("words") < block_words, F.col("words"))).alias("part_of")
+    )
+    inside = (end - begin) * F.coalesce("times", F.lit(0)) + F.greatest(F.least(end, F.coalesce("part_of", F.lit(0))) - begin, F.lit(0))
     return (
-        pieces.withColumn("inside", inside).join(times, ["source_no", "block"], "left")
+        pieces.join(times, ["source_no", "block"], "left").withColumn("inside", inside)
         .groupBy("source_no", "part", "place", "doc_id", "source", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(F.col("inside") * F.col("times")), F.lit(0)).cast("long").alias("taken"))
+        .agg(F.sum("inside").cast("long").alias("taken"))
         .select("doc_id", "source", "size", "source_size", "target", "taken")
     )
 
