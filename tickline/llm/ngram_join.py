@@ -85,7 +85,7 @@ class Groups:
         most = (self.lows[1:] - 1) * (100 + percent) // percent  # n-grams of two alike sets of a class, together
         self.differ = most * (100 - percent) // (100 + percent)
         # Some more groups than differences, as a few groups stay empty and tell nothing.
-        self.groups = np.where(self.differ > 0, self.differ + self.differ // 20 + 3, 0)
+        self.groups = np.where(self.differ > 0, self.differ + self.differ // 5 + 3, 0)
 
     def keys(self, grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of all rows' groups, and how many each row has: in its own size class, and in the one below if alike sets may lie there.
