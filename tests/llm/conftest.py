@@ -13,12 +13,14 @@ SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("pos", T.LongType()),
     T.StructField("size", T.StringType()),
+    T.StructField("lines", T.StringType()),
+    T.StructField("meta.url", T.StringType()),
 ])
 
 
 def make(spark, rows):
     """Documents from (doc_id, text[, lang, source]) with extra columns under clashing names."""
-    full = [(r[0], r[1], *(list(r[2:]) + ["en", "s"])[: 2], len(r[1] or ""), "k", 7, "x") for r in rows]
+    full = [(r[0], r[1], *(list(r[2:]) + ["en", "s"])[: 2], len(r[1] or ""), "k", 7, "x", "l", "u") for r in rows]
     return spark.createDataFrame(full, SCHEMA).repartition(3)
 
 

@@ -2,8 +2,7 @@ import hashlib
 
 import numpy as np
 
-from tests.llm.conftest import make
-from tickline.llm.winnowing import GRAM, WINDOW, compare_neighbours, edit, fingerprint, written
+from tickline.llm.winnowing import GRAM, SURE, WINDOW, compare_versions, fingerprint, likeness, parsed, written
 
 
 def test_rightmost_least_hash_of_every_window():
@@ -34,26 +33,31 @@ def test_shared_passage_shares_a_hash():
 def test_short_texts_share_a_hash_with_their_unchanged_half():
     rng = np.random.default_rng(2)
     new = lambda n: "".join(rng.choice(list("abcdefgh "), n))
-    for n in range(2 * GRAM - 1, 129):
+    for n in range(2 * SURE - 1, 129):
         text = new(n)
-        assert set(fingerprint(text)[0]) & set(fingerprint(edit(text, new(n)))[0]), n
-
-
-def test_every_document_meets_the_next(spark, corpus):
-    rows = sorted(corpus) + [(2000, "last one"), (None, "no id")]
-    got = {r.doc_id: r for r in compare_neighbours(make(spark, rows)).collect()}
-    assert len(got) == len(rows)
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        text, r = text or "", got[doc_id]
-        edited = edit(text, following or "")
-        assert (r.n_chars, r.fingerprint) == (len(text), written(fingerprint(text)))
-        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
-        if text == following:
-            assert r.near_next == 1
-
-
-def test_repeated_lone_and_no_rows(spark):
-    assert compare_neighbours(make(spark, [])).count() == 0
-    assert [r.near_next for r in compare_neighbours(make(spark, [(5, "alone here")])).collect()] == [1.0]
-    assert compare_neighbours(make(spark, [(5, "twice"), (5, "twice"), (5, "thrice")])).count() == 3
+        edited = text[: n - n // 2] + new(n // 2)
+        assert set(fingerprint(text)[0]) & set(fingerprint(edited)[0]), n
+
+
+def test_one_more_character_changes_little(spark):
+    rng = np.random.default_rng(3)
+    for n in range(20, 101):
+        for _ in range(20):
+            text = "".join(rng.choice(list("abcdefgh "), n + 1))
+            assert likeness(fingerprint(text[:-1])[0], fingerprint(text)[0]) >= 0.8, text
+
+
+def test_written_fingerprints_can_be_read():
+    for text in ("", "a", "abcde", "long enough " * 50, "漢字😀" * 9):
+        found = fingerprint(text)
+        assert all((a == b).all() for a, b in zip(parsed(written(found)), found))
+
+
+def test_versions_of_texts(spark):
+    rows = [(1, "some text", "some test", None), (None, None, "", "x"), (3, "same", "same", "same"), (3, "", None, "")]
+    got = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, following string")).collect()
+    assert len(got) == 4
+    for r, (doc_id, text, edited, _) in zip(got, rows):
+        assert (r.doc_id, r.n_chars, r.fingerprint) == (doc_id, len(text or ""), written(fingerprint(text or "")))
+        assert r.edited_sha256 == hashlib.sha256((edited or "").encode()).hexdigest()
+    assert [r.near_next for r in got] == [0, 0, 1, 1] and 0 < got[0].near_edited < 1 and got[2].near_edited == got[1].near_edited == 1

@@ -21,6 +21,11 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def columns(frame: DataFrame, *without: str) -> list[Column]:
+    """All columns but those named ``without``, whatever signs their names hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in frame.columns if c not in without]
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """The frame written to the shared checkpoint folder, so that its work is done once and outlives executors."""
     work_root(frame.sparkSession)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm.common import SPACES, ascii_lower, durable, order_id, read, wide_hash
+from tickline.llm.common import SPACES, ascii_lower, columns, durable, order_id, read, wide_hash
 from tickline.runtime import new_run_dir
 
 KEY = ["h1", "h2"]
@@ -60,7 +60,7 @@ def drop_seen_lines(docs: DataFrame, min_chars: int = 10, batches: int = 3, fan_
     are one document after all others. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    own = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    own = columns(docs, "text", "n_lines", "n_dropped")
     rows = docs.select(F.struct(*own).alias("own"), F.coalesce("text", F.lit("")).alias("text"), order_id("doc_id").alias("at"))
     rows = rows.withColumn("body", F.xxhash64("text"))
     split = F.split("text", "\n")
@@ -81,12 +81,12 @@ def drop_seen_lines(docs: DataFrame, min_chars: int = 10, batches: int = 3, fan_
     # Joined by key and document, so a line that every document has is still many small groups.
     dropped = lines.join(owned, [*KEY, "at"], "left_anti").groupBy("at", "body").agg(F.collect_set("pos").alias("gone"))
     kept = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>"))),
-        lambda i: F.get("lines", i),
+        F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("gone", F.array().cast("array<int>"))),
+        lambda i: F.get("_lines", i),
     )
-    out = rows.join(dropped, ["at", "body"], "left").withColumn("lines", split)
+    out = rows.join(dropped, ["at", "body"], "left").withColumn("_lines", split)
     return out.select(
-        "own.*", F.size("lines").cast("long").alias("n_lines"),
+        "own.*", F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tickline.llm.common import WORD, durable, order_id, read
+from tickline.llm.common import WORD, columns, durable, order_id, read
 
 #: The golden ratio's fraction times 2**31, made odd, so that 2**31 slots pass before a point comes again.
 STEP, PERIOD = 1327217885, 2**31
@@ -141,7 +141,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     Rows with one id get the most that the mix takes of one of them. Rows without an id are known by their source and text.
     """
-    own = [c for c in docs.columns if c != "taken"]
+    own = columns(docs, "taken")
     named = docs.select(*own, F.coalesce("doc_id", F.xxhash64("source", "text")).alias("_mixed"))
     mix = mix_sources(named.select(F.col("_mixed").alias("doc_id"), "source", "text"), **settings)
     taken = mix.where("taken > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("taken").alias("taken"))

@@ -1,25 +1,25 @@
 """Document fingerprints by winnowing.
 
 Every stretch of GRAM characters is hashed; of each WINDOW neighbouring hashes the least is kept,
-the rightmost one where several are equal. Two texts that share SURE = 16 characters in a row therefore
-share a kept hash, and its position in both tells where. Texts under twice that length keep every hash:
-if half of one is unchanged, GRAM characters are enough to tell.
+the rightmost one where several are equal. Two texts that share SURE = 8 characters in a row therefore
+share a kept hash, and its position in both tells where. One rule holds for texts of any length, so a text
+that grows keeps the hashes it has.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.arrow import mix
-from tickline.llm.common import order_id, read
+from tickline.llm.arrow import BASE, mix
 
-GRAM, WINDOW = 8, 9
+GRAM, WINDOW = 5, 4
 SURE = GRAM + WINDOW - 1
 NO_CHARACTER = 0x110000
 _MASK = np.uint64(0xFFFFFFFF)
@@ -32,14 +32,14 @@ def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
     if len(codes) < GRAM:
         codes = np.concatenate([codes, np.full(GRAM - len(codes), NO_CHARACTER, np.uint32)])
-    rolled, size = mix(codes), 1
-    while size < GRAM:  # hashes of twice the length from two neighbours
-        rolled = rolled[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + rolled[size:]
-        size *= 2
+    mixed, n = mix(codes), len(codes) - GRAM + 1
+    rolled = mixed[:n]
+    for k in range(1, GRAM):
+        rolled = rolled * np.uint64(BASE) + mixed[k : k + n]
     places = np.arange(len(rolled), dtype=np.uint64)
     # Hash first, then how far left: the least of a window is its least hash, rightmost among equals.
     ranked = (mix(rolled) & ~_MASK) | (_MASK - places)
-    window, size = min(WINDOW, len(ranked)) if len(codes) >= 2 * SURE else 1, 1
+    window, size = min(WINDOW, len(ranked)), 1
     least = ranked
     while size * 2 <= window:
         least = np.minimum(least[:-size], least[size:])
@@ -60,14 +60,21 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def written(found: tuple[np.ndarray, np.ndarray]) -> str:
-    """16 hex digits for each kept hash: the hash, then its position."""
-    return np.stack(found, axis=1).astype(">u4").tobytes().hex()
+    """A fingerprint as text: five bytes for each kept hash, in Base64.
+
+    The first byte is how many characters after the one before it stands (at most WINDOW; the first counts from -1).
+    """
+    hashes, places = found
+    rows = np.empty((len(hashes), 5), np.uint8)
+    rows[:, 0] = np.diff(places.astype(np.int64), prepend=-1)
+    rows[:, 1:] = hashes.astype(">u4").view(np.uint8).reshape(-1, 4)
+    return base64.b64encode(rows.tobytes()).decode()
 
 
-def edit(text: str, following: str) -> str:
-    """The text with its last half replaced by as much of the beginning of the text that follows."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
+def parsed(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kept hashes and positions of a written fingerprint."""
+    rows = np.frombuffer(base64.b64decode(text), np.uint8).reshape(-1, 5)
+    return np.ascontiguousarray(rows[:, 1:]).view(">u4").ravel().astype(np.uint32), (np.cumsum(rows[:, 0], dtype=np.int64) - 1).astype(np.uint32)
 
 
 SCHEMA = (
@@ -76,56 +83,23 @@ SCHEMA = (
 )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares each row with the next of its range; the rows that open the next range come last and are not returned."""
-    before = None
-    for batch in batches:
-        out = []
-        for doc_id, text, part, opens in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "part", "opens"))):
-            own = (doc_id, text, part, opens, fingerprint(text))
-            if before and before[2] == part and not before[3]:
-                old_id, old, _, _, found = before
-                edited = edit(old, text)
-                changed = fingerprint(edited)
-                out.append((
-                    old_id, len(old), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), written(found), written(changed),
-                    likeness(found[0], changed[0]), likeness(found[0], own[4][0]),
-                ))
-            before = own
-        if out:
-            names = [c.split()[0] for c in SCHEMA.split(", ")]
-            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*out)))))
-
-
-def compare_neighbours(docs: DataFrame) -> DataFrame:
-    """Fingerprints every text and its edited form (see :func:`edit`), and compares both with it.
-
-    The following document is the one with the next id, after the last the first. A null text is empty;
-    rows without an id come last; rows with one id follow each other by a hash of their texts. A lone
-    document follows itself. An empty table gives an empty result.
-
-    Documents are dealt to ranges of ids; the rows that open a range also go to the end of the range
-    before, so that every row meets its follower without a window over the whole table.
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """Fingerprints of every ``text`` and its ``edited`` form, and the likeness of the text to it and to the text ``following``.
+
+    ``n_chars`` counts code points; ``edited_sha256`` is lower-case hex over UTF-8. A null text is an empty one; two empty
+    texts are alike. Rows with one id stay apart; other columns are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), order_id("doc_id").alias("at"))
-    ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cuts = [k / ranges for k in range(1, ranges)]
-    least, inner = rows.agg(F.min("at"), F.percentile_approx("at", cuts, 10_000)).first()
-    if least is None:
-        return spark.createDataFrame([], SCHEMA)
-    opening = sorted({least, *inner})
-    n = len(opening)
-    bounds = F.array(*[F.lit(x).cast("long") for x in opening])
-    part = F.size(F.filter(bounds, lambda b: b <= F.col("at"))) - 1  # how many ranges open at or before the id
-    place = lambda part, opens: F.struct(part.alias("part"), F.lit(opens).alias("opens"))
-    own, before = place(F.col("own"), False), place((F.col("own") + n - 1) % n, True)
-    places = F.when(F.array_contains(bounds, F.col("at")), F.array(own, before)).otherwise(F.array(own))
-    dealt = rows.withColumn("own", part).select("doc_id", "text", "at", F.inline(places))
-    ordered = dealt.repartitionById(n, F.col("part")).sortWithinPartitions("part", "opens", "at", F.xxhash64("text"))
-    return ordered.select("doc_id", "text", "part", "opens").mapInArrow(_compare, SCHEMA)
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and its edited form, and their likeness to it and to the next document."""
-    return compare_neighbours(read(spark, tables_dir, "documents"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in SCHEMA.split(", ")]
+        for batch in batches:
+            out = []
+            for doc_id, *texts in zip(*(c.to_pylist() for c in batch.columns)):
+                text, edited, following = (t or "" for t in texts)
+                own, changed, after = fingerprint(text), fingerprint(edited), fingerprint(following)
+                digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+                out.append((doc_id, len(text), digest, written(own), written(changed), likeness(own[0], changed[0]), likeness(own[0], after[0])))
+            if out:
+                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*out)))))
+
+    return docs.select(F.col("doc_id").cast("long"), "text", "edited", "following").mapInArrow(compare, SCHEMA)
