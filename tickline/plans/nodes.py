@@ -15,8 +15,10 @@ from tickline.operators.changes import detect_changes
 from tickline.operators.graph import hop_depths
 from tickline.operators.registry import registry_versions
 from tickline.operators.relays import link_stretches, nodes_behind, relay_loads
-from tickline.runtime import prepare
+from tickline.runtime import new_run_dir, prepare
 from tickline.sources import load_heartbeats, read_table
+from tickline.sources.loaders import mark_heartbeats, write_loaded
+from tickline.streaming.runner import read_sink
 
 GRID = lv.TickGrid(origin_us=1777852800000000, tick_seconds=60, ticks=2880, max_missing=3)
 
@@ -36,6 +38,13 @@ def heartbeat_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select("node", "parent", "received_at", "root")
 
 
+def write_heartbeats(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes readable reports and those without a parent as two tables in one pass; returns the readable ones."""
+    reports = heartbeats(spark, tables_dir)
+    loaded = write_loaded(mark_heartbeats(reports), folder or new_run_dir(spark, "heartbeats"))
+    return read_sink(spark, loaded.clean, reports.schema).select("node", "parent", "received_at", "root")
+
+
 def heartbeat_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct reports whose parent could not be read."""
     _, quarantine = load_heartbeats(heartbeats(spark, tables_dir))

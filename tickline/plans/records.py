@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tickline.functions.wire import encode_int32, wrap_int32
 from tickline.operators.count_windows import count_window_sum, pending_tail
-from tickline.runtime import prepare
+from tickline.runtime import new_run_dir, prepare
 from tickline.sources import decode_records, read_table
+from tickline.sources.loaders import mark_records, write_loaded
+from tickline.streaming.runner import read_sink
 
 WINDOW = 10
 GLOBAL_ORDER = ["produced_at", "partition", "offset"]
@@ -30,6 +32,12 @@ def records_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def write_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes all decoded records, and those without a value again as quarantine, in one pass; returns the decoded ones."""
+    loaded = write_loaded(mark_records(topic_records(spark, tables_dir)), folder or new_run_dir(spark, "records"), both=True)
+    return read_sink(spark, loaded.clean, records_decode(spark, tables_dir).schema)
+
+
 def records_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose value is a tombstone or not exactly 4 bytes."""
     _, quarantine = decode_records(topic_records(spark, tables_dir))
@@ -77,6 +85,13 @@ def per_key_sum_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.select("key", "window_no", encode_int32(wrap_int32(F.col("total"))).alias("value_raw"))
 
 
+def publish_key_sums(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the per-key sums as output records, those of a key together and in order; returns the table."""
+    sums, folder = per_key_sum_records(spark, tables_dir), folder or new_run_dir(spark, "key_sums")
+    sums.repartition("key", F.floor(F.col("window_no") / 100_000)).sortWithinPartitions("key", "window_no").write.parquet(folder)
+    return read_sink(spark, folder, sums.schema)
+
+
 def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: offset range, distinct records, redelivered copies, aborted and undecodable records."""
     raw = topic_records(spark, tables_dir)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import smoothing as sm
-from tickline.runtime import prepare
+from tickline.runtime import new_run_dir, prepare
 from tickline.sources import load_series_points, read_table
+from tickline.sources.loaders import mark_series_points, write_loaded
+from tickline.streaming.runner import read_sink
 
 PASSES = 1000
 MAX_ROUNDS = 10
@@ -30,6 +32,13 @@ def series_points_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def write_series_points(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes clean points and dropped ones as two tables in one pass; returns the clean ones."""
+    points = series_points(spark, tables_dir)
+    loaded = write_loaded(mark_series_points(points), folder or new_run_dir(spark, "series_points"))
+    return read_sink(spark, loaded.clean, points.schema).select("series_id", "pos", "value")
+
+
 def series_points_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and non-finite points, with the reason."""
     _, quarantine = load_series_points(series_points(spark, tables_dir))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tickline.operators import traffic as ops
 from tickline.operators.overlap import most_alike
 from tickline.operators.sessions import number_sessions, page_sessions
-from tickline.runtime import prepare
+from tickline.runtime import new_run_dir, prepare
 from tickline.sources import load_access_log, read_table
+from tickline.sources.loaders import mark_access_log, write_loaded
+from tickline.streaming.runner import read_sink
 
 TOP_K = 5
 WINDOW = "10 seconds"
@@ -32,6 +34,13 @@ def access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def write_accesses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes usable accesses and set-aside lines as two tables in one pass; returns the usable ones."""
+    log = access_log(spark, tables_dir)
+    loaded = write_loaded(mark_access_log(log), folder or new_run_dir(spark, "access_log"))
+    return read_sink(spark, loaded.clean, log.schema)
+
+
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose page is missing or outside 1..100, with the reason."""
     _, quarantine = load_access_log(access_log(spark, tables_dir))
