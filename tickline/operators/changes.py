@@ -41,18 +41,3 @@ def detect_changes(
         .otherwise(F.lit(same))
     )
     return framed.withColumn(status, label).drop("_rn")
-
-
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: str, values: dict[str, str | None]) -> DataFrame:
-    """Per key, each value column at the row with the largest ``order``.
-
-    ``values`` maps output name -> source column; a source of ``None`` means
-    "latest non-null of the output name's column". A partial aggregate.
-    """
-    aggs = []
-    for out, src in values.items():
-        if src is None:
-            aggs.append(F.max_by(F.col(out), F.when(F.col(out).isNotNull(), F.col(order))).alias(out))
-        else:
-            aggs.append(F.max_by(F.col(src), F.col(order)).alias(out))
-    return df.groupBy(*keys).agg(*aggs)
