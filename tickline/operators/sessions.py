@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 from tickline.operators.ordering import number_rows, rows_frame, running_scan
 
 
-def number_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int, name: str = "session_no", size: int | None = None) -> DataFrame:
+def number_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    gap_seconds: int,
+    name: str = "session_no",
+    size: int | None = None,
+    then: Sequence[str] = (),
+    position: str | None = None,
+) -> DataFrame:
     """Add ``name``: 1 for the key's first session, one more after each pause of more than ``gap_seconds``.
 
     A pause of exactly that length stays within the session. Pauses are found per (key, block) and counted with a
-    running sum carried from block to block, so that a busy key is never one task.
+    running sum carried from block to block, so that a busy key is never one task. ``position`` keeps each row's
+    0-based place within its key under that name; columns in ``then`` order rows of the same time.
     """
-    numbered = number_rows(df, [ts], keys, name="_rn")
+    numbered = number_rows(df, [ts, *then], keys, name="_rn")
     paused = rows_frame(numbered, keys, "_rn", 1, 0, lambda w: {"_before": F.lag(ts, 1).over(w)}, size)
     pause = F.unix_micros(ts) - F.unix_micros("_before")
     opens = (F.col("_before").isNull() | (pause > gap_seconds * 1_000_000)).cast("int")
-    return running_scan(paused.withColumn("_opens", opens), keys, "_rn", "_opens", name, "sum", size=size).drop("_rn", "_before", "_opens")
+    found = running_scan(paused.withColumn("_opens", opens), keys, "_rn", "_opens", name, "sum", size=size).drop("_before", "_opens")
+    return found.withColumnRenamed("_rn", position) if position else found.drop("_rn")
 
 
 def page_sessions(sessions: DataFrame, user: str, ts: str, page: str, session: str = "session_no") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickline.operators import liveness as lv
 from tickline.operators.changes import detect_changes
 from tickline.operators.graph import hop_depths
+from tickline.operators.outages import outage_sources
 from tickline.operators.registry import registry_versions
 from tickline.operators.relays import link_stretches, nodes_behind, relay_loads
 from tickline.runtime import new_run_dir, prepare
@@ -90,6 +91,11 @@ def node_downtime_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lv.downtime(liveness_intervals(spark, tables_dir), GRID)
 
 
+def outage_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node outage with the silent relay it comes from, and how many hops away that is."""
+    return outage_sources(liveness_intervals(spark, tables_dir), GRID)
+
+
 def node_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per node, the share of tracked ticks in which it was alive."""
     return lv.availability(liveness_intervals(spark, tables_dir), GRID)
@@ -257,3 +263,13 @@ SELECT batch_hour, node, arg_max(root, received_at) AS root, arg_max(parent, rec
        min(received_at) AS first_seen, max(received_at) AS last_seen, count(*)::BIGINT AS heartbeats, count(*) FILTER (WHERE changed)::BIGINT AS changes
 FROM r JOIN h ON r.received_at < h.batch_hour + INTERVAL 1 HOUR GROUP BY batch_hour, node
 """
+
+OUTAGE_CAUSES_SQL = _TICKS.replace("WITH d AS", "WITH RECURSIVE d AS", 1) + """,
+c AS (
+  SELECT node, root, b + 3 AS k, node AS here, parent AS onward, [node] AS chain, false AS looped FROM iv WHERE e >= b + 3
+  UNION ALL
+  SELECT c.node, c.root, c.k, iv.node, iv.parent, list_append(c.chain, iv.node), list_contains(c.chain, iv.node)
+  FROM c JOIN iv ON iv.node = c.onward AND c.k BETWEEN iv.b + 2 AND iv.e WHERE NOT c.looped)
+SELECT node, root, k::INTEGER AS down_from, CASE WHEN NOT looped THEN here END AS cause, CASE WHEN NOT looped THEN (len(chain) - 1)::INTEGER END AS hops
+FROM c QUALIFY row_number() OVER (PARTITION BY node, k ORDER BY len(chain) DESC) = 1
+"""

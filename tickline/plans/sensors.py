@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.json import json_kind, numeric_text_value, with_json
+from tickline.operators.forecast import forecast_hours
+from tickline.operators.incidents import merge_runs
 from tickline.operators.ordering import number_rows, rows_frame
 from tickline.operators.sensors import asof_latest, classify_deviation, moving_average
+from tickline.operators.thresholds import alarms_by_threshold
 from tickline.runtime import prepare
 from tickline.sources import read_table, with_tempk
 
 THRESHOLD_TOPIC = "control/threshold"
 WINDOW = 10
+ROUNDING = 1e-9  # differences this close to K count as equal to it
 ALARM_TEXT = "Temperature data is not coherent!"
 ORDER = ["received_at", "seq"]
 
@@ -228,6 +232,36 @@ def alarm_rate_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("alarm_share", F.col("alarms") / F.col("observations"))
 
 
+def coherence_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's unbroken runs of incoherent observations, with their start, end and largest difference."""
+    judged = coherence_verdicts(spark, tables_dir).where(F.col("observed").isNotNull())
+    judged = judged.select("site", "poll_id", "polled_at", "difference", (F.col("difference") - F.col("k") > ROUNDING).alias("bad"))
+    return merge_runs(judged, ["site"], "polled_at", "poll_id", "bad").select(
+        "site",
+        F.col("first.id").alias("first_poll_id"),
+        F.col("first.at").alias("started_at"),
+        F.col("last.at").alias("last_alarm_at"),
+        "ended_at",
+        "alarms",
+        "peak_difference",
+    )
+
+
+def threshold_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and each value K has had (0 included): the alarms there would be, had K always had that value."""
+    obs = weather_observations(spark, tables_dir).where(F.col("tempk").isNotNull())
+    averages = sensor_moving_average(spark, tables_dir)
+    with_average = asof_latest(obs, averages, "polled_at", "received_at", "average", ["poll_id"], ["seq"], ["site"], 0.0)
+    differences = with_average.select("site", "poll_id", (F.abs(F.col("average") - F.col("tempk")) - ROUNDING).alias("difference"))
+    updates = threshold_updates(spark, tables_dir).select("k")
+    return alarms_by_threshold(differences, updates.unionByName(spark.range(1).select(F.lit(0.0).alias("k"))).distinct())
+
+
+def temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's hourly temperature for the next 12 hours, and for the last 12 as the same method would have forecast them."""
+    return forecast_hours(sensor_readings(spark, tables_dir), "site", "received_at", "temperature")
+
+
 def site_climate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly temperatures per site: its sensors' beside the outside air's; an hour may have only one of them."""
     inside = sensor_readings(spark, tables_dir).groupBy("site", F.date_trunc("hour", "received_at").alias("hour")).agg(
@@ -426,3 +460,19 @@ d AS (SELECT *, CASE WHEN abs(sensor_mean - peers_mean) < 1e-9 THEN 0 ELSE abs(s
              coalesce((SELECT arg_max(k, (received_at, seq)) FROM updates), 0) AS k FROM means)
 SELECT site, sensor, hours, sensor_mean, peers_mean, difference, k, difference <= k AS coherent FROM d
 """
+
+COHERENCE_INCIDENTS_SQL = _STATE + """,
+judged AS (SELECT *, abs(average - tempk) AS difference, abs(average - tempk) - k > 1e-9 AS bad FROM st WHERE tempk IS NOT NULL),
+runs AS (SELECT *, row_number() OVER w - count(*) FILTER (WHERE bad) OVER w AS run, lead(polled_at) OVER w AS next_at, lead(bad) OVER w AS next_bad
+      FROM judged WINDOW w AS (PARTITION BY site ORDER BY polled_at, poll_id))
+SELECT site, arg_min(poll_id, (polled_at, poll_id)) AS first_poll_id, min(polled_at) AS started_at, max(polled_at) AS last_alarm_at,
+       max(next_at) FILTER (WHERE NOT next_bad) AS ended_at, count(*) AS alarms, max(difference) AS peak_difference
+FROM runs WHERE bad GROUP BY site, run
+"""
+
+THRESHOLD_WHAT_IF_SQL = _STATE + """,
+ks AS (SELECT k FROM updates UNION SELECT 0.0)
+SELECT site, ks.k, count(*) AS observations, count(*) FILTER (WHERE abs(average - tempk) - ks.k > 1e-9) AS alarms,
+       count(*) FILTER (WHERE abs(average - tempk) - ks.k > 1e-9) / count(*) AS alarm_share
+FROM st, ks WHERE tempk IS NOT NULL GROUP BY site, ks.k
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import smoothing as sm
+from tickline.operators.gaps import fill_gaps
 from tickline.runtime import new_run_dir, prepare
 from tickline.sources import load_series_points, read_table
 from tickline.sources.loaders import mark_series_points, write_loaded
@@ -45,6 +46,11 @@ def series_points_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
+def series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series with a value at every position from its first to its last clean point; gaps lie on straight lines."""
+    return fill_gaps(series_points_clean(spark, tables_dir), KEYS, "pos", "value")
+
+
 def series_neighbor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean point replaced by the mean of itself and its neighbours."""
     return sm.neighbor_mean(series_points_clean(spark, tables_dir), KEYS, "pos", "value").select("series_id", "pos", "value")
@@ -110,3 +116,9 @@ SELECT series_id, count(*)::BIGINT AS points, min(value) AS min_value, max(value
        max(value) - min(value) AS spread, max(value) - min(value) < 0.001 AS is_flat
 FROM clean GROUP BY series_id
 """
+
+SERIES_FILLED_SQL = _CLEAN + """,
+l AS (SELECT *, lead(pos) OVER w AS p1, lead(value) OVER w AS v1 FROM clean WINDOW w AS (PARTITION BY series_id ORDER BY pos)),
+x AS (SELECT *, unnest(range(pos, coalesce(p1, pos + 1))) AS p FROM l)
+SELECT series_id, p AS pos, CASE WHEN p = pos THEN value ELSE value + (v1 - value) * (p - pos) / (p1 - pos) END AS value, p > pos AS filled FROM x
+"""

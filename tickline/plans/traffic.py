@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import traffic as ops
+from tickline.operators.audience import audience
+from tickline.operators.flow import page_moves
 from tickline.operators.overlap import most_alike
 from tickline.operators.sessions import number_sessions, page_sessions
 from tickline.runtime import new_run_dir, prepare
@@ -79,6 +81,16 @@ def access_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_sessions(number_sessions(log, ["user_id"], "accessed_at", SESSION_GAP_SECONDS), "user_id", "accessed_at", "page_id")
 
 
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where visitors go from each page, and how often they leave from it (a null next page)."""
+    return page_moves(access_log(spark, tables_dir), "user_id", "accessed_at", "page_id", SESSION_GAP_SECONDS)
+
+
+def audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accesses, different visitors, bytes and errors per hour and per day, for each page and for the site (a null page)."""
+    return audience(access_log(spark, tables_dir))
+
+
 def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each page, the five pages whose visitors overlap most with its own."""
     found = most_alike(access_log(spark, tables_dir), "page_id", "user_id", TOP_K)
@@ -251,3 +263,26 @@ SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC
        related_page, shared_users, similarity
 FROM s QUALIFY rank <= 5
 """
+
+PAGE_FLOW_SQL = """
+WITH a AS (SELECT user_id, accessed_at, page_id,
+                  lag(accessed_at) OVER (PARTITION BY user_id ORDER BY accessed_at) AS before FROM access_log),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR accessed_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY accessed_at RANGE UNBOUNDED PRECEDING) AS session_no FROM a),
+p AS (SELECT *, lag(page_id) OVER (PARTITION BY user_id, session_no ORDER BY accessed_at, page_id) AS page_before
+      FROM s WHERE page_id IS NOT NULL),
+n AS (SELECT page_id, lead(page_id) OVER (PARTITION BY user_id, session_no ORDER BY accessed_at, page_id) AS next_page
+      FROM p WHERE page_before IS DISTINCT FROM page_id)
+SELECT page_id, next_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY page_id) AS share
+FROM n GROUP BY page_id, next_page
+"""
+
+AUDIENCE_REPORT_SQL = """
+WITH a AS (SELECT *, 'hour' AS period, date_trunc('hour', accessed_at) AS period_start FROM access_log
+           UNION ALL SELECT *, 'day', date_trunc('day', accessed_at) FROM access_log),
+s AS (SELECT a.* EXCLUDE (page_id), page_id FROM a WHERE page_id IS NOT NULL
+      UNION ALL SELECT a.* EXCLUDE (page_id), NULL FROM a)
+SELECT period, period_start, page_id, count(*) AS accesses, count(DISTINCT user_id) AS visitors,
+       coalesce(sum(bytes_sent), 0)::BIGINT AS bytes_sent, count(*) FILTER (WHERE status >= 400) AS errors
+FROM s GROUP BY period, period_start, page_id
+"""
