@@ -76,6 +76,22 @@ def test_blocks_with_margins_match_brute_force(spark):
         spark.conf.unset("tickline.rangePartitions")
 
 
+def test_many_passes_at_once_equal_single_passes():
+    rng = np.random.default_rng(3)
+    sizes = [1, 2, 3, 50, 99, 100, 101, 102, 130, 700, 2500, 1]
+    seg = np.repeat(np.arange(len(sizes)), sizes)
+    x = rng.normal(300, 1e4, len(seg))
+    same = seg[1:] == seg[:-1]
+    left, right = np.append(False, same), np.append(same, False)
+    single, done = x, 0
+    for passes in (0, 1, 49, 50, 51, 1000):
+        for _ in range(passes - done):
+            single = (np.where(left, np.roll(single, 1), 0) + single + np.where(right, np.roll(single, -1), 0)) / (1 + left + right)
+        done = passes
+        assert np.abs(sm.smooth_vector(x, seg, passes) - single).max() < 1e-9
+    assert len(sm.smooth_vector(x[:0], seg[:0], 5)) == 0
+
+
 def test_smoothing_laws_on_table(spark, sf001):
     raw = q.series_spread(spark, sf001).toPandas().set_index("series_id")
     rep = q.smoothing_report(spark, sf001).toPandas().set_index("series_id")

@@ -6,7 +6,7 @@ the ``passes`` points on either side are present, since a pass moves
 information one point. So each series is cut into blocks of positions, each
 block gets a margin of ``margin`` points copied from its neighbours, and
 blocks are smoothed independently inside tasks. Within a task, many blocks are
-processed together as one vector with neighbour masks at segment edges, so
+processed together as one vector, with weights of their own at segment edges, so
 short series cost no per-group overhead and memory stays bounded by the batch
 size plus one block.
 """
@@ -14,6 +14,7 @@ size plus one block.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tickline.operators.ordering import block_rows, frame_blocks, number_rows, rows_frame
 
 BATCH_POINTS = 1 << 16
+#: Passes taken at once.
+STEP = 50
 
 
 def neighbor_mean(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
@@ -34,24 +37,43 @@ def neighbor_mean(df: DataFrame, keys: Sequence[str], order: str, value: str) ->
     return out.drop(value, "_rn").withColumnRenamed("_m", value)
 
 
+@lru_cache(maxsize=256)
+def _power(size: int, passes: int) -> np.ndarray:
+    """``passes`` passes over ``size`` points as one matrix, by repeated squaring of the single pass."""
+    once = np.eye(size) + np.eye(size, k=1) + np.eye(size, k=-1)
+    return np.linalg.matrix_power(once / once.sum(axis=1, keepdims=True), passes)
+
+
 def smooth_vector(x: np.ndarray, seg: np.ndarray, passes: int) -> np.ndarray:
-    """``passes`` neighbour-mean passes over concatenated segments (equal ``seg`` codes adjacent)."""
-    n = len(x)
-    left = np.zeros(n, dtype=bool)
-    right = np.zeros(n, dtype=bool)
-    if n > 1:
-        same = seg[1:] == seg[:-1]
-        left[1:] = same
-        right[:-1] = same
-    cnt = 1.0 + left + right
-    x = x.astype(np.float64).copy()
-    lv = np.zeros(n)
-    rv = np.zeros(n)
-    for _ in range(passes):
-        lv[1:] = x[:-1]
-        rv[:-1] = x[1:]
-        x = (np.where(left, lv, 0.0) + x + np.where(right, rv, 0.0)) / cnt
-    return x
+    """``passes`` neighbour-mean passes over concatenated segments (equal ``seg`` codes adjacent).
+
+    Up to STEP passes are taken at once. Away from a segment's ends they are one weighted mean, the same for every
+    point; the points that an end can reach have weights of their own. Short segments take all passes in one product.
+    """
+    x = x.astype(np.float64)
+    heads = np.flatnonzero(np.concatenate([[True], seg[1:] != seg[:-1]])[: len(x)])
+    sizes = np.diff(np.append(heads, len(x)))
+    short = sizes <= 2 * STEP
+    out = x.copy()
+    for size in np.unique(sizes[short]):
+        at = heads[sizes == size][:, None] + np.arange(size)
+        out[at] = x[at] @ _power(int(size), passes).T
+    if short.all():
+        return out
+    long = np.repeat(~short, sizes)
+    x, sizes = x[long], sizes[~short]
+    ends = np.cumsum(sizes)
+    heads, ends = (ends - sizes)[:, None], ends[:, None] - 1
+    while passes > 0:
+        n = min(STEP, passes)
+        weights = _power(3 * n + 1, n)
+        near, reach = np.arange(n), np.arange(2 * n)
+        y = np.convolve(x, weights[n, : 2 * n + 1], "same")
+        y[heads + near] = x[heads + reach] @ weights[:n, : 2 * n].T
+        y[ends - near] = x[ends - reach] @ weights[:n, : 2 * n].T
+        x, passes = y, passes - n
+    out[long] = x
+    return out
 
 
 def _segments(batches: Iterator[pd.DataFrame], key_cols: list[str]) -> Iterator[pd.DataFrame]:
