@@ -45,6 +45,27 @@ def test_equals_brute_force(spark, corpus, monkeypatch):
         assert got == brute(rows)
 
 
+def test_hot_anchor_is_dealt_out_by_strings(spark, monkeypatch):
+    """A third of all texts hold one string of 20 bytes, in surroundings that few of them share; nothing is broadcast."""
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    common, around = "0123456789zyxwvutsrq", [(noise(40), noise(40)) for _ in range(12)]
+    rows = [(k, noise(rng.randint(0, 90))) for k in range(400)]
+    for k in range(0, 400, 3):
+        left, right = rng.choice(around) if k % 2 else (noise(40), noise(40))
+        rows[k] = (k, rows[k][1] + left[rng.randint(0, 30) :] + common + right[: rng.randint(10, 40)] + noise(20))
+    rng.shuffle(rows)
+    for name, value in (("HOT", 20), ("BLOCK", 16), ("checked_broadcast", lambda rows, **_: rows)):
+        monkeypatch.setattr(repeats, name, value)
+    monkeypatch.setattr("tickline.llm.repeats.chunks", lambda starts: ((k, k + 1) for k in range(len(starts) - 1)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(make(spark, rows)).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute(rows) and sum(r[2] > 0 for r in got) > 20
+
+
 def test_repeated_missing_and_no_rows(spark):
     text = "".join(random.Random(1).choice("abcdefgh") for _ in range(90))
     got = sorted((r.doc_id or 99, r.n_removed) for r in remove_repeats(make(spark, [(3, text), (3, text), (4, text[20:]), (None, text), (5, None)])).collect())

@@ -47,6 +47,10 @@ def wide_hash(value: Column, salt: int = 1) -> tuple[Column, Column]:
     return F.xxhash64(value), F.xxhash64(F.lit(salt), value)
 
 
-def checked_broadcast(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Marks narrow rows for broadcasting if they are few enough; otherwise Spark joins them by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+def checked_broadcast(rows: DataFrame, most: int = 1_000_000, entries: Column | None = None) -> DataFrame:
+    """Marks narrow rows for broadcasting if they are few enough; otherwise Spark joins them by a shuffle.
+
+    Rows that hold lists count as one each plus the number of their ``entries``.
+    """
+    size = rows.count() if entries is None else rows.agg(F.sum(entries + 1)).first()[0] or 0
+    return F.broadcast(rows) if size <= most else rows

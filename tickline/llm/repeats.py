@@ -8,7 +8,8 @@ Burrows-Wheeler transform; neighbours with a common prefix of LENGTH bytes hold
 Only suffixes that can repeat take part. In every LENGTH bytes one stretch of GRAM bytes, the anchor,
 is chosen by its hash alone, so two copies of a string have the same anchor at the same place. Anchors
 found in a single document are left out, and the bytes around the others are ordered in sorted
-partitions, each read once from front to back. Whole copies of an earlier text need none of this.
+partitions, each read once from front to back. An anchor that very many documents have in different
+surroundings is dealt out by whole strings instead, so that it isn't one task. Whole copies of an earlier text need none of this.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SPREAD = LENGTH - GRAM  # how far the anchor may lie behind a string's start
 WIDTH = LENGTH + SPREAD  # bytes around an anchor that its strings cover
 #: Stretches ordered at a time.
 BLOCK = 1 << 17
+#: An anchor in more documents than this is dealt out by its strings.
+HOT = 1 << 14
 _LOW = np.uint64(0xFFFFFFFF)
 _SYMBOLS = mix(np.arange(1, 257))
 
@@ -91,7 +94,7 @@ def order_columns(symbols: np.ndarray, docs: np.ndarray, first: np.ndarray, last
 
 
 def _anchor_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor once for a block of documents, twice if several of them have it."""
+    """Each anchor once for every document that has it."""
     for batch in batches:
         data, starts = utf8(batch.column("text"))
         for a, b in chunks(starts):
@@ -99,10 +102,8 @@ def _anchor_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             row = np.searchsorted(starts, place + starts[a], "right")
             order = np.argsort(hashes, kind="stable")  # rows stay in order within a hash
             hashes, row = hashes[order], row[order]
-            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
-            head = np.flatnonzero(new)
-            many = row[head] != row[np.append(head[1:], len(row))[: len(head)] - 1]
-            yield pa.RecordBatch.from_pydict({"gram": np.concatenate([hashes[head], hashes[head][many]]).view(np.int64)})
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])])[: len(hashes)]
+            yield pa.RecordBatch.from_pydict({"gram": hashes[new].view(np.int64)})
 
 
 STRETCH = "gram long, at long, body long, first long, last long, begin long, bytes binary"
@@ -124,8 +125,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     every = every.join(copied, ["body", "body2"], "left").withColumn("copy", F.coalesce(F.col("at") > F.col("first"), F.lit(False)))
     rows = every.where("not copy")
     grams = rows.select("text").mapInArrow(_anchor_grams, "gram long")
-    repeated = durable(grams.groupBy("gram").count().where("count > 1").select(F.col("gram").alias("hash")))
-    shared = spark.sparkContext.broadcast(hash_filter(repeated))
+    repeated = durable(grams.groupBy(F.col("gram").alias("hash")).count().where("count > 1"))
+    shared = spark.sparkContext.broadcast(hash_filter(repeated.select("hash")))
+    hot = spark.sparkContext.broadcast(hash_filter(repeated.where(F.col("count") > HOT).select("hash")))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around repeated anchors. Of equal stretches in a block of documents only the first document's goes on; the others are repeats."""
@@ -142,7 +144,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     continue
                 row = np.searchsorted(own, place, "right") - 1
                 doc = ids[a:b][row]
+                # Strings of hot anchors go alone. The filter treats all places of an anchor alike, rightly hot or not.
+                dealt = may_hold(hot.value, hashes)
+                strings = np.where(dealt, last - first + 1, 1)
+                of = np.repeat(np.arange(len(place)), strings)
+                first = first[of] + np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
+                hashes, place, dealt, row, doc = hashes[of], place[of], dealt[of], row[of], doc[of]
+                last = np.where(dealt, first, last[of])
                 whole = mix(stretch_hashes(_SYMBOLS[part], first, last + LENGTH) + (place - first).astype(np.uint64))
+                hashes = np.where(dealt, whole, hashes)
                 order = np.lexsort((doc, whole))
                 new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
                 least = np.empty(len(doc), np.int64)
@@ -167,8 +177,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        room = BLOCK
 
-        def found(table: pa.Table) -> pa.RecordBatch:
+        def found(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+            """Repeated spans, and the rows that others may still need to be compared with."""
             at, body, first, last, begin = (table.column(c).to_numpy() for c in ("at", "body", "first", "last", "begin"))
             data, starts = utf8_binary(table.column("bytes").combine_chunks())
             symbols = np.zeros((len(at), WIDTH), np.uint8)
@@ -177,29 +189,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             symbols[row, np.arange(len(data)) - starts[row] + first[row]] = data
             low, high = order_columns(symbols, at, first, last)
             hit = high >= 0
-            return pa.RecordBatch.from_pydict({"at": at[hit], "body": body[hit], "begin": (begin + low - first)[hit], "end": (begin + high - first)[hit] + LENGTH})
+            spans = {"at": at[hit], "body": body[hit], "begin": (begin + low - first)[hit], "end": (begin + high - first)[hit] + LENGTH}
+            return pa.RecordBatch.from_pydict(spans), ~hit | (first < last)
 
         for batch in batches:
             known = batch.filter(pc.is_null(batch.column("bytes")))
             yield pa.RecordBatch.from_arrays([known.column(c) for c in ("at", "body", "first", "last")], ["at", "body", "begin", "end"])
             held.append(batch.filter(pc.is_valid(batch.column("bytes"))))
-            if sum(map(len, held)) < BLOCK:
+            if sum(map(len, held)) < room:
                 continue
             table = pa.Table.from_batches(held)
             gram = table.column("gram").to_numpy()
             cut = int(np.searchsorted(gram, gram[-1]))  # the last anchor may go on in the next batch
-            if cut:
-                yield found(table.slice(0, cut))
-                held = table.slice(cut).to_batches()
+            repeats, needed = found(table.slice(0, cut or len(table)))
+            yield repeats
+            # If one anchor or string fills the block, its single strings that are known to repeat are let go.
+            held = (table.slice(cut) if cut else table.filter(pa.array(needed))).to_batches()
+            room = max(BLOCK, 2 * sum(map(len, held)))
         if held and sum(map(len, held)):
-            yield found(pa.Table.from_batches(held))
+            yield found(pa.Table.from_batches(held))[0]
 
     spans = "at long, body long, begin long, end long"
     sent = rows.select("at", "body", "text").mapInArrow(stretches, STRETCH)
     compared = sent.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, spans)
     gathered = compared.groupBy("at", "body").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     removed = durable(gathered.mapInArrow(_merge_spans, "at long, body long, spans array<struct<begin:long,end:long>>"))
-    removed = checked_broadcast(removed)
+    removed = checked_broadcast(removed, entries=F.size("spans"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
