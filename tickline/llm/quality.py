@@ -1,7 +1,7 @@
 """Text quality by nearest-neighbour voting among labelled documents.
 
-A text's terms are how its characters follow each other (letters, capitals, digits, signs, white
-space, in threes) and how often words come again at once. Their weights in a bounded sample of
+A text's terms are its words (hashed), how its characters follow each other (letters, capitals, digits,
+signs, white space, in threes) and how often words come again at once. Their weights in a bounded sample of
 labelled documents span a latent semantic space (a truncated singular value decomposition).
 Every document is projected into it, its cosine with every labelled document is computed in
 blocks, and the nearest ones vote with their similarity as weight.
@@ -23,7 +23,9 @@ from tickline.llm.language import fold
 
 KINDS = 16
 LAGS = (1, 2, 3)
-TERMS = KINDS**3 + 2 * len(LAGS)
+WORDS = 1024
+FORMS = KINDS**3 + 2 * len(LAGS)
+TERMS = FORMS + WORDS
 
 _KIND = np.full(256, 5, np.int64)  # bytes of characters beyond ASCII
 for _c in range(128):
@@ -52,6 +54,8 @@ def term_shares(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         same = np.bincount(of[lag:][(hashes[lag:] == hashes[:-lag]) & (of[lag:] == of[:-lag])], minlength=rows)
         share = same / np.maximum(n - lag, 1)
         out[:, KINDS**3 + 2 * k], out[:, KINDS**3 + 2 * k + 1] = share, (n > lag) * (1 - share)
+    counts = np.bincount(of * WORDS + (hashes >> np.uint64(32)).astype(np.int64) % WORDS, minlength=rows * WORDS).reshape(rows, -1)
+    out[:, FORMS:] = counts / np.maximum(n, 1)[:, None]
     return np.sqrt(out)
 
 
