@@ -76,11 +76,12 @@ def _round_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = series_points_clean(spark, tables_dir)
     raw = sm.spread(clean, KEYS, "value", TOLERANCE).select(*KEYS, F.col("spread").alias("raw_spread"), F.col("is_flat").alias("starts_flat"))
     width = F.col("max_value") - F.col("min_value")
+    moving = clean.join(raw.where(~F.col("starts_flat")), KEYS, "left_semi")  # series that start flat need no round
     after = F.struct("round", "min_value", "max_value", width.alias("spread"), (width < F.lit(TOLERANCE)).alias("is_flat"))
-    ran = sm.round_ranges(clean, KEYS, "pos", "value", PASSES, MAX_ROUNDS).groupBy(*KEYS).agg(F.sort_array(F.collect_list(after)).alias("ran"))
+    ran = sm.round_ranges(moving, KEYS, "pos", "value", PASSES, MAX_ROUNDS).groupBy(*KEYS).agg(F.sort_array(F.collect_list(after)).alias("ran"))
     first_flat = F.array_min(F.transform(F.filter("ran", lambda r: r["is_flat"]), lambda r: r["round"]))
     rounds = F.when(F.col("starts_flat"), F.lit(0)).otherwise(F.coalesce(first_flat, F.lit(MAX_ROUNDS)))
-    return raw.join(ran, KEYS).withColumn("rounds", rounds)
+    return raw.join(ran, KEYS, "left").withColumn("rounds", rounds)
 
 
 def round_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
