@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tests.llm.conftest import make
+from tickline.llm import ngram_join
 from tickline.llm.components import components
 from tickline.llm.ngram_join import link_documents
 
@@ -57,6 +59,26 @@ def test_large_cluster_spans_blocks(spark, monkeypatch):
     assert got == brute(rows, 3, 90)
 
 
+@pytest.mark.parametrize("chain", [0, 30])
+def test_large_group_of_near_copies_meets_one_block(spark, monkeypatch, chain):
+    """Near copies of one made-up text, and a chain of texts that leads away from it, a word more at each step."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 8)
+    rng, base = random.Random(14), [f"w{k}" for k in range(120)]
+    rows = []
+    for k in range(120):
+        copy, steps = list(base), max(1, k - 119 + chain)
+        for step in range(steps):
+            copy[2 * step if steps > 1 else rng.randrange(120)] = f"x{step if steps > 1 else k}"
+        rows.append((k, " ".join(copy)))
+    rng.shuffle(rows)
+    met, in_blocks = [], ngram_join.in_blocks
+    monkeypatch.setattr(ngram_join, "in_blocks", lambda *a: met.append(in_blocks(*a)) or met[-1])
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(make(spark, rows)).collect()}
+    assert got == brute(rows, 3, 90)
+    if not chain:  # comparing all pairs of blocks takes 15 times as many rows as there are
+        assert sum(m.count() for m in met) < 2 * 3 * len(rows)
+
+
 def test_repeated_missing_and_no_rows(spark):
     got = sorted(map(str, link_documents(make(spark, [(4, "a b c d"), (4, "a b c d"), (2, "A b  c d"), (None, "a b c d"), (9, None)])).collect()))
     assert got == sorted(f"Row(doc_id={d}, n_shingles={n}, component_id={c})" for d, n, c in ((4, 2, 2), (4, 2, 2), (2, 2, 2), (None, 2, None), (9, 0, 9)))

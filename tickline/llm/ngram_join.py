@@ -178,17 +178,20 @@ def block_links(
 BLOCK_KEY = ["component", "i", "j"]
 
 
-def in_blocks(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The rows of every cluster (``doc_id, component``) in pairs of blocks of bounded size, each pair in one task, together."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = checked_broadcast(durable(clusters.join(sizes, "component").select("doc_id", "component", "blocks")))
-    paired = rows.join(members, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def in_blocks(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of every cluster in pairs of blocks of bounded size, each pair in one task, together.
+
+    ``members`` gives each ``doc_id, component`` its block ``own``, the number of ``blocks`` and how many of them ``lead``:
+    those meet all blocks, the others only them.
+    """
+    paired = rows.join(checked_broadcast(members), "doc_id")
+    meets = F.when(F.col("own") < F.col("lead"), F.col("blocks")).otherwise(F.col("lead"))
+    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
     blocks = F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") < F.col("other")).alias("left")
     return paired.select("component", *blocks, *rows.columns).repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)
 
 
-def links_of_blocks(rows: DataFrame, clusters: DataFrame, find: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+def links_of_blocks(rows: DataFrame, members: DataFrame, find: Callable[..., list[tuple[int, int]]]) -> DataFrame:
     """The links ``a, b`` that ``find`` reports for each pair of blocks, given ``left`` and the columns of ``rows`` as tuples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +211,34 @@ def links_of_blocks(rows: DataFrame, clusters: DataFrame, find: Callable[..., li
         if held:
             yield links()
 
-    return in_blocks(rows, clusters).mapInArrow(run, "a long, b long")
+    return in_blocks(rows, members).mapInArrow(run, "a long, b long")
+
+
+def links_of_clusters(rows: DataFrame, clusters: DataFrame, find: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """Links that join all rows of a cluster (``doc_id, component``) which ``find`` can link, directly or by way of others.
+
+    First, one block of each cluster meets all its blocks. In a large group of near copies that joins nearly
+    every row to the same part, and rows of one part need not meet again. So then only the rows outside the
+    cluster's largest part meet all others, and the work grows with the cluster, not with its square.
+    """
+    block = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks)
+    several = lambda n: F.ceil(F.col(n) / BLOCK)
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    members = durable(clusters.join(sizes, "component").select("doc_id", "component", several("n").alias("blocks")))
+    first = durable(links_of_blocks(rows, members.withColumns({"own": block(F.col("blocks")), "lead": F.lit(1)}), find))
+    large = members.where("blocks > 1").select("doc_id", "component")
+    if large.isEmpty():
+        return first
+    parts = components(first).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    large = durable(large.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
+    counted = large.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("joined"), F.sum("n").alias("n")
+    )
+    counted = counted.where("joined < n").withColumn("n", F.col("n") - F.col("joined"))
+    counted = counted.select("component", "largest", several("n").alias("lead"), several("joined").alias("rest"))
+    own = F.when(F.col("part") == F.col("largest"), F.col("lead") + block(F.col("rest"))).otherwise(block(F.col("lead")))
+    left = durable(large.join(counted, "component").select("doc_id", "component", own.alias("own"), "lead", (F.col("lead") + F.col("rest")).alias("blocks")))
+    return first.union(links_of_blocks(rows, left, find))
 
 
 def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
@@ -281,8 +311,8 @@ def link_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataF
         return block_links(list(ids), np.array(left), sizes, one_space(points), percent, lambda a, b: alike(sets[a], sets[b], percent))
 
     # Texts take less room than their sets, which are made anew where they are compared.
-    close = components(links_of_blocks(named.select("doc_id", "n", "point"), clusters.select("doc_id", "component"), near))
-    links = links_of_blocks(rows, close.withColumnRenamed("node", "doc_id"), linked_texts)
+    close = components(links_of_clusters(named.select("doc_id", "n", "point"), clusters.select("doc_id", "component"), near))
+    links = links_of_clusters(rows, close.withColumnRenamed("node", "doc_id"), linked_texts)
     linked = components(links)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first"))
     return (
