@@ -123,6 +123,22 @@ def _anchor_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({"gram": hashes[new].view(np.int64)})
 
 
+def _shared_stretches(data: np.ndarray, starts: np.ndarray, shared: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches around anchors that several documents have: the hash they meet by, their own hash, the anchor's place, and the first and last string start."""
+    hashes, place, first, last = anchors(data, starts)
+    used = may_hold(shared, hashes)
+    hashes, place, first, last = hashes[used], place[used], first[used], last[used]
+    # Strings of hot anchors go alone. The filter treats all places of an anchor alike, rightly hot or not.
+    dealt = may_hold(hot, hashes)
+    strings = np.where(dealt, last - first + 1, 1)
+    of = np.repeat(np.arange(len(place)), strings)
+    first = first[of] + np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
+    hashes, place, dealt = hashes[of], place[of], dealt[of]
+    last = np.where(dealt, first, last[of])
+    whole = mix(stretch_hashes(_SYMBOLS[data], first, last + LENGTH) + (place - first).astype(np.uint64))
+    return np.where(dealt, whole, hashes), whole, place, first, last
+
+
 STRETCH = "gram long, at long, body long, first long, last long, begin long, bytes binary"
 
 
@@ -147,50 +163,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hot = spark.sparkContext.broadcast(hash_filter(repeated.where(F.col("count") > HOT).select("hash")))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes around repeated anchors. Of equal stretches in a block of documents only the first document's goes on; the others are repeats."""
-        bits = shared.value
+        """The bytes around repeated anchors. Of equal stretches in a batch of documents only the first document's goes on; the others are repeats."""
         for batch in batches:
             data, starts = utf8(batch.column("text"))
             ids, bodies = (batch.column(c).to_numpy() for c in ("at", "body"))
+            parts = []
             for a, b in chunks(starts):
-                part, own = data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
-                hashes, place, first, last = anchors(part, own)
-                used = may_hold(bits, hashes)
-                hashes, place, first, last = hashes[used], place[used], first[used], last[used]
-                if not len(place):
-                    continue
-                row = np.searchsorted(own, place, "right") - 1
-                doc = ids[a:b][row]
-                # Strings of hot anchors go alone. The filter treats all places of an anchor alike, rightly hot or not.
-                dealt = may_hold(hot.value, hashes)
-                strings = np.where(dealt, last - first + 1, 1)
-                of = np.repeat(np.arange(len(place)), strings)
-                first = first[of] + np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
-                hashes, place, dealt, row, doc = hashes[of], place[of], dealt[of], row[of], doc[of]
-                last = np.where(dealt, first, last[of])
-                whole = mix(stretch_hashes(_SYMBOLS[part], first, last + LENGTH) + (place - first).astype(np.uint64))
-                hashes = np.where(dealt, whole, hashes)
-                order = np.lexsort((doc, whole))
-                new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
-                least = np.empty(len(doc), np.int64)
-                least[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                sent = np.zeros(len(doc), bool)
-                sent[order[new]] = True
-                again = (~sent & (doc == least)).nonzero()[0]  # the same document has it twice: both may be repeats
-                sent[again] = True
-                begin, end = first - own[row], last + LENGTH - own[row]
-                out = {"gram": hashes.view(np.int64), "at": doc, "body": bodies[a:b][row], "first": first - place + SPREAD, "last": last - place + SPREAD, "begin": begin}
-                view = part.tobytes()
-                known = np.flatnonzero(~sent)
-                # Overlapping repeats of a row become one.
-                if len(known):
-                    gap = np.concatenate([[True], (row[known][1:] != row[known][:-1]) | (begin[known][1:] > end[known][:-1])])
-                    heads = np.flatnonzero(gap)
-                    tails = np.append(heads[1:], len(known)) - 1
-                    h = known[heads]
-                    yield pa.RecordBatch.from_pydict({"gram": out["gram"][h], "at": doc[h], "body": out["body"][h], "first": begin[h], "last": end[known[tails]], "begin": begin[h], "bytes": pa.nulls(len(h), pa.binary())})
-                on = np.flatnonzero(sent)
-                yield pa.RecordBatch.from_pydict({k: v[on] for k, v in out.items()} | {"bytes": pa.array([view[f : t + LENGTH] for f, t in zip(first[on], last[on])], pa.binary())})
+                hashes, whole, *places = _shared_stretches(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], shared.value, hot.value)
+                parts.append((hashes, whole, *(p + starts[a] for p in places)))
+            if not sum(len(p[0]) for p in parts):
+                continue
+            hashes, whole, place, first, last = map(np.concatenate, zip(*parts))
+            row = np.searchsorted(starts, place, "right") - 1
+            doc = ids[row]
+            order = np.lexsort((doc, whole))
+            new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
+            least = np.empty(len(doc), np.int64)
+            least[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+            sent = doc == least  # the same document may have it twice: both may be repeats
+            begin, end = first - starts[row], last + LENGTH - starts[row]
+            known = np.flatnonzero(~sent)
+            # Overlapping repeats of a row become one.
+            if len(known):
+                gap = np.concatenate([[True], (row[known][1:] != row[known][:-1]) | (begin[known][1:] > end[known][:-1])])
+                heads = np.flatnonzero(gap)
+                tails = np.append(heads[1:], len(known)) - 1
+                h = known[heads]
+                yield pa.RecordBatch.from_pydict({"gram": hashes[h].view(np.int64), "at": doc[h], "body": bodies[row[h]], "first": begin[h], "last": end[known[tails]], "begin": begin[h], "bytes": pa.nulls(len(h), pa.binary())})
+            view, sent = data.tobytes(), np.flatnonzero(sent)
+            for k in range(0, len(sent), BLOCK):
+                on = sent[k : k + BLOCK]
+                texts = pa.array([view[f : t + LENGTH] for f, t in zip(first[on], last[on])], pa.binary())
+                yield pa.RecordBatch.from_pydict({"gram": hashes[on].view(np.int64), "at": doc[on], "body": bodies[row[on]], "first": (first - place)[on] + SPREAD, "last": (last - place)[on] + SPREAD, "begin": begin[on], "bytes": texts})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
